@@ -7,6 +7,8 @@ is a series on one day. ``dailyboh`` is the closing balance on hand; exactly 0 i
 from dataclasses import dataclass
 from datetime import date
 
+from shelfcast.errors import InputError
+
 SERIES = ("storeid", "itemsku")
 SNAPSHOT = (*SERIES, "daydate")
 
@@ -41,9 +43,9 @@ class PanelSettings:
 
     def __post_init__(self) -> None:
         if "itemsku" not in self.series:
-            raise ValueError(f"The series key must include itemsku, got {self.series}")
+            raise InputError(f"The series key must include itemsku, got {self.series}")
         if not self.windows or min(self.windows) < 1:
-            raise ValueError(f"Rolling windows must be at least one row long, got {self.windows}")
+            raise InputError(f"Rolling windows must be at least one row long, got {self.windows}")
 
 
 @dataclass(frozen=True)

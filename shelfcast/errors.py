@@ -1,13 +1,21 @@
 """Errors that tell the user what is wrong with a job's input."""
 
 
-class MissingColumnsError(ValueError):
+class InputError(ValueError):
+    """A job cannot run on what it was given."""
+
+
+class MissingColumnsError(InputError):
     """A table lacks columns that the job needs."""
 
 
-class NotEnoughTrainingDataError(ValueError):
+class UnreadableExportError(InputError):
+    """An export holds text that is not of its column's type."""
+
+
+class NotEnoughTrainingDataError(InputError):
     """There are too few training rows or SKUs to fit or validate a model."""
 
 
-class IncompleteOutputError(FileNotFoundError):
+class IncompleteOutputError(InputError):
     """A table or model was never written, or its writer stopped half-way."""

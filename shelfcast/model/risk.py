@@ -1,13 +1,12 @@
 """The chance of a first stock-out within a few days.
 
 The main model needs a stock-out to have a label, so it never sees the items that stayed in stock.
-This classifier learns from them too.
+This one learns from them too.
 """
 
 from datetime import timedelta
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,19 +42,18 @@ def stockout_risk(
     settled = F.col("daydate") <= settings.cutoff - timedelta(days=horizon)
     open_today = (F.col("daydate") == settings.cutoff) & F.isnull("oos_date")
     runs_out = F.when(F.col("days_to_oos") <= horizon, 1.0).otherwise(0.0)
-    binary = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     examples = materialize(
         features.assemble(at_risk.where(settled | open_today)).select(
-            *settings.series, "daydate", "row_id", VECTOR, runs_out.alias("label", metadata=binary)
+            *settings.series, "daydate", "row_id", VECTOR, runs_out.alias("label")
         )
     )
-    forest = RandomForestClassifier(
+    # Each leaf predicts the mean of labels that are 0 or 1, which is a probability.
+    forest = RandomForestRegressor(
         featuresCol=VECTOR, numTrees=30, maxDepth=6, minInstancesPerNode=20, seed=42
     ).fit(stage_for_training(examples.where(settled)))
 
     today = latest_rows(examples.where(~settled), settings.series, ["row_id"])
-    risk = vector_to_array("probability")[1]
-    return forest.transform(today).select(*settings.series, risk.alias("risk"))
+    return forest.transform(today).select(*settings.series, F.col("prediction").alias("risk"))
 
 
 def add_outcomes(

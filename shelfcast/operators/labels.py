@@ -18,7 +18,8 @@ from shelfcast.operators.joins import look_up
 
 def zero_stock_rows(panel: DataFrame) -> DataFrame:
     """Keep the stock-outs. The filter reaches the Parquet scan."""
-    return panel.where(is_zero())
+    # Parquet tells -0.0 from 0.0, and an equality would skip row groups that hold only the former.
+    return panel.where(F.col("dailyboh").between(-0.0, 0.0))
 
 
 def series_status(

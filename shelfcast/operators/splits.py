@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.config import PanelSettings
 from shelfcast.functions.dates import days_until
 from shelfcast.functions.stock import first_zero_date, is_zero
+from shelfcast.functions.values import quoted
 from shelfcast.operators import rolling
 from shelfcast.operators.calendar import flag_holidays
 from shelfcast.operators.labels import attach_labels, series_status
@@ -53,7 +54,11 @@ def _prepare_short_series(
         {"oos_date": oos_date, "always_zero": F.bool_and(is_zero()).over(whole_series)}
     )
     rolled = rolling.roll_rows(labelled, settings.series, order, settings.windows)
-    return rolled.withColumn("days_to_oos", days_until(F.col("oos_date")))
+    return rolled.select(
+        *map(quoted, labelled.columns),
+        days_until(F.col("oos_date")).alias("days_to_oos"),
+        *rolling.rolling_feature_names(settings.windows),
+    )
 
 
 def is_training_row(settings: PanelSettings = PanelSettings()) -> Column:

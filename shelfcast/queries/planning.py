@@ -10,7 +10,7 @@ from shelfcast.operators.overrides import postprocess
 from shelfcast.operators.snapshots import merged_snapshots
 from shelfcast.plans import publish
 from shelfcast.plans.forecast import forecast_days, update_risk_dates
-from shelfcast.queries.modelling import save_quick_model
+from shelfcast.queries.prerequisites import save_quick_model
 from shelfcast.reports import replenishment
 from shelfcast.sources.manifests import listed_series
 from shelfcast.sources.storage import new_folder

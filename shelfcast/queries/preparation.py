@@ -1,7 +1,6 @@
 """Labels, features, splits and override lists."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.config import BACKTEST_CUTOFFS, SERIES, SNAPSHOT, TRAINING_CUTOFF, PanelSettings
 from shelfcast.functions.stock import balance
@@ -13,23 +12,17 @@ from shelfcast.operators.snapshots import latest_snapshots
 from shelfcast.plans.exports import write_feature_matrix
 from shelfcast.plans.preprocess import PreparedMonth, preprocess_export
 from shelfcast.plans.publish import publish_manifests
-from shelfcast.sources.csv_export import write_inventory_csv
+from shelfcast.queries.prerequisites import export_as_csv
 from shelfcast.sources.manifests import listed_series
 from shelfcast.sources.sinks import replace_table
 from shelfcast.sources.storage import new_folder
 from shelfcast.sources.tables import Tables
 
 
-def export_as_csv(spark: SparkSession, data_dir: str) -> str:
-    """Write the inventory table as the CSV files that preprocessing starts from; give their path."""
-    path = new_folder(spark, "export")
-    write_inventory_csv(Tables(spark, data_dir).inventory, path)
-    return path
-
-
 def _preprocess(spark: SparkSession, data_dir: str, settings: PanelSettings) -> DataFrame:
     month = PreparedMonth(spark, new_folder(spark, "month"))
-    preprocess_export(spark, export_as_csv(spark, data_dir), month.folder, settings, multiline=True)
+    export = export_as_csv(Tables(spark, data_dir))
+    preprocess_export(spark, export, month.folder, settings, multiline=True)
     return month.read_both().select(
         "row_id",
         "split",

@@ -4,7 +4,7 @@ SELECT dept AS department,
     count(*) AS snapshots,
     count(*) FILTER (is_zero) AS zero_snapshots,
     avg(is_zero::INTEGER) AS stockout_rate,
-    avg(nullif(salesquantity, 'NaN')) AS mean_sales
+    avg(if(isnan(salesquantity), NULL, salesquantity)) AS mean_sales
 FROM last_rows
 WHERE boh IS NOT NULL
 GROUP BY ALL

@@ -4,5 +4,7 @@ SELECT storeid, itemsku,
     avg(sales) AS mean_sales,
     stddev_samp(sales) AS std_sales,
     CASE WHEN mean_sales > 0 THEN std_sales / mean_sales END AS variation
-FROM (SELECT *, CASE WHEN boh > 0 THEN nullif(salesquantity, 'NaN') END AS sales FROM last_rows)
+FROM (
+    SELECT *, if(boh > 0 AND NOT isnan(salesquantity), salesquantity, NULL) AS sales FROM last_rows
+)
 GROUP BY storeid, itemsku

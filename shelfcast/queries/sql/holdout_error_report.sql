@@ -1,4 +1,4 @@
-SELECT r.run_id, nullif(r.holdout_mae, 'NaN') AS recorded_mae,
+SELECT r.run_id, if(isnan(r.holdout_mae), NULL, r.holdout_mae) AS recorded_mae,
     count(miss) AS forecasts,
     avg(miss) AS mae,
     median(miss) AS medae,

@@ -3,7 +3,10 @@ WITH losses AS (
         count(*)::INTEGER AS zero_days,
         (count(*) - count(shortfall))::INTEGER AS unknown_days,
         coalesce(sum(shortfall) FILTER (shortfall > 0), 0) AS lost_units
-    FROM (SELECT *, nullif(dmdforecastquantity - salesquantity, 'NaN') AS shortfall FROM last_rows)
+    FROM (
+        SELECT *, dmdforecastquantity - salesquantity AS gap, if(isnan(gap), NULL, gap) AS shortfall
+        FROM last_rows
+    )
     WHERE is_zero
     GROUP BY ALL
 )

@@ -1,3 +1,3 @@
 SELECT storeid, itemsku, daydate, source_id, boh AS dailyboh,
-    nullif(salesquantity, 'NaN') AS salesquantity, action
+    if(isnan(salesquantity), NULL, salesquantity) AS salesquantity, action
 FROM merged

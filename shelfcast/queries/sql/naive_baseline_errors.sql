@@ -4,7 +4,7 @@ WITH cases AS (
         unnest([
             (SELECT avg(days_to_oos) FROM training),
             (SELECT median(days_to_oos) FROM training),
-            CASE WHEN boh IS NOT NULL AND nullif(avg_sales_last7, 'NaN') > 0
+            CASE WHEN boh IS NOT NULL AND if(isnan(avg_sales_last7), NULL, avg_sales_last7) > 0
                 THEN greatest(boh, 0) / avg_sales_last7 END
         ]) AS guess
     FROM labelled

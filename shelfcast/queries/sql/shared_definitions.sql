@@ -60,7 +60,7 @@ merged AS (
 ),
 -- One row per raw feature of each export row ('base') and each winner of a new day ('current').
 feature_values AS (
-    SELECT side, id, store, dept, daydate, feature, nullif(value, 'NaN') AS value
+    SELECT side, id, store, dept, daydate, feature, if(isnan(value), NULL, value) AS value
     FROM (
         SELECT 'base' AS side, row_id AS id, storeid AS store, * EXCLUDE (row_id) FROM stock
         UNION ALL BY NAME

@@ -1,5 +1,5 @@
 SELECT row_id, itemsku,
-    [nullif(v, 'NaN') FOR v IN [
+    [if(isnan(v), NULL, v) FOR v IN [
         mproductid, storeid, aisle, section, positionnumber, dayofweek, salesquantity,
         avg_sales_50to8, avg_sales_last7, dmdforecastquantity, ldefforecastquantity, currentboh,
         dailyboh, positivebohflag, mdq, bohgtmdqflag, ooscount, imsquantity, imspickquantity,

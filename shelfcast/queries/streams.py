@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.config import SNAPSHOT
 from shelfcast.model.boosting import StockoutModel
 from shelfcast.plans.forecast import Forecaster
-from shelfcast.queries.modelling import save_quick_model
+from shelfcast.queries.prerequisites import save_quick_model
 from shelfcast.sources import schemas
 from shelfcast.sources.manifests import listed_series
 from shelfcast.sources.storage import new_folder

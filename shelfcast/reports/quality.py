@@ -130,14 +130,13 @@ def audit_split(labelled: DataFrame, settings: PanelSettings = PanelSettings())
 def correlate_with_label(train: DataFrame, features: Sequence[str] = RAW_FEATURES) -> DataFrame:
     """Each feature's Pearson correlation with the label, over the rows in which it is present."""
     sides = ("value", "days_to_oos")
-    value_varies, label_varies = (F.min(side) < F.max(side) for side in sides)
+    # Spark's own ``corr`` raises an error for a constant side, even inside a condition.
+    value_spread, label_spread = (spread(F.col(side)) for side in sides)
+    correlation = F.try_divide(F.covar_samp(*sides), value_spread * label_spread)
     per_feature = (
         stack_features(train, features, keep=["days_to_oos"])
         .where(F.isnotnull("value"))
         .groupBy("feature_no")
-        .agg(
-            F.count("*").alias("n"),
-            F.when(value_varies & label_varies, F.corr(*sides)).alias("correlation"),
-        )
+        .agg(F.count("*").alias("n"), correlation.alias("correlation"))
     )
     return for_every_feature(per_feature, features).fillna({"n": 0})

@@ -17,10 +17,16 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None, settings: Mapping[str, str] | None = None, memory: str | None = None
 ) -> SparkSession:
-    """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """Start or join a session.
+
+    ``master`` and ``memory``, the heap size of this process's JVM, are for local runs. Without
+    them, whatever was given to ``spark-submit`` applies.
+    """
     builder = SparkSession.builder.appName("shelfcast")
     if master:
         builder = builder.master(master)
+    if memory:
+        builder = builder.config("spark.driver.memory", memory)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,20 +68,17 @@ class VersionedTable:
         version = Version(number, f"{self.path}/{_PREFIX}{number}", rows.schema, full)
         partitions = [self.partition_by] if self.partition_by else []
         arranged = rows.hint("rebalance", *partitions) if partitions else rows
-        written = Observation()
         (
-            arranged.observe(written, F.count("*").alias("rows"))
-            .write.mode("overwrite")
+            arranged.write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy(*partitions)
             .parquet(version.folder)
         )
-        row_count = written.get["rows"]
-        if live and not row_count:
-            return self._load(version).limit(0)
-        commit = {"rows": row_count, "full": full, "schema": rows.schema.jsonValue()}
-        storage.write_document(self.spark, f"{version.folder}/_commit.json", commit)
-        return self._load(version)
+        written = self._load(version)
+        if not (live and written.isEmpty()):
+            commit = {"full": full, "schema": rows.schema.jsonValue()}
+            storage.write_document(self.spark, f"{version.folder}/_commit.json", commit)
+        return written
 
     def _load(self, version: Version) -> DataFrame:
         rows = self.spark.read.schema(version.schema).parquet(version.folder)

@@ -7,6 +7,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shelfcast.queries.specification import with_shared_definitions
+
 TABLES = (
     "inventory_daily",
     "inventory_feed",
@@ -52,6 +54,11 @@ def rows_of(table: DataFrame | pa.Table | list) -> list[tuple]:
     return sorted(map(tuple, table), key=_sort_key)
 
 
+def select(data_dir: str, sql: str) -> list[tuple]:
+    """The sorted rows of a SELECT over the input tables and the shared definitions."""
+    return rows_of(open_tables(data_dir).sql(with_shared_definitions(sql)).fetchall())
+
+
 def assert_same_rows(actual, expected) -> None:
     """Fail unless both hold the same rows, up to floating-point noise."""
     actual, expected = rows_of(actual), rows_of(expected)
