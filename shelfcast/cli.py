@@ -19,6 +19,7 @@ from shelfcast.plans.preprocess import PreparedMonth, preprocess_export
 from shelfcast.plans.train import train_from_splits
 from shelfcast.queries.catalogue import all_queries
 from shelfcast.session import build_session
+from shelfcast.sources.csv_export import CsvLayout
 
 Arguments = argparse.Namespace
 
@@ -37,10 +38,19 @@ def _boosting_settings(args: Arguments) -> BoostingSettings:
     return BoostingSettings(**{one.name: getattr(args, one.name) for one in fields(BoostingSettings)})
 
 
+def _csv_layout(args: Arguments) -> CsvLayout:
+    return CsvLayout(
+        rename=dict(args.rename),
+        missing=args.missing,
+        date_format=args.date_format,
+        multiline=args.multiline,
+    )
+
+
 def _preprocess(spark: SparkSession, args: Arguments) -> None:
     """Turn a CSV export into training and hold-out tables and always-zero lists."""
     settings = _panel_settings(args)
-    print(preprocess_export(spark, args.input, args.output, settings, multiline=args.multiline))
+    print(preprocess_export(spark, args.input, args.output, settings, _csv_layout(args)))
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
@@ -53,8 +63,8 @@ def _train(spark: SparkSession, args: Arguments) -> None:
 
 def _end_to_end(spark: SparkSession, args: Arguments) -> None:
     """Go from a CSV export to hold-out predictions, resuming after a stop."""
-    settings = _panel_settings(args), _boosting_settings(args)
-    predict_holdout_from_export(spark, args.input, args.output, *settings, args.multiline).show()
+    settings = _panel_settings(args), _boosting_settings(args), _csv_layout(args)
+    predict_holdout_from_export(spark, args.input, args.output, *settings).show()
 
 
 def _forecast(spark: SparkSession, args: Arguments) -> None:
@@ -91,6 +101,9 @@ def _parser() -> argparse.ArgumentParser:
     panel.add_argument("--keep-always-zero", action="store_true")
 
     export = argparse.ArgumentParser(add_help=False)
+    export.add_argument("--rename", nargs=2, action="append", default=[], metavar=("OLD", "NEW"))
+    export.add_argument("--missing", default=CsvLayout.missing, help="text of a missing value")
+    export.add_argument("--date-format", help="for example M/d/yyyy")
     export.add_argument("--multiline", action="store_true", help="fields can hold line breaks")
 
     boosting = argparse.ArgumentParser(add_help=False)

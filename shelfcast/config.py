@@ -72,4 +72,4 @@ class BoostingSettings:
 
 
 # A short ensemble with long steps, for jobs that fit many models or need one within seconds.
-QUICK_BOOSTING = BoostingSettings(trees=16, learning_rate=0.4)
+QUICK_BOOSTING = BoostingSettings(trees=10, learning_rate=0.5, max_depth=4)

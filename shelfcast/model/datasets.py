@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import PanelSettings
 from shelfcast.operators.splits import HOLDOUT, TRAIN, assign_splits, evaluable_rows
-from shelfcast.sources.sinks import replace_table
-from shelfcast.sources.storage import new_folder
+from shelfcast.sources.sinks import working_table
 
 
 class LabelledSplits(NamedTuple):
@@ -33,7 +32,7 @@ def labelled_splits(
     Of the text columns, only those in ``keep`` are carried along.
     """
     rows = assign_splits(evaluable_rows(drop_text(prepared, keep)), settings)
-    stored = replace_table(rows, new_folder(prepared.sparkSession, "labelled"))
+    stored = working_table(rows, "labelled")
     return LabelledSplits(
         *(stored.where(F.col("split") == split).drop("split") for split in (TRAIN, HOLDOUT))
     )

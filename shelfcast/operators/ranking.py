@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfcast.sources.storage import materialize
 
@@ -29,13 +30,23 @@ def latest_rows(rows: DataFrame, groups: Sequence[str], by: Sequence[str]) -> Da
     return top_rows(rows, groups, [F.desc(name) for name in by], 1, "_rank").drop("_rank")
 
 
-def slice_in_order(rows: DataFrame, order: Order) -> DataFrame:
-    """Cut the sorted rows into consecutive slices of similar size, numbered in ``SLICE``.
+def add_slices(rows: DataFrame, order: Sequence[str], row_count: int, slices: int) -> DataFrame:
+    """Cut the rows, in ascending ``order``, into about that many slices, numbered in ``SLICE``.
 
-    The boundaries differ from run to run, so the result is stored: all readers, and all retries
-    after a lost executor, see the same slices.
+    A few rows are drawn as boundaries and become a constant of the plan. So every task and every
+    retry agrees on the slices, without the rows having to be moved or stored.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    keyed = rows.withColumn("_place", F.struct(*order))
+    drawn = keyed.select("_place").sample(min(slices / row_count, 1.0), seed=0)
+    in_order = drawn.agg(F.to_json(F.sort_array(F.collect_list("_place")))).first()[0]
+    boundaries = F.from_json(F.lit(in_order), T.ArrayType(drawn.schema["_place"].dataType))
+
+    # A binary search for the number of boundaries up to the row, unrolled so that it is compiled.
+    sliced, passed = keyed.withColumn(SLICE, F.lit(0)), F.col(SLICE)
+    for power in range(slices.bit_length(), -1, -1):
+        reached = F.get(boundaries, passed + (2**power - 1)) <= F.col("_place")
+        sliced = sliced.withColumn(SLICE, F.when(reached, passed + 2**power).otherwise(passed))
+    return sliced.drop("_place")
 
 
 def running_totals(
@@ -47,8 +58,12 @@ def running_totals(
     groups the whole table, into one task. Here each slice is summed on its own and then shifted
     by the slices before it, so only one row per slice is ever gathered.
     """
-    sliced = slice_in_order(
-        rows.withColumn("_group", F.struct(*groups) if groups else F.lit(0)), [*groups, *order]
+    # Range boundaries differ from run to run. The slices are stored so that both of their readers,
+    # and any retry after a lost executor, see the same ones.
+    sliced = materialize(
+        rows.repartitionByRange(*groups, *order).withColumns(
+            {"_group": F.struct(*groups) if groups else F.lit(0), SLICE: F.spark_partition_id()}
+        )
     )
     whole_group = Window.partitionBy("_group")
     earlier_slices = whole_group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)

@@ -5,19 +5,21 @@ the spread, a sample standard deviation, is 0 with fewer than two values.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.config import ROLLING_WINDOWS, SERIES
 from shelfcast.functions.stock import balance
-from shelfcast.operators.ranking import SLICE, slice_in_order, top_rows
+from shelfcast.operators.ranking import SLICE, add_slices, top_rows
 
 ROW_ORDER = ("daydate", "row_id")
 
 # A series of fewer rows than this is never worth splitting.
 LONG_SERIES_ROWS = 20_000
 _LOAD_BUCKETS = 16_384
+_SLICES_PER_TASK = 16
 
 
 def rolling_feature_names(windows: Sequence[int] = ROLLING_WINDOWS) -> list[str]:
@@ -62,33 +64,49 @@ def roll_calendar_days(snapshots: DataFrame, windows: Sequence[int] = ROLLING_WI
     return numbered.withColumns(columns).drop("_day_no")
 
 
-def split_off_long_series(
-    panel: DataFrame, series: Sequence[str], long_rows: int = LONG_SERIES_ROWS
-) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the series that would overload a task from the rest; None if there are none.
+class LongSeries(NamedTuple):
+    """A filter that covers every series too long for one task, and the rows that pass it."""
+
+    covers: Column
+    row_count: int
+
+
+def find_long_series(panel: DataFrame, series: Sequence[str]) -> LongSeries | None:
+    """Find the series that would overload a task, if there are any.
 
     Rows are counted per hash bucket of the series key. That reads only the key columns and
     yields a fixed number of counts. A bucket with over twice its share holds a long series.
     """
     bucket = F.pmod(F.xxhash64(*series), F.lit(_LOAD_BUCKETS))
-    loads = panel.groupBy(bucket.alias("bucket")).count().toArrow().to_pydict()
-    limit = max(long_rows, 2 * sum(loads["count"]) / _LOAD_BUCKETS)
-    crowded = [key for key, rows in zip(loads["bucket"], loads["count"]) if rows > limit]
-    if not crowded:
-        return panel, None
-    return panel.where(~bucket.isin(crowded)), panel.where(bucket.isin(crowded))
+    loads = dict(panel.groupBy(bucket).count().collect())
+    limit = max(LONG_SERIES_ROWS, 2 * sum(loads.values()) / _LOAD_BUCKETS)
+    crowded = {key: rows for key, rows in loads.items() if rows > limit}
+    return LongSeries(bucket.isin(*crowded), sum(crowded.values())) if crowded else None
 
 
-def roll_long_series(panel: DataFrame, series: Sequence[str], windows: Sequence[int]) -> DataFrame:
-    """Add the features over the last N rows to series of any length.
+def roll_series(
+    rows: DataFrame, series: Sequence[str], windows: Sequence[int], long: LongSeries | None
+) -> DataFrame:
+    """Add the features over the last N rows of each series, splitting the ``long`` ones."""
+    if long is None:
+        return roll_rows(rows, series, ROW_ORDER, windows)
+    ordinary = roll_rows(rows.where(~long.covers), series, ROW_ORDER, windows)
+    sliced = _roll_in_slices(rows.where(long.covers), series, windows, long.row_count)
+    return ordinary.unionByName(sliced)
+
 
-    Each series is cut into slices. Every slice borrows the N - 1 rows before it, is rolled on its
-    own and gives them back. The borrowed rows are found among the last N - 1 of each slice.
+def _roll_in_slices(
+    rows: DataFrame, series: Sequence[str], windows: Sequence[int], row_count: int
+) -> DataFrame:
+    """Cut the series into slices. Each borrows the N - 1 rows before it and is rolled on its own.
+
+    The borrowed rows are found among the last N - 1 of each slice, and dropped again afterwards.
     """
-    reach = max(max(windows) - 1, 1)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = add_slices(rows, [*series, *ROW_ORDER], row_count, _SLICES_PER_TASK * tasks)
     piece = [*series, SLICE]
-    sliced = slice_in_order(panel, [*series, *ROW_ORDER])
 
+    reach = max(max(windows) - 1, 1)
     narrow = sliced.select(*piece, *ROW_ORDER, "dailyboh")
     tails = top_rows(narrow, piece, [F.desc(name) for name in ROW_ORDER], reach, "_from_end")
     in_order = Window.partitionBy(*series).orderBy(*ROW_ORDER)
@@ -98,24 +116,20 @@ def roll_long_series(panel: DataFrame, series: Sequence[str], windows: Sequence[
         .where(F.col("previous") != F.col(SLICE))
         .select(*piece, F.inline("before"), F.lit(True).alias("_borrowed"))
     )
-    padded = sliced.unionByName(borrowed, allowMissingColumns=True)
+    # The rows of one series compress so well that Spark would otherwise merge its slices again.
+    padded = sliced.unionByName(borrowed, allowMissingColumns=True).repartition(tasks, *piece)
     rolled = roll_rows(padded, piece, ROW_ORDER, windows)
     return rolled.where(F.isnull("_borrowed")).drop("_borrowed", SLICE)
 
 
 def add_rolling_balance(
-    panel: DataFrame,
-    series: Sequence[str] = SERIES,
-    windows: Sequence[int] = ROLLING_WINDOWS,
-    long_rows: int = LONG_SERIES_ROWS,
+    panel: DataFrame, series: Sequence[str] = SERIES, windows: Sequence[int] = ROLLING_WINDOWS
 ) -> DataFrame:
     """Add the features over the last N rows of each series, by ``daydate`` and then ``row_id``.
 
     Frames count rows, not days: gaps aren't filled, and repeated days each take a place.
     """
-    ordinary, long = split_off_long_series(panel, series, long_rows)
-    rolled = roll_rows(ordinary, series, ROW_ORDER, windows)
-    return rolled if long is None else rolled.unionByName(roll_long_series(long, series, windows))
+    return roll_series(panel, series, windows, find_long_series(panel, series))
 
 
 def roll_latest_rows(panel: DataFrame, windows: Sequence[int] = ROLLING_WINDOWS) -> DataFrame:

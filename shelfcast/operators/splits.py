@@ -10,35 +10,44 @@ from shelfcast.functions.values import quoted
 from shelfcast.operators import rolling
 from shelfcast.operators.calendar import flag_holidays
 from shelfcast.operators.labels import attach_labels, series_status
+from shelfcast.sources.sinks import working_table
 from shelfcast.sources.tables import nan_to_null
 
 TRAIN, HOLDOUT = "train", "holdout"
 
 
-def prepare_panel(
-    panel: DataFrame,
-    settings: PanelSettings = PanelSettings(),
-    long_rows: int = rolling.LONG_SERIES_ROWS,
-) -> DataFrame:
+def prepare_panel(panel: DataFrame, settings: PanelSettings = PanelSettings()) -> DataFrame:
     """Add the holiday flag, the labels and the rolling features to every row.
 
-    Ordinary series need one shuffle and one sort for all of it. Series too long for one task, as
-    a SKU that is pooled over all stores can be, are rolled in slices and labelled by a join.
+    Usually that takes one shuffle and one sort. If a series is too long for one task, as a SKU
+    that is pooled over all stores can be, labels come from a join and that series is split.
     """
-    series, windows = settings.series, settings.windows
-    flagged = flag_holidays(nan_to_null(panel), settings.holidays)
-    ordinary, long = rolling.split_off_long_series(flagged, series, long_rows)
-    prepared = _prepare_short_series(ordinary, settings, rolling.ROW_ORDER)
+    long = rolling.find_long_series(panel, settings.series)
     if long is None:
-        return prepared
-    rolled = rolling.roll_long_series(long, series, windows)
-    return prepared.unionByName(attach_labels(rolled, series_status(long, series), series))
+        return _prepare_short_series(panel, settings, rolling.ROW_ORDER)
+    return rolling.roll_series(_label(panel, settings), settings.series, settings.windows, long)
+
+
+def prepare_labelled_rows(panel: DataFrame, settings: PanelSettings = PanelSettings()) -> DataFrame:
+    """Those rows of ``prepare_panel`` that have a label.
+
+    They are the first rows of their series, and features only look back. So the others, which are
+    the great majority, are dropped before the features are built.
+    """
+    long = rolling.find_long_series(panel, settings.series)
+    labelled = evaluable_rows(_label(panel, settings))
+    return rolling.roll_series(labelled, settings.series, settings.windows, long)
 
 
 def prepare_snapshots(snapshots: DataFrame, settings: PanelSettings = PanelSettings()) -> DataFrame:
     """Like ``prepare_panel`` for a table with one row per series and day."""
-    flagged = flag_holidays(nan_to_null(snapshots), settings.holidays)
-    return _prepare_short_series(flagged, settings, ("daydate",))
+    return _prepare_short_series(snapshots, settings, ("daydate",))
+
+
+def _label(panel: DataFrame, settings: PanelSettings) -> DataFrame:
+    ran_out = series_status(panel, settings.series).where(F.isnotnull("oos_date"))
+    flagged = flag_holidays(nan_to_null(panel), settings.holidays)
+    return attach_labels(flagged, working_table(ran_out, "stockouts"), settings.series)
 
 
 def _prepare_short_series(
@@ -50,7 +59,7 @@ def _prepare_short_series(
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
     oos_date = first_zero_date().over(whole_series)
-    labelled = rows.withColumns(
+    labelled = flag_holidays(nan_to_null(rows), settings.holidays).withColumns(
         {"oos_date": oos_date, "always_zero": F.bool_and(is_zero()).over(whole_series)}
     )
     rolled = rolling.roll_rows(labelled, settings.series, order, settings.windows)

@@ -17,7 +17,7 @@ from shelfcast.functions.values import department_name
 from shelfcast.model.boosting import fit_model
 from shelfcast.model.datasets import labelled_splits
 from shelfcast.model.runs import TrainingSummary, run_record, training_figures
-from shelfcast.operators.splits import prepare_panel
+from shelfcast.operators.splits import prepare_labelled_rows
 from shelfcast.plans.stages import run_stages
 from shelfcast.sources.sinks import replace_table
 
@@ -35,7 +35,7 @@ def train_departments(
     department's mean training label; it and ``pred`` are null where nothing could be trained.
     """
     spark = panel.sparkSession
-    prepared = prepare_panel(panel.withColumn("department", department_name()), settings)
+    prepared = prepare_labelled_rows(panel.withColumn("department", department_name()), settings)
     train, holdout = labelled_splits(prepared, settings, keep=["department"])
     summaries = {
         department: TrainingSummary(*figures)

@@ -15,6 +15,8 @@ from shelfcast.operators.splits import prepare_snapshots
 from shelfcast.sources.tables import nan_to_null
 from shelfcast.sources.versioned import AppendTable, UpsertTable
 
+_BALANCES = (*SNAPSHOT, *VERSION_ORDER, "dailyboh")
+
 
 def split_into_deliveries(feed: DataFrame, count: int) -> list[DataFrame]:
     """Cut a backlog of messages into ``count`` equal periods of sending time."""
@@ -77,53 +79,44 @@ class FeatureStore:
     """A ``table`` of labels, holiday flag and rolling features, with one row per snapshot.
 
     A row also says whether only the feed has it (``is_new``) and which label it had before any
-    delivery (``old_days_to_oos``). One correction can move the labels of a whole series, so the
-    series is the unit that is rewritten.
+    delivery (``old_days_to_oos``).
     """
 
     def __init__(
         self, spark: SparkSession, path: str, settings: PanelSettings = PanelSettings()
     ) -> None:
-        self.table = UpsertTable(spark, path, SERIES)
+        self.table = UpsertTable(spark, path, SNAPSHOT)
         self.settings = settings
 
     def initialise(self, panel: DataFrame) -> None:
         """Start the table from an export, unless it has been started before."""
         if not self.table.exists():
             rows = snapshots.export_versions(snapshots.latest_snapshots(panel))
-            prepared = prepare_snapshots(self._balances(rows), self.settings)
+            prepared = prepare_snapshots(rows.select(*_BALANCES), self.settings)
             origin = {"is_new": F.lit(False), "old_days_to_oos": F.col("days_to_oos")}
             self.table.upsert(prepared.withColumns(origin))
 
     def apply(self, delivery: DataFrame) -> None:
-        """Rebuild the series in which the delivery has a newer snapshot, and no others."""
-        offered = snapshots.newest_versions(self._balances(snapshots.feed_versions(delivery)))
-        touched = self.table.read().join(delivery, list(SERIES), "left_semi")
-        stored = self._balances(touched, "is_new", "old_days_to_oos")
-
-        # Both sides hold a snapshot at most once, so one shuffle by series serves all the windows.
-        versions = (
-            stored.withColumn("_offered", F.lit(False))
-            .unionByName(offered.withColumn("_offered", F.lit(True)), allowMissingColumns=True)
-            .repartition(*SERIES)
-        )
-        same_snapshot = Window.partitionBy(*SNAPSHOT)
-        newest_first = same_snapshot.orderBy(*map(F.desc, VERSION_ORDER), "_offered")
-        changed = (
-            versions.withColumns(
-                {
-                    "is_new": F.coalesce(F.max("is_new").over(same_snapshot), F.lit(True)),
-                    "old_days_to_oos": F.max("old_days_to_oos").over(same_snapshot),
-                    "_rank": F.row_number().over(newest_first),
-                }
-            )
-            .where("_rank = 1")
-            .withColumn("_changed", F.bool_or("_offered").over(Window.partitionBy(*SERIES)))
-            .where("_changed")
-            .drop("_rank", "_offered", "_changed")
-        )
-        self.table.upsert(prepare_snapshots(changed, self.settings))
-
-    @staticmethod
-    def _balances(rows: DataFrame, *more: str) -> DataFrame:
-        return rows.select(*SNAPSHOT, *VERSION_ORDER, "dailyboh", *more)
+        """Rebuild the series that the delivery touches, and write the rows that this changes.
+
+        One correction can create, move or withdraw a stock-out, and so relabel earlier days.
+        """
+        offered = snapshots.newest_versions(snapshots.feed_versions(delivery).select(*_BALANCES))
+        touched = delivery.select(*SERIES).distinct()
+        stored = self.table.history().join(touched, list(SERIES), "left_semi")
+        content = F.struct(*(name for name in stored.columns if name not in (*SNAPSHOT, "_version")))
+
+        # Each side holds a bounded number of rows per snapshot, so whole series can go to one task
+        # and a single shuffle serves all the windows.
+        versions = stored.unionByName(offered, allowMissingColumns=True).repartition(*SERIES)
+        newest_first = Window.partitionBy(*SNAPSHOT).orderBy(*map(F.desc, [*VERSION_ORDER, "_version"]))
+        same_snapshot = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        current = versions.select(
+            *_BALANCES,
+            F.coalesce(F.max("is_new").over(same_snapshot), F.lit(True)).alias("is_new"),
+            F.max("old_days_to_oos").over(same_snapshot).alias("old_days_to_oos"),
+            F.row_number().over(newest_first).alias("_rank"),
+            content.alias("_before"),
+        ).where("_rank = 1")
+        rebuilt = prepare_snapshots(current, self.settings)
+        self.table.upsert(rebuilt.where(content != F.col("_before")).drop("_rank", "_before"))

@@ -12,7 +12,7 @@ from shelfcast.operators.snapshots import latest_snapshots
 from shelfcast.plans.exports import write_feature_matrix
 from shelfcast.plans.preprocess import PreparedMonth, preprocess_export
 from shelfcast.plans.publish import publish_manifests
-from shelfcast.queries.prerequisites import export_as_csv
+from shelfcast.queries.prerequisites import EXPORT_LAYOUT, export_as_csv
 from shelfcast.sources.manifests import listed_series
 from shelfcast.sources.sinks import replace_table
 from shelfcast.sources.storage import new_folder
@@ -21,8 +21,8 @@ from shelfcast.sources.tables import Tables
 
 def _preprocess(spark: SparkSession, data_dir: str, settings: PanelSettings) -> DataFrame:
     month = PreparedMonth(spark, new_folder(spark, "month"))
-    export = export_as_csv(Tables(spark, data_dir))
-    preprocess_export(spark, export, month.folder, settings, multiline=True)
+    with export_as_csv(Tables(spark, data_dir)) as export:
+        preprocess_export(spark, export, month.folder, settings, EXPORT_LAYOUT)
     return month.read_both().select(
         "row_id",
         "split",
@@ -92,7 +92,7 @@ def rolling_balance_by_calendar_day(spark: SparkSession, data_dir: str) -> DataF
 
 def training_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the training rows as a matrix of features and target, with missing values left in."""
-    train = splits.training_rows(splits.prepare_panel(Tables(spark, data_dir).inventory))
+    train = splits.training_rows(splits.prepare_labelled_rows(Tables(spark, data_dir).inventory))
     return write_feature_matrix(train, new_folder(spark, "matrix"))
 
 

@@ -1,25 +1,33 @@
 """The outputs of earlier jobs that several queries start from."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from shelfcast.config import QUICK_BOOSTING
 from shelfcast.model.boosting import fit_model
 from shelfcast.model.datasets import LabelledSplits, drop_text, labelled_splits
-from shelfcast.operators.splits import prepare_panel
+from shelfcast.operators.splits import prepare_labelled_rows
 from shelfcast.plans.preprocess import PreparedMonth
-from shelfcast.sources.csv_export import write_inventory_csv
-from shelfcast.sources.storage import new_folder
+from shelfcast.sources.csv_export import CsvLayout, write_inventory_csv
+from shelfcast.sources.storage import new_folder, temporary_folder
 from shelfcast.sources.tables import Tables
 
+# Descriptions are free text, so the files that ``export_as_csv`` writes can hold line breaks.
+EXPORT_LAYOUT = CsvLayout(multiline=True)
 
-def export_as_csv(tables: Tables) -> str:
-    """Write the inventory table, unchanged, as CSV files, and return their path."""
-    path = new_folder(tables.spark, "export")
-    write_inventory_csv(tables.inventory, path)
-    return path
+
+@contextmanager
+def export_as_csv(tables: Tables) -> Iterator[str]:
+    """The path of the inventory table, unchanged, in the form of enough CSV files for all cores."""
+    rows_per_core = tables.inventory.count() // tables.spark.sparkContext.defaultParallelism
+    with temporary_folder(tables.spark, "export") as path:
+        write_inventory_csv(tables.inventory, path, rows_per_file=rows_per_core + 1)
+        yield path
 
 
 def labelled_month(tables: Tables) -> LabelledSplits:
     """The month's training rows and labelled hold-out rows, with all features."""
-    return labelled_splits(prepare_panel(drop_text(tables.inventory)))
+    return labelled_splits(prepare_labelled_rows(tables.inventory))
 
 
 def prepared_month(tables: Tables) -> PreparedMonth:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from shelfcast.sources.storage import new_folder
+
 # RFC 4180 with a header: quotes are doubled, and spaces belong to the value.
 CSV_OPTIONS = {
     "header": "true",
@@ -17,6 +19,14 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def working_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows once, into a Parquet table in the shared folder.
+
+    Unlike a checkpoint, the table can be read by column, and Spark knows its true size.
+    """
+    return replace_table(rows, new_folder(rows.sparkSession, purpose))
+
+
 def replace_days(
     rows: DataFrame, path: str, day: str = "daydate", file_format: str = "parquet"
 ) -> DataFrame:

@@ -6,6 +6,8 @@ Paths go through Hadoop's file system layer, so they can be local, HDFS or objec
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +34,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``new_folder`` that is removed on leaving the block, for copies as large as the input."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        file_system, location = _resolve(spark, folder)
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into shared storage, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -130,6 +130,7 @@ class UpsertTable(VersionedTable):
         live = self.live_versions()
         rows = self._stack(live)
         if matching is not None:
+            # As a struct, the key lets Spark split a hot group; see ``operators.joins.look_up``.
             packed = F.struct(*matching.columns)
             wanted = matching.distinct().select(packed.alias("_wanted"))
             rows = rows.join(wanted, packed == F.col("_wanted"), "left_semi")
@@ -138,6 +139,10 @@ class UpsertTable(VersionedTable):
             rows = rows.withColumn("_newest", newest).where("_version = _newest")
         return rows.drop("_version", "_newest")
 
+    def history(self) -> DataFrame:
+        """Every stored row with its ``_version``, replaced ones included. It needs no shuffle."""
+        return self._stack(self.live_versions())
+
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Store the rows in place of those with the same keys, and return them as stored."""
         stored = self._commit(rows)

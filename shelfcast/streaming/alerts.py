@@ -23,7 +23,8 @@ def track_alerts(
     risky = forecasts.where(whole_days() <= horizon).select(
         "forecast_id", *SNAPSHOT, F.date_add("daydate", whole_days()).alias("risk_date")
     )
-    return keep_summary(risky, [*SERIES, "forecast_id"], SERIES, _runs_of_days, target)
+    keys = [*SERIES, "forecast_id"]
+    return keep_summary(risky, keys, SERIES, _runs_of_days, target, has_copies=True)
 
 
 def _runs_of_days(risky: DataFrame) -> DataFrame:

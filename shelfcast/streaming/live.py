@@ -86,6 +86,7 @@ def keep_summary(
     summarise: Callable[[DataFrame], DataFrame],
     target: StreamTarget,
     initial_facts: DataFrame | None = None,
+    has_copies: bool = False,
 ) -> LiveTable:
     """Keep a table of current ``facts``, and a ``result`` table that summarises them.
 
@@ -98,6 +99,7 @@ def keep_summary(
         scope: Those of the keys that form a group. A group's result rows are replaced together.
         summarise: Turns the facts of whole groups into their result rows.
         initial_facts: Facts that hold until the stream replaces them.
+        has_copies: Whether a batch can hold the same fact more than once.
     """
     spark = updates.sparkSession
     facts = UpsertTable(spark, f"{target.folder}/facts", fact_keys)
@@ -106,7 +108,7 @@ def keep_summary(
         result.upsert(summarise(facts.upsert(initial_facts)))
 
     def refresh(batch: DataFrame) -> None:
-        touched = facts.upsert(batch.distinct()).select(*scope)
+        touched = facts.upsert(batch.distinct() if has_copies else batch).select(*scope)
         result.upsert(summarise(facts.read(matching=touched)))
 
     return LiveTable(result, [target.start("result", updates, refresh)])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import SERIES
 from shelfcast.operators.labels import add_labels
-from shelfcast.operators.ranking import SLICE, running_totals, slice_in_order
+from shelfcast.operators.ranking import running_totals
 from shelfcast.operators.snapshots import latest_snapshots
 from shelfcast.operators.splits import prepare_panel
 from shelfcast.operators.statistics import describe
@@ -50,10 +50,9 @@ def test_a_hot_series_is_split_in_a_join_between_aggregations(hot_panel, configu
     assert "SortMergeJoin(skew=true)" in plan_of(totals, capsys)
 
 
-@pytest.mark.usefixtures("many_tasks")
-def test_slices_cut_through_a_hot_series(hot_panel):
-    sizes = slice_in_order(hot_panel, [*SERIES, "daydate", "row_id"]).groupBy(SLICE).count()
-    assert max(row["count"] for row in sizes.collect()) < 90_000 / 5
+def test_the_features_of_a_hot_series_are_built_in_many_tasks(hot_panel):
+    rows = prepare_panel(hot_panel).withColumn("task", F.spark_partition_id()).toPandas()
+    assert rows[rows.itemsku == 0].task.value_counts(normalize=True).max() < 0.3
 
 
 def test_copies_are_dropped_before_the_shuffle(hot_panel, capsys):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.errors import IncompleteOutputError
 from shelfcast.operators.labels import series_status, zero_stock_rows
 from shelfcast.sources import manifests, schemas, storage, versioned
-from shelfcast.sources.csv_export import read_inventory_csv, write_inventory_csv
+from shelfcast.sources.csv_export import CsvLayout, read_inventory_csv, write_inventory_csv
 from shelfcast.sources.tables import Tables, nan_to_null, small_table
 from shelfcast.sources.versioned import AppendTable, UpsertTable
 from tests.builders import numbered, panel, series, write_parquet
@@ -21,16 +21,17 @@ from tests.comparison import assert_same_rows, rows_of
 def test_csv_files_give_back_every_value(spark, awkward_dir, tmp_path):
     inventory = Tables(spark, awkward_dir).inventory
     write_inventory_csv(inventory, str(tmp_path))
-    again = read_inventory_csv(spark, str(tmp_path), multiline=True)
+    again = read_inventory_csv(spark, str(tmp_path), CsvLayout(multiline=True))
     assert again.dtypes == inventory.dtypes
     assert rows_of(again) == rows_of(nan_to_null(inventory))
 
 
 def test_csv_columns_match_by_name_and_unknown_ones_are_inferred(spark, tmp_path):
     (tmp_path / "export.csv").write_text(
-        "Closing, ItemSKU ,DayDate,Aisle,Promo,Note\n5,10,2024-11-01,3.0,1,x\nNA,11,2024-11-02,,NA,\n"
+        "Closing, ItemSKU ,DayDate,Aisle,Promo,Note\n5,10,11/1/2024,3.0,1,x\nNA,11,11/2/2024,,NA,\n"
     )
-    rows = read_inventory_csv(spark, str(tmp_path), rename={"Closing": "dailyboh"})
+    layout = CsvLayout(rename={"Closing": "dailyboh"}, date_format="M/d/yyyy")
+    rows = read_inventory_csv(spark, str(tmp_path), layout)
     assert rows.columns == ["dailyboh", "itemsku", "daydate", "aisle", "promo", "note", "row_id"]
     assert rows_of(rows) == [
         (None, 11, date(2024, 11, 2), None, None, None, 1),
