@@ -55,7 +55,8 @@ class BoostingSettings:
     Attributes:
         trees: Number of trees. There is no early stop.
         learning_rate: Share of the remaining error that each tree after the first corrects.
-        max_depth: Levels of splits per tree. Each level is one pass over the training rows.
+        max_depth: Levels of splits per tree. Each level is one pass over the training rows, and
+            with 500 trees, five levels have validated no better than three.
         feature_share: Share of the features that is tried at each split.
         min_leaf_rows: Fewest training rows in a leaf.
         max_bins: Most candidate thresholds per numeric feature.
@@ -64,12 +65,12 @@ class BoostingSettings:
 
     trees: int = 500
     learning_rate: float = 0.05
-    max_depth: int = 5
+    max_depth: int = 3
     feature_share: float = 0.8
     min_leaf_rows: int = 20
-    max_bins: int = 64
+    max_bins: int = 255
     seed: int = 42
 
 
 # A short ensemble with long steps, for jobs that fit many models or need one within seconds.
-QUICK_BOOSTING = BoostingSettings(trees=10, learning_rate=0.5, max_depth=4)
+QUICK_BOOSTING = BoostingSettings(trees=10, learning_rate=0.5, max_depth=4, max_bins=64)
