@@ -8,6 +8,7 @@ simply applies its last delivery again.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import run_concurrently
 from shelfcast.config import SERIES, SNAPSHOT, PanelSettings
 from shelfcast.operators import snapshots
 from shelfcast.operators.snapshots import VERSION_ORDER
@@ -53,17 +54,15 @@ class InventoryStore:
 
     def apply(self, delivery: DataFrame) -> None:
         """Merge a delivery of messages, all of it or none. The winner replaces the whole row."""
-        quarantine_unusable(delivery, self.quarantine)
+        jobs = [lambda: quarantine_unusable(delivery, self.quarantine), lambda: self._merge(delivery)]
+        run_concurrently(delivery.sparkSession, jobs)
+
+    def _merge(self, delivery: DataFrame) -> None:
         offered = snapshots.feed_versions(delivery)
-        days = [row.daydate for row in offered.select("daydate").distinct().collect()]
-        stored = (
-            self.table.read()
-            .where(F.col("daydate").isin(days))
-            .select(
-                *SNAPSHOT,
-                F.struct(*VERSION_ORDER).alias("_stored"),
-                (F.col("action") != "inserted").alias("_exported"),
-            )
+        stored = self.table.read(matching=offered.select(*SNAPSHOT)).select(
+            *SNAPSHOT,
+            F.struct(*VERSION_ORDER).alias("_stored"),
+            (F.col("action") != "inserted").alias("_exported"),
         )
         newer = (
             snapshots.newest_versions(offered)

@@ -128,17 +128,21 @@ class UpsertTable(VersionedTable):
         That match, like any filter on the keys, is applied before the versions are merged.
         """
         live = self.live_versions()
-        rows = self._stack(live)
-        if matching is not None:
-            # As a struct, the key lets Spark split a hot group; see ``operators.joins.look_up``.
-            packed = F.struct(*matching.columns)
-            wanted = matching.distinct().select(packed.alias("_wanted"))
-            rows = rows.join(wanted, packed == F.col("_wanted"), "left_semi")
+        rows = self._stack(live) if matching is None else self._match(self._stack(live), matching)
         if len(live) > 1:
             newest = F.max("_version").over(Window.partitionBy(*self.keys))
             rows = rows.withColumn("_newest", newest).where("_version = _newest")
         return rows.drop("_version", "_newest")
 
+    def _match(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+        if self.partition_by in matching.columns:
+            partitions = [row[0] for row in matching.select(self.partition_by).distinct().collect()]
+            rows = rows.where(F.col(self.partition_by).isin(partitions))
+        # As a struct, the key lets Spark split a hot group; see ``operators.joins.look_up``.
+        packed = F.struct(*matching.columns)
+        wanted = matching.distinct().select(packed.alias("_wanted"))
+        return rows.join(wanted, packed == F.col("_wanted"), "left_semi")
+
     def history(self) -> DataFrame:
         """Every stored row with its ``_version``, replaced ones included. It needs no shuffle."""
         return self._stack(self.live_versions())

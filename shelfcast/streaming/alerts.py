@@ -57,7 +57,7 @@ def track_alert_outcomes(
 
     Either side can arrive first, by any margin, and an alert is listed as unconfirmed meanwhile.
     An outer join of two streams could only do that behind a watermark. So both sides are stored
-    as they come, and each batch judges anew the alerts of the series that it touched.
+    as they come, and each batch judges anew the recent alerts of the series that it touched.
     """
     spark = forecasts.sparkSession
     alert_columns = ["forecast_id", "run_id", *SNAPSHOT]
@@ -69,7 +69,9 @@ def track_alert_outcomes(
     result = UpsertTable(spark, f"{target.folder}/result", ["forecast_id"])
 
     def judge(batch: DataFrame) -> None:
-        known = facts.read(matching=facts.upsert(batch.distinct()).select(*SERIES))
+        arrived = facts.upsert(batch.distinct())
+        since = arrived.agg(F.date_sub(F.min("daydate"), horizon)).first()[0]
+        known = facts.read(matching=arrived.select(*SERIES)).where(F.col("daydate") >= since)
         in_time = F.datediff("zero_date", "daydate") <= horizon
         result.upsert(
             attach_zero_days(known.where(F.isnotnull("forecast_id")), known)

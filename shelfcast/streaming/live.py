@@ -85,7 +85,6 @@ def keep_summary(
     scope: Sequence[str],
     summarise: Callable[[DataFrame], DataFrame],
     target: StreamTarget,
-    initial_facts: DataFrame | None = None,
     has_copies: bool = False,
 ) -> LiveTable:
     """Keep a table of current ``facts``, and a ``result`` table that summarises them.
@@ -97,15 +96,14 @@ def keep_summary(
     Args:
         updates: A stream of facts, each of which replaces the one with the same ``fact_keys``.
         scope: Those of the keys that form a group. A group's result rows are replaced together.
+            If one of them is a date, facts are stored by it, and a batch reads only its own days.
         summarise: Turns the facts of whole groups into their result rows.
-        initial_facts: Facts that hold until the stream replaces them.
         has_copies: Whether a batch can hold the same fact more than once.
     """
     spark = updates.sparkSession
-    facts = UpsertTable(spark, f"{target.folder}/facts", fact_keys)
+    day = next((name for name, kind in updates.dtypes if name in scope and kind == "date"), None)
+    facts = UpsertTable(spark, f"{target.folder}/facts", fact_keys, partition_by=day)
     result = UpsertTable(spark, f"{target.folder}/result", scope)
-    if initial_facts is not None and not result.exists():
-        result.upsert(summarise(facts.upsert(initial_facts)))
 
     def refresh(batch: DataFrame) -> None:
         touched = facts.upsert(batch.distinct() if has_copies else batch).select(*scope)

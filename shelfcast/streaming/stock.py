@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.config import MONTH_END, ROLLING_WINDOWS, SERIES, SNAPSHOT
 from shelfcast.functions.stock import balance, first_zero_date, is_zero
 from shelfcast.functions.values import department_name
+from shelfcast.operators.ranking import latest_rows
 from shelfcast.operators.rolling import roll_snapshots
 from shelfcast.operators.snapshots import latest_snapshots
 from shelfcast.plans.merge import quarantine_unusable
@@ -80,16 +81,24 @@ def track_rolling_features(
     The frames reach back into ``history``, an export. A late or corrected snapshot, even one of
     the export's own days, also revises the rows that follow it.
     """
+    spark = feed.sparkSession
+    facts = UpsertTable(spark, f"{target.folder}/facts", SNAPSHOT)
+    result = UpsertTable(spark, f"{target.folder}/result", SNAPSHOT)
+    balances = [*SNAPSHOT, "dailyboh"]
 
     def features(snapshots: DataFrame) -> DataFrame:
         return roll_snapshots(snapshots, windows).where(F.col("daydate") > after).drop("dailyboh")
 
-    balances = [*SNAPSHOT, "dailyboh"]
-    return keep_summary(
-        winning_snapshots(feed, ["dailyboh"]).select(*balances),
-        SNAPSHOT,
-        SERIES,
-        features,
-        target,
-        initial_facts=latest_snapshots(history).select(*balances),
-    )
+    def revise(batch: DataFrame) -> None:
+        arrived = facts.upsert(batch.select(*balances))
+        touched = arrived.groupBy(*SERIES).agg(F.min("daydate").alias("since"))
+        versions = facts.history().join(touched, list(SERIES)).repartition(*SERIES)
+        current = latest_rows(versions, SNAPSHOT, ["_version"]).drop("_version")
+        result.upsert(features(current).where("daydate >= since").drop("since"))
+
+    if not result.exists():
+        exported = facts.upsert(latest_snapshots(history).select(*balances))
+        running_on = exported.where(F.col("daydate") > after)
+        result.upsert(features(exported.join(running_on, list(SERIES), "left_semi")))
+    winners = winning_snapshots(feed, ["dailyboh"])
+    return LiveTable(result, [target.start("result", winners, revise)])
