@@ -35,7 +35,7 @@ def _panel_settings(args: Arguments) -> PanelSettings:
 
 
 def _boosting_settings(args: Arguments) -> BoostingSettings:
-    return BoostingSettings(**{one.name: getattr(args, one.name) for one in fields(BoostingSettings)})
+    return BoostingSettings(*(getattr(args, one.name) for one in fields(BoostingSettings)))
 
 
 def _csv_layout(args: Arguments) -> CsvLayout:

@@ -34,7 +34,7 @@ def latest_per_series(log: DataFrame) -> DataFrame:
 
 
 def with_outcomes(forecasts: DataFrame, panel: DataFrame) -> DataFrame:
-    """Keep the forecasts made up to their series' first stock-out, with the true ``days_to_oos``."""
+    """Keep the forecasts made up to their series' first stock-out, and add ``days_to_oos``."""
     first = zero_stock_rows(panel).groupBy(*SERIES).agg(F.min("daydate").alias("oos_date"))
     return (
         look_up(forecasts, first, SERIES, "inner")

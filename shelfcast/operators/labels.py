@@ -76,13 +76,15 @@ def attach_labels(rows: DataFrame, status: DataFrame, series: Sequence[str] = SE
     )
 
 
-def attach_zero_days(rows: DataFrame, panel: DataFrame) -> DataFrame:
+def attach_zero_days(
+    rows: DataFrame, panel: DataFrame, series: Sequence[str] = SERIES
+) -> DataFrame:
     """Add ``zero_days``: the distinct days on which the row's series is out of stock in ``panel``.
 
     The array is null without any, and never longer than the calendar.
     """
-    days = zero_stock_rows(panel).groupBy(*SERIES).agg(F.collect_set("daydate").alias("zero_days"))
-    return look_up(rows, days, SERIES)
+    days = zero_stock_rows(panel).groupBy(*series).agg(F.collect_set("daydate").alias("zero_days"))
+    return look_up(rows, days, series)
 
 
 def next_zero_day() -> Column:

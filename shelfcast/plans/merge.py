@@ -54,8 +54,10 @@ class InventoryStore:
 
     def apply(self, delivery: DataFrame) -> None:
         """Merge a delivery of messages, all of it or none. The winner replaces the whole row."""
-        jobs = [lambda: quarantine_unusable(delivery, self.quarantine), lambda: self._merge(delivery)]
-        run_concurrently(delivery.sparkSession, jobs)
+        run_concurrently(
+            delivery.sparkSession,
+            [lambda: self._merge(delivery), lambda: quarantine_unusable(delivery, self.quarantine)],
+        )
 
     def _merge(self, delivery: DataFrame) -> None:
         offered = snapshots.feed_versions(delivery)
@@ -103,18 +105,18 @@ class FeatureStore:
         offered = snapshots.newest_versions(snapshots.feed_versions(delivery).select(*_BALANCES))
         touched = delivery.select(*SERIES).distinct()
         stored = self.table.history().join(touched, list(SERIES), "left_semi")
-        content = F.struct(*(name for name in stored.columns if name not in (*SNAPSHOT, "_version")))
+        content = F.struct(*stored.drop(*SNAPSHOT, "_version").columns)
 
         # Each side holds a bounded number of rows per snapshot, so whole series can go to one task
         # and a single shuffle serves all the windows.
         versions = stored.unionByName(offered, allowMissingColumns=True).repartition(*SERIES)
-        newest_first = Window.partitionBy(*SNAPSHOT).orderBy(*map(F.desc, [*VERSION_ORDER, "_version"]))
-        same_snapshot = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        by_age = Window.partitionBy(*SNAPSHOT).orderBy(*map(F.desc, [*VERSION_ORDER, "_version"]))
+        same_snapshot = by_age.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         current = versions.select(
             *_BALANCES,
             F.coalesce(F.max("is_new").over(same_snapshot), F.lit(True)).alias("is_new"),
             F.max("old_days_to_oos").over(same_snapshot).alias("old_days_to_oos"),
-            F.row_number().over(newest_first).alias("_rank"),
+            F.row_number().over(by_age).alias("_rank"),
             content.alias("_before"),
         ).where("_rank = 1")
         rebuilt = prepare_snapshots(current, self.settings)

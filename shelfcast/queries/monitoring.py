@@ -43,6 +43,11 @@ def error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.errors_by_horizon(_evaluable(Tables(spark, data_dir)))
 
 
+def forecast_outcome_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each number of days that a run forecasts, the range in which stock-outs really came."""
+    return accuracy.outcome_bands(_evaluable(Tables(spark, data_dir)))
+
+
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's estimated median and upper percentiles of the error."""
     return sketches.error_percentiles(_evaluable(Tables(spark, data_dir)))

@@ -41,7 +41,7 @@ def preprocess_inventory_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preprocess_by_sku_alone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preprocess with all stores of a SKU pooled and always-zero SKUs kept, as older outputs were."""
+    """Preprocess with all stores of a SKU pooled and always-zero SKUs kept, for comparisons."""
     settings = PanelSettings(series=("itemsku",), exclude_always_zero=False)
     return _preprocess(spark, data_dir, settings)
 
@@ -115,7 +115,8 @@ def always_zero_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def manifest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How this month's always-zero SKUs differ from each store's last saved list."""
     tables = Tables(spark, data_dir)
-    return overrides.compare_with_manifests(labels.series_status(tables.inventory), tables.manifests)
+    status = labels.series_status(tables.inventory)
+    return overrides.compare_with_manifests(status, tables.manifests)
 
 
 def exclude_listed_skus(spark: SparkSession, data_dir: str) -> DataFrame:

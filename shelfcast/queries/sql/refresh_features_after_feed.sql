@@ -6,7 +6,8 @@ WITH before_feed AS (
 after_feed AS (
     SELECT *,
         min(daydate) FILTER (boh = 0) OVER (PARTITION BY storeid, itemsku) - daydate AS new_days,
-        avg(boh) OVER (PARTITION BY storeid, itemsku ORDER BY daydate ROWS 6 PRECEDING) AS boh_mean_7
+        avg(boh) OVER (PARTITION BY storeid, itemsku ORDER BY daydate ROWS 6 PRECEDING)
+            AS boh_mean_7
     FROM merged
 )
 SELECT storeid, itemsku, daydate,

@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT *, daydate - lag(daydate) OVER (PARTITION BY storeid, itemsku ORDER BY daydate) - 1 AS gap
+    SELECT *,
+        daydate - lag(daydate) OVER (PARTITION BY storeid, itemsku ORDER BY daydate) - 1 AS gap
     FROM last_rows
 )
 SELECT storeid, itemsku,

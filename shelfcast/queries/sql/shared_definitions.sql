@@ -113,7 +113,8 @@ split_lines AS (
 ),
 headers AS (
     SELECT file_name, raw_text AS header_text,
-        [lower(trim(f, ' ')) FOR f IN coalesce(fields, string_split(raw_text, ','))] AS columns_named
+        [lower(trim(f, ' ')) FOR f IN coalesce(fields, string_split(raw_text, ','))]
+            AS columns_named
     FROM split_lines
     WHERE line_no = 1
 ),

@@ -79,6 +79,23 @@ def errors_by_horizon(evaluable: DataFrame) -> DataFrame:
     )
 
 
+def outcome_bands(evaluable: DataFrame) -> DataFrame:
+    """Per run and forecast in whole days, when the stock-outs really came.
+
+    ``earliest_days`` and ``latest_days`` are the 10th and 90th percentile of the true days, so
+    they frame four in five outcomes. ``sooner_share`` is the share that came before the forecast.
+    """
+    # The true days are whole days of the period, so exact percentiles hold only a few values.
+    cuts = F.percentile("days_to_oos", [0.1, 0.5, 0.9])
+    return evaluable.groupBy("run_id", whole_days().alias("pred_days_to_oos")).agg(
+        F.count("*").alias("forecasts"),
+        cuts[0].alias("earliest_days"),
+        cuts[1].alias("median_days"),
+        cuts[2].alias("latest_days"),
+        F.avg((F.col("days_to_oos") < whole_days()).cast("int")).alias("sooner_share"),
+    )
+
+
 def weekly_errors(evaluable: DataFrame) -> DataFrame:
     """Each run's mean error per week, beside that of the week before if it has one."""
     week_before = (
@@ -153,11 +170,11 @@ def alert_quality(
 ) -> DataFrame:
     """Per run and alert horizon, the true, false and missed alerts, with precision and recall.
 
-    A forecast is judged only if the panel covers its whole horizon.
+    A forecast counts only if the panel covers its whole horizon.
     """
     first_day, last_day = day_span(panel)
     covered = forecasts.with_prediction(log).where(F.col("daydate").between(first_day, last_day))
-    judged = (
+    settled = (
         labels.attach_zero_days(forecasts.distinct_forecasts(covered), panel)
         .withColumn("days_to_zero", F.datediff(labels.next_zero_day(), "daydate"))
         .withColumn("horizon", F.explode(F.lit(list(horizons))))
@@ -166,7 +183,7 @@ def alert_quality(
     alerted = whole_days() <= F.col("horizon")
     ran_out = F.coalesce(F.col("days_to_zero") <= F.col("horizon"), F.lit(False))
     true_alerts = F.count_if(alerted & ran_out)
-    return judged.groupBy("run_id", "horizon").agg(
+    return settled.groupBy("run_id", "horizon").agg(
         true_alerts.alias("true_alerts"),
         F.count_if(alerted & ~ran_out).alias("false_alerts"),
         F.count_if(~alerted & ran_out).alias("missed"),

@@ -109,6 +109,7 @@ def retraining_advice(base: DataFrame, current: DataFrame, runs: DataFrame) -> D
     drifted = mean_drift(base, current).where("drifted").agg(F.collect_list("feature"))
     latest_day = base.select("daydate").union(current.select("daydate")).agg(F.max("daydate"))
     trained_on = F.to_date("generated_on")
+    drifted_inputs = F.array_intersect("drifted", "numeric_features")
     return (
         newest_run(runs)
         .withColumns({"as_of": latest_day.scalar(), "drifted": drifted.scalar()})
@@ -117,7 +118,7 @@ def retraining_advice(base: DataFrame, current: DataFrame, runs: DataFrame) -> D
             "as_of",
             F.datediff("as_of", trained_on).alias("age_days"),
             (F.col("as_of") >= F.add_months(trained_on, 1)).alias("month_passed"),
-            F.sort_array(F.array_intersect("drifted", "numeric_features")).alias("drifted_features"),
+            F.sort_array(drifted_inputs).alias("drifted_features"),
         )
         .withColumn("retrain", F.col("month_passed") | (F.size("drifted_features") > 0))
     )

@@ -155,7 +155,7 @@ class UpsertTable(VersionedTable):
         return stored
 
     def upsert_changed(self, rows: DataFrame) -> DataFrame:
-        """Like ``upsert`` for one row per key, but skip rows that are already stored as they are."""
+        """Like ``upsert`` for one row per key, but skip rows that are already stored."""
         return self.upsert(rows.subtract(self.read()) if self.exists() else rows)
 
     def compact(self) -> None:

@@ -57,7 +57,7 @@ def track_alert_outcomes(
 
     Either side can arrive first, by any margin, and an alert is listed as unconfirmed meanwhile.
     An outer join of two streams could only do that behind a watermark. So both sides are stored
-    as they come, and each batch judges anew the recent alerts of the series that it touched.
+    as they come, and each batch settles anew the recent alerts of the series that it touched.
     """
     spark = forecasts.sparkSession
     alert_columns = ["forecast_id", "run_id", *SNAPSHOT]
@@ -68,7 +68,7 @@ def track_alert_outcomes(
     facts = UpsertTable(spark, f"{target.folder}/facts", [*SNAPSHOT, "forecast_id"])
     result = UpsertTable(spark, f"{target.folder}/result", ["forecast_id"])
 
-    def judge(batch: DataFrame) -> None:
+    def settle(batch: DataFrame) -> None:
         arrived = facts.upsert(batch.distinct())
         since = arrived.agg(F.date_sub(F.min("daydate"), horizon)).first()[0]
         known = facts.read(matching=arrived.select(*SERIES)).where(F.col("daydate") >= since)
@@ -80,4 +80,4 @@ def track_alert_outcomes(
             .withColumn("confirmed", F.isnotnull("zero_date"))
         )
 
-    return LiveTable(result, [target.start("result", events, judge)])
+    return LiveTable(result, [target.start("result", events, settle)])

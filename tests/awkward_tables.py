@@ -75,7 +75,7 @@ GOOD_PAYLOADS = (
     '{"avg_sales_last7": 2.5, "dailyboh": null}',
     "{}",
 )
-BAD_PAYLOADS = (None, "", "null", "[]", '[{"mdq": 1}]', "ping", '{"mdq": 1', '{"mdq": 1} x', "{},{}")
+BAD_PAYLOADS = (None, "", "null", "[]", "[{}]", "ping", "7", '{"mdq": 1', "{} x", "{},{}", "{}]")
 
 
 def export_lines(files: dict[str, list[str | None]]) -> list[dict]:
@@ -147,7 +147,8 @@ def _forecasts(rng: random.Random) -> list[dict]:
         )
         for number in range(900)
     ]
-    return _with_copies([*rows, forecast(1000, 1, 37, None), forecast(1001, 1, 26, 1.0, run=3)], rng)
+    rows += [forecast(1000, 1, 37, None), forecast(1001, 1, 26, 1.0, run=3)]
+    return _with_copies(rows, rng)
 
 
 def _with_copies(rows: list[dict], rng: random.Random) -> list[dict]:

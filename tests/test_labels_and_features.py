@@ -93,7 +93,8 @@ def test_impossible_settings_are_refused(faulty):
 
 
 def test_widest_override_set(example):
-    assert rows_of(stocked_out_series(example).select("itemsku")) == [(1,), (2,), (4,), (6,), (90000000007,)]
+    skus = {row.itemsku for row in stocked_out_series(example).collect()}
+    assert skus == {1, 2, 4, 6, 90000000007}
 
 
 def test_day_of_week_is_derived_without_the_column(example):

@@ -63,7 +63,9 @@ def test_train_stockout_model(spark, medium_dir, month, boosting):
 
 def test_export_to_holdout_predictions(spark, medium_dir, month, boosting):
     result = modelling.export_to_holdout_predictions(spark, medium_dir, boosting)
-    exact = select(medium_dir, "SELECT row_id, days_to_oos, always_zero FROM labelled WHERE held_out")
+    exact = select(
+        medium_dir, "SELECT row_id, days_to_oos, always_zero FROM labelled WHERE held_out"
+    )
     assert_same_rows(result.select("row_id", "days_to_oos", "overridden"), exact)
     rows = result.toPandas()
     assert (rows.pred_days_to_oos == rows.pred.clip(0).round().mask(rows.overridden, 0)).all()
@@ -149,6 +151,22 @@ def test_walk_forward_backtest(spark, medium_dir):
         assert mae(rows) < mae(rows, "baseline_pred")
 
 
+def test_first_versus_next_stockout_model(spark, medium_dir, month):
+    rows = modelling.first_versus_next_stockout_model(spark, medium_dir).toPandas()
+    sizes = select(
+        medium_dir,
+        f"""SELECT CASE WHEN is_zero THEN 'empty' WHEN l.days_to_oos IS NULL THEN 'restocked'
+                ELSE 'before_first' END, count(*)
+            FROM labelled l
+            JOIN ({specification.statement("label_first_and_next_stockout")}) USING (row_id)
+            WHERE held_out AND NOT always_zero AND next_oos_date IS NOT NULL GROUP BY ALL""",
+    )
+    assert set(rows.target) == {"first", "next"}
+    for _, errors in rows.groupby("target"):
+        assert sorted(zip(errors.phase, errors.holdout_rows, strict=True)) == sizes
+        assert (errors.mae < 0.9 * month.holdout_mae).all()
+
+
 def test_department_models(spark, medium_dir):
     result = modelling.department_models(spark, medium_dir)
     exact = select(
@@ -226,7 +244,8 @@ def test_daily_risk_dates(spark, medium_dir):
     )
     assert_same_rows(result.drop("pred_days_to_oos", "risk_date"), exact)
     assert result.where("NOT datediff(risk_date, daydate) <=> pred_days_to_oos").isEmpty()
-    assert_follows_cover(result, ["row_id"], select(medium_dir, f"SELECT row_id, {COVER} FROM stock"))
+    cover = select(medium_dir, f"SELECT row_id, {COVER} FROM stock")
+    assert_follows_cover(result, ["row_id"], cover)
 
 
 def test_stream_score_requests(spark, medium_dir):

@@ -1,4 +1,4 @@
-"""The model on small tables whose rule is known: stock falls by the daily sales until it is gone."""
+"""The model on small tables whose rule is known: stock falls by the daily sales to 0."""
 
 from pathlib import Path
 
@@ -234,7 +234,11 @@ def test_only_unfinished_departments_are_trained(spark, tmp_path, monkeypatch):
     assert sorted(fitted) == ["dairy", "ice/cold", "ice/cold"]
     assert len(list(tmp_path.glob("*/run_record"))) == 2
     scored = rows.select("department", F.col("training_rows") > 0, F.isnotnull("pred")).distinct()
-    assert rows_of(scored) == [("dairy", True, True), ("ice/cold", True, True), ("new", False, False)]
+    assert rows_of(scored) == [
+        ("dairy", True, True),
+        ("ice/cold", True, True),
+        ("new", False, False),
+    ]
 
 
 def test_each_window_is_retrained_and_recorded_once(spark, month, small_dir, tmp_path):

@@ -14,7 +14,7 @@ from shelfcast.sources import manifests, schemas, storage, versioned
 from shelfcast.sources.csv_export import CsvLayout, read_inventory_csv, write_inventory_csv
 from shelfcast.sources.tables import Tables, nan_to_null, small_table
 from shelfcast.sources.versioned import AppendTable, UpsertTable
-from tests.builders import numbered, panel, series, write_parquet
+from tests.builders import panel, series, write_parquet
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -40,7 +40,7 @@ def test_csv_columns_match_by_name_and_unknown_ones_are_inferred(spark, tmp_path
 
 
 def test_a_negative_zero_survives_the_pushed_down_filter(spark, tmp_path):
-    write_parquet(tmp_path / "rows.parquet", numbered(series(1, [-0.0, 3.0] * 50)), schemas.INVENTORY)
+    write_parquet(tmp_path / "rows.parquet", series(1, [-0.0, 3.0] * 50), schemas.INVENTORY)
     assert zero_stock_rows(spark.read.parquet(str(tmp_path))).count() == 50
 
 
@@ -50,9 +50,10 @@ def test_manifests_are_json_documents_in_numeric_order(spark, tmp_path):
     manifests.write_manifests(lists, str(tmp_path))
 
     lines = [line for file in tmp_path.glob("*.json") for line in file.read_text().splitlines()]
+    day = "2024-12-01"
     assert [json.loads(line) for line in sorted(lines)] == [
-        {"storeid": 1, "generated_on": "2024-12-01", "sku_count": 2, "itemsku": ["9", "10000000000"]},
-        {"storeid": 2, "generated_on": "2024-12-01", "sku_count": 0, "itemsku": []},
+        {"storeid": 1, "generated_on": day, "sku_count": 2, "itemsku": ["9", "10000000000"]},
+        {"storeid": 2, "generated_on": day, "sku_count": 0, "itemsku": []},
     ]
     listed = manifests.listed_series(manifests.read_manifests(spark, str(tmp_path)))
     assert rows_of(listed) == [(1, 9), (1, 10000000000)]
