@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import BoostingSettings, PanelSettings
 from shelfcast.errors import InputError
@@ -19,7 +19,7 @@ from shelfcast.plans.preprocess import PreparedMonth, preprocess_export
 from shelfcast.plans.train import train_from_splits
 from shelfcast.queries.catalogue import all_queries
 from shelfcast.session import build_session
-from shelfcast.sources.csv_export import CsvLayout
+from shelfcast.sources.csv_export import CsvLayout, read_inventory_csv
 
 Arguments = argparse.Namespace
 
@@ -47,6 +47,12 @@ def _csv_layout(args: Arguments) -> CsvLayout:
     )
 
 
+def _read_panel(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.csv:
+        return read_inventory_csv(spark, args.input, _csv_layout(args))
+    return spark.read.parquet(args.input)
+
+
 def _preprocess(spark: SparkSession, args: Arguments) -> None:
     """Turn a CSV export into training and hold-out tables and always-zero lists."""
     settings = _panel_settings(args)
@@ -68,17 +74,18 @@ def _end_to_end(spark: SparkSession, args: Arguments) -> None:
 
 
 def _forecast(spark: SparkSession, args: Arguments) -> None:
-    """Score days of a Parquet inventory table into daily CSV folders."""
-    panel = spark.read.parquet(args.input)
-    feed = spark.read.parquet(args.feed) if args.feed else None
-    snapshots = latest_snapshots(panel) if feed is None else merged_snapshots(panel, feed)
-    settings = _panel_settings(args)
+    """Score days of an inventory table into daily CSV folders."""
+    panel, settings = _read_panel(spark, args), _panel_settings(args)
+    if args.feed:
+        snapshots = merged_snapshots(panel, spark.read.parquet(args.feed))
+    else:
+        snapshots = latest_snapshots(panel, settings.series)
     forecast_days(snapshots, args.model, args.lists, args.days, args.output, settings).show()
 
 
 def _risk_dates(spark: SparkSession, args: Arguments) -> None:
-    """Update the table of expected stock-out dates from a Parquet inventory table."""
-    panel = spark.read.parquet(args.input)
+    """Update the table of expected stock-out dates from an inventory table."""
+    panel = _read_panel(spark, args)
     update_risk_dates(panel, args.model, args.lists, args.output, _panel_settings(args)).show()
 
 
@@ -113,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     saved = argparse.ArgumentParser(add_help=False)
     saved.add_argument("--model", required=True, help="folder of a saved model")
     saved.add_argument("--lists", required=True, help="folder of saved always-zero lists")
+    saved.add_argument("--csv", action="store_true", help="the input is CSV instead of Parquet")
 
     parser = argparse.ArgumentParser(prog="shelfcast", description="Stock-out forecasting on Spark")
     parser.add_argument("--master", help="for example local[8]; leave out under spark-submit")
@@ -129,10 +137,10 @@ def _parser() -> argparse.ArgumentParser:
     add("preprocess", _preprocess, export, panel)
     add("train", _train, boosting)
     add("end-to-end", _end_to_end, export, panel, boosting)
-    forecast = add("forecast", _forecast, saved, panel)
+    forecast = add("forecast", _forecast, saved, export, panel)
     forecast.add_argument("--feed", help="Parquet table of later snapshots and corrections")
     forecast.add_argument("--days", nargs="+", type=day, required=True)
-    add("risk-dates", _risk_dates, saved, panel)
+    add("risk-dates", _risk_dates, saved, export, panel)
     add("query", _query).add_argument("name", choices=sorted(all_queries()), metavar="name")
     return parser
 

@@ -23,10 +23,23 @@ def look_up(
 
 def flag_members(rows: DataFrame, members: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add a boolean column that says whether the row's key is among ``members``."""
-    marked = members.select(*keys).distinct().withColumn(flag, F.lit(True))
+    marked = _keys_like(rows, members, keys).withColumn(flag, F.lit(True))
     return look_up(rows, marked, keys).withColumn(flag, F.isnotnull(flag))
 
 
 def exclude_members(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose key is not among ``members``."""
-    return look_up(rows, members.select(*keys).distinct(), keys, "left_anti")
+    return look_up(rows, _keys_like(rows, members, keys), keys, "left_anti")
+
+
+def _keys_like(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of ``members``, in the types that they have in ``rows``.
+
+    A key counts only if it converts back unchanged: '42' names SKU 42, but '42.0' and '042' don't.
+    """
+    for key in keys:
+        wanted, given = rows.schema[key].dataType, members.schema[key].dataType
+        if wanted != given:
+            converted = F.col(key).try_cast(wanted)
+            members = members.where(converted.cast(given) == F.col(key)).withColumn(key, converted)
+    return members.select(*keys).distinct()

@@ -4,6 +4,7 @@ Missing balances take their place in a frame but are skipped. The mean of nothin
 the spread, a sample standard deviation, is 0 with fewer than two values.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -27,6 +28,12 @@ def rolling_feature_names(windows: Sequence[int] = ROLLING_WINDOWS) -> list[str]
     return [f"boh_{statistic}_{length}" for length in windows for statistic in ("mean", "std")]
 
 
+def windows_of(features: Sequence[str]) -> list[int]:
+    """The window lengths behind the rolling features among these names."""
+    matches = (re.fullmatch(r"boh_(?:mean|std)_(\d+)", name) for name in features)
+    return sorted({int(match.group(1)) for match in matches if match})
+
+
 def _over_frames(frame: Callable[[int], WindowSpec], windows: Sequence[int]) -> dict[str, Column]:
     value = balance()
     columns = {}
@@ -45,9 +52,11 @@ def roll_rows(
     return rows.withColumns(_over_frames(lambda n: ordered.rowsBetween(1 - n, 0), windows))
 
 
-def roll_snapshots(snapshots: DataFrame, windows: Sequence[int] = ROLLING_WINDOWS) -> DataFrame:
+def roll_snapshots(
+    snapshots: DataFrame, windows: Sequence[int] = ROLLING_WINDOWS, series: Sequence[str] = SERIES
+) -> DataFrame:
     """Add the features to a table with one row per snapshot, whose series are short by nature."""
-    return roll_rows(snapshots, SERIES, ["daydate"], windows)
+    return roll_rows(snapshots, series, ["daydate"], windows)
 
 
 def roll_calendar_days(snapshots: DataFrame, windows: Sequence[int] = ROLLING_WINDOWS) -> DataFrame:
@@ -132,8 +141,10 @@ def add_rolling_balance(
     return roll_series(panel, series, windows, find_long_series(panel, series))
 
 
-def roll_latest_rows(panel: DataFrame, windows: Sequence[int] = ROLLING_WINDOWS) -> DataFrame:
+def roll_latest_rows(
+    panel: DataFrame, windows: Sequence[int] = ROLLING_WINDOWS, series: Sequence[str] = SERIES
+) -> DataFrame:
     """The latest row of each series with its features. Older rows than these need aren't moved."""
     newest_first = [F.desc(name) for name in ROW_ORDER]
-    recent = top_rows(panel, SERIES, newest_first, max(windows), "_age")
-    return roll_rows(recent, SERIES, ROW_ORDER, windows).where("_age = 1").drop("_age")
+    recent = top_rows(panel, series, newest_first, max(windows), "_age")
+    return roll_rows(recent, series, ROW_ORDER, windows).where("_age = 1").drop("_age")

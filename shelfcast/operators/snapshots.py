@@ -1,5 +1,6 @@
 """Choosing one row per snapshot from exports and feeds that repeat and correct themselves."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +14,9 @@ from shelfcast.operators.ranking import latest_rows
 VERSION_ORDER = ("sent_at", "source_id")
 
 
-def latest_snapshots(panel: DataFrame) -> DataFrame:
+def latest_snapshots(panel: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
     """Keep the row of each snapshot that the export wrote last."""
-    return latest_rows(panel, SNAPSHOT, ["row_id"])
+    return latest_rows(panel, [*series, "daydate"], ["row_id"])
 
 
 def latest_of_series(panel: DataFrame) -> DataFrame:

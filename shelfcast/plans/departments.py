@@ -19,7 +19,7 @@ from shelfcast.model.datasets import labelled_splits
 from shelfcast.model.runs import TrainingSummary, run_record, training_figures
 from shelfcast.operators.splits import prepare_labelled_rows
 from shelfcast.plans.stages import run_stages
-from shelfcast.sources.sinks import replace_table
+from shelfcast.sources.sinks import write_output
 
 
 def train_departments(
@@ -50,8 +50,8 @@ def train_departments(
             model = fit_model(train.where(own), boosting)
             model.save(spark, f"{folder}/model")
             scored = _report(model.score(holdout.where(own)), training.rows, training.mean_label)
-            stored = replace_table(scored, f"{folder}/predictions")
-            replace_table(run_record(spark, model, training, stored), f"{folder}/run_record")
+            stored = write_output(scored, folder, "predictions")
+            write_output(run_record(spark, model, training, stored), folder, "run_record")
 
         inputs = {"training": asdict(training), **asdict(settings), **asdict(boosting)}
         run_stages(spark, folder, inputs, {"train": fit_and_record})

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.values import number
 from shelfcast.model.features import LABEL, select_features
 from shelfcast.sources import storage
-from shelfcast.sources.sinks import replace_table
+from shelfcast.sources.sinks import write_output
 
 EXPORT_ORDER = ("itemsku", "daydate", "row_id")
 
@@ -15,7 +15,7 @@ _MAX_SORTED_FILES = 100_000
 
 
 def write_sorted_panel(panel: DataFrame, path: str) -> None:
-    """Write Parquet files that, read in name order, give all rows in ``EXPORT_ORDER``.
+    """Write a new folder of Parquet files that, read by name, give the rows in ``EXPORT_ORDER``.
 
     Each task sorts and writes one range. The order ends in the unique ``row_id``, so even a single
     SKU can be spread over many ranges.
@@ -24,8 +24,7 @@ def write_sorted_panel(panel: DataFrame, path: str) -> None:
     (
         panel.repartitionByRange(min(ranges, _MAX_SORTED_FILES), *EXPORT_ORDER)
         .sortWithinPartitions(*EXPORT_ORDER)
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", 0)
+        .write.option("maxRecordsPerFile", 0)
         .parquet(path)
     )
 
@@ -52,8 +51,8 @@ def write_feature_matrix(train: DataFrame, folder: str) -> DataFrame:
     """
     features = select_features(train.schema)
     values = F.array(*map(number, features.numeric)).alias("features")
-    matrix = replace_table(
-        train.select("row_id", *features.categorical, values, LABEL), f"{folder}/matrix"
+    matrix = write_output(
+        train.select("row_id", *features.categorical, values, LABEL), folder, "matrix"
     )
     names = {"features": features.numeric, "categorical": features.categorical, "target": LABEL}
     storage.write_document(train.sparkSession, f"{folder}/feature_names.json", names)

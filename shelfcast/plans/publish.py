@@ -19,10 +19,10 @@ def _on_days(panel: DataFrame, days: Sequence[date] | None) -> DataFrame:
     return panel if days is None else panel.where(F.col("daydate").isin(list(days)))
 
 
-def publish_manifests(panel: DataFrame, path: str) -> DataFrame:
-    """Write each store's list of always-zero SKUs."""
-    manifests.write_manifests(manifests.build_manifests(series_status(panel)), path)
-    return manifests.read_manifests(panel.sparkSession, path)
+def publish_manifests(panel: DataFrame, folder: str) -> DataFrame:
+    """Write each store's list of always-zero SKUs into the folder."""
+    manifests.write_manifests(manifests.build_manifests(series_status(panel)), folder)
+    return manifests.read_manifests(panel.sparkSession, manifests.manifests_path(folder))
 
 
 def publish_availability(

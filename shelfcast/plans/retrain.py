@@ -62,7 +62,7 @@ def retrain_latest(
     train, holdout = labelled_splits(prepare_snapshots(window, settings), settings)
     model = fit_model(train, boosting)
     model.save(spark, f"{run_folder}/model")
-    write_manifests(build_manifests(series_status(window)), f"{run_folder}/always_zero")
+    write_manifests(build_manifests(series_status(window)), run_folder)
 
     training = summarise_training(train)
     record = run_record(spark, model, training, model.score(holdout)).withColumns(

@@ -12,22 +12,22 @@ from shelfcast.plans import publish
 from shelfcast.plans.forecast import forecast_days, update_risk_dates
 from shelfcast.queries.prerequisites import save_quick_model
 from shelfcast.reports import replenishment
-from shelfcast.sources.manifests import listed_series
+from shelfcast.sources.manifests import listed_series, manifests_path
 from shelfcast.sources.storage import new_folder
 from shelfcast.sources.tables import Tables
 
 
 def _deploy(tables: Tables) -> tuple[str, str]:
     """Save a model and the always-zero lists of the month, and return the paths of both."""
-    lists_path = new_folder(tables.spark, "always-zero")
+    folder = new_folder(tables.spark, "lists")
     model_path, _ = run_concurrently(
         tables.spark,
         [
             lambda: save_quick_model(tables),
-            lambda: publish.publish_manifests(tables.inventory, lists_path),
+            lambda: publish.publish_manifests(tables.inventory, folder),
         ],
     )
-    return model_path, lists_path
+    return model_path, manifests_path(folder)
 
 
 def batch_forecast_daily(spark: SparkSession, data_dir: str) -> DataFrame:

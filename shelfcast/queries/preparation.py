@@ -14,7 +14,7 @@ from shelfcast.plans.preprocess import PreparedMonth, preprocess_export
 from shelfcast.plans.publish import publish_manifests
 from shelfcast.queries.prerequisites import EXPORT_LAYOUT, export_as_csv
 from shelfcast.sources.manifests import listed_series
-from shelfcast.sources.sinks import replace_table
+from shelfcast.sources.sinks import write_table
 from shelfcast.sources.storage import new_folder
 from shelfcast.sources.tables import Tables
 
@@ -99,7 +99,7 @@ def training_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def sku_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the dictionary of SKU codes, in which SKUs without training rows have none."""
     dictionary = build_sku_dictionary(labels.add_labels(Tables(spark, data_dir).inventory))
-    return replace_table(dictionary, new_folder(spark, "sku-codes"))
+    return write_table(dictionary, new_folder(spark, "sku-codes"))
 
 
 def assign_group_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def assign_group_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def always_zero_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each store's list of the SKUs that were out of stock all month."""
-    return publish_manifests(Tables(spark, data_dir).inventory, new_folder(spark, "always-zero"))
+    return publish_manifests(Tables(spark, data_dir).inventory, new_folder(spark, "lists"))
 
 
 def manifest_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from shelfcast.operators.snapshots import latest_snapshots
 from shelfcast.operators.splits import training_rows
 from shelfcast.plans import publish
 from shelfcast.reports import availability, quality, sketches, stockouts
-from shelfcast.sources.sinks import replace_table
+from shelfcast.sources.sinks import write_table
 from shelfcast.sources.storage import new_folder
 from shelfcast.sources.tables import Tables
 
@@ -94,4 +94,4 @@ def approx_trailing_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the estimated deciles of every raw feature, as a baseline for later drift checks."""
     deciles = sketches.feature_deciles(Tables(spark, data_dir).inventory)
-    return replace_table(deciles, new_folder(spark, "deciles"))
+    return write_table(deciles, new_folder(spark, "deciles"))

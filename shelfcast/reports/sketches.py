@@ -24,6 +24,14 @@ def _sku_sketch(only: Column | None = None) -> Column:
     return F.hll_sketch_agg(sku if only is None else F.when(only, sku), HLL_PRECISION)
 
 
+def _distinct_count(sketch: Column) -> Column:
+    """A sketch's estimate, which is the same however its rows were ordered, split or repeated.
+
+    A sketch that was never merged uses an estimator that depends on the order of its input.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def sku_counts(panel: DataFrame) -> DataFrame:
     """Rows, distinct SKUs and SKUs out somewhere: per department, per day, per both and overall."""
     finest = panel.groupBy(department_name().alias("department"), "daydate").agg(
@@ -33,8 +41,8 @@ def sku_counts(panel: DataFrame) -> DataFrame:
     )
     return finest.cube("department", "daydate").agg(
         F.sum("row_count").alias("row_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("skus")).alias("skus"),
-        F.hll_sketch_estimate(F.hll_union_agg("skus_out")).alias("skus_out"),
+        _distinct_count(F.hll_union_agg("skus")).alias("skus"),
+        _distinct_count(F.hll_union_agg("skus_out")).alias("skus_out"),
     )
 
 
@@ -54,7 +62,7 @@ def trailing_stockouts(summaries: DataFrame, days: int = 7) -> DataFrame:
         "storeid",
         "daydate",
         F.sum("zero_rows").over(trailing).alias("zero_rows"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(trailing)).alias("skus_out"),
+        _distinct_count(F.hll_union_agg("sketch").over(trailing)).alias("skus_out"),
     )
 
 

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -21,12 +23,16 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session.
 
-    ``master`` and ``memory``, the heap size of this process's JVM, are for local runs. Without
-    them, whatever was given to ``spark-submit`` applies.
+    ``master`` and ``memory``, the heap size of this process's JVM, are for local runs, which get
+    one shuffle partition per core. Without them, whatever was given to ``spark-submit`` applies.
     """
     builder = SparkSession.builder.appName("shelfcast")
     if master:
         builder = builder.master(master)
     if memory:
         builder = builder.config("spark.driver.memory", memory)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    spark = builder.config(map=chosen).getOrCreate()
+    if master and master.startswith("local") and _PARTITIONS not in chosen:
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

@@ -33,28 +33,27 @@ def build_manifests(
     )
 
 
-def write_manifests(manifests: DataFrame, path: str) -> None:
-    """Write one JSON document per line, in place of earlier ones."""
-    manifests.write.mode("overwrite").json(path)
+def manifests_path(folder: str) -> str:
+    """Where the lists lie in a job's output folder."""
+    return f"{folder}/always_zero"
+
+
+def write_manifests(manifests: DataFrame, folder: str) -> None:
+    """Write one JSON document per line to the folder's ``manifests_path``, replacing older ones."""
+    manifests.write.mode("overwrite").json(manifests_path(folder))
 
 
 def read_manifests(spark: SparkSession, path: str, series: Sequence[str] = SERIES) -> DataFrame:
-    """Read the documents that ``write_manifests`` wrote for the same series key."""
+    """Read the documents that ``write_manifests`` wrote for the same series key.
+
+    The single list of a pooled key can also be one indented document.
+    """
     owners = [f"{key} bigint" for key in series if key != "itemsku"]
     fields = [*owners, "generated_on string", "sku_count bigint", "itemsku array<string>"]
-    return spark.read.json(path, ", ".join(fields), mode="FAILFAST")
+    return spark.read.json(path, ", ".join(fields), mode="FAILFAST", multiLine=not owners)
 
 
 def listed_series(manifests: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
-    """The distinct series that any manifest lists.
-
-    Only an entry that is exactly a SKU's decimal text counts: '42.0', '042' and null don't.
-    """
+    """One row per entry of any manifest, with ``itemsku`` as the text that was listed."""
     owners = [key for key in series if key != "itemsku"]
-    sku = F.col("entry").try_cast("bigint")
-    return (
-        manifests.select(*owners, F.explode("itemsku").alias("entry"))
-        .where(sku.cast("string") == F.col("entry"))
-        .select(*owners, sku.alias("itemsku"))
-        .distinct()
-    )
+    return manifests.select(*owners, F.explode("itemsku").alias("itemsku"))

@@ -13,18 +13,27 @@ CSV_OPTIONS = {
 }
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows as a Parquet table in place of an earlier one, and return that table."""
-    rows.write.mode("overwrite").parquet(path)
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows as a Parquet table at a path that doesn't exist yet, and return that table."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def working_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute the rows once, into a Parquet table in the shared folder.
+    """Compute the rows once, into a new Parquet table in the shared folder.
 
     Unlike a checkpoint, the table can be read by column, and Spark knows its true size.
     """
-    return replace_table(rows, new_folder(rows.sparkSession, purpose))
+    return write_table(rows, new_folder(rows.sparkSession, purpose))
+
+
+def write_output(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a job's Parquet table ``name`` into its output folder, and return that table.
+
+    A rerun replaces that one table. Nothing else in the folder is touched.
+    """
+    rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
 
 def replace_days(

@@ -38,7 +38,7 @@ def test_preprocessing_writes_both_splits_and_a_rerun_replaces_them(spark, tmp_p
 
     assert preprocess_export(spark, export, month.folder) == PreprocessReport(39, 29, 7, 1, 7, 20)
     assert month.read(TRAIN).columns[:29] == schemas.INVENTORY.names
-    assert rows_of(listed_series(read_manifests(spark, month.manifests_path))) == [(1, 2)]
+    assert rows_of(listed_series(read_manifests(spark, month.manifests_path))) == [(1, "2")]
 
     pooled = PanelSettings(series=("itemsku",), cutoff=nov(28), holidays=(), windows=(2,))
     preprocess_export(spark, export, month.folder, pooled)
@@ -151,7 +151,7 @@ def test_a_correction_rewrites_only_its_series_and_only_once(spark, tmp_path):
 
 @pytest.mark.usefixtures("many_tasks")
 def test_sorted_files_give_the_order_when_read_by_name(spark, small_dir, tmp_path):
-    exports.write_sorted_panel(Tables(spark, small_dir).inventory, str(tmp_path))
+    exports.write_sorted_panel(Tables(spark, small_dir).inventory, f"{tmp_path}/sorted")
     parts = [pq.read_table(file) for file in sorted(files_in(tmp_path))]
     keys = [(r["itemsku"], r["daydate"], r["row_id"]) for part in parts for r in part.to_pylist()]
     assert len(parts) > 1

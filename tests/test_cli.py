@@ -11,14 +11,13 @@ def run(command: str) -> int:
     return main(shlex.split(command))
 
 
-def test_from_export_to_forecasts(spark, tmp_path):
-    month = panel(spark, *selling_off())
-    write_inventory_csv(month.drop("row_id"), f"{tmp_path}/export")
-    month.write.parquet(f"{tmp_path}/inventory")
-    options = "--windows 2 5 --cutoff 2024-11-20"
+def test_from_a_single_stores_export_to_forecasts(spark, tmp_path):
+    month = panel(spark, *selling_off()).drop("row_id", "storeid")
+    write_inventory_csv(month, f"{tmp_path}/export")
+    options = "--series itemsku --windows 2 5 --cutoff 2024-11-20"
     scoring = (
-        f"--input {tmp_path}/inventory --model {tmp_path}/run/model "
-        f"--lists {tmp_path}/month/always_zero {options}"
+        f"--input {tmp_path}/export --csv --series itemsku "
+        f"--model {tmp_path}/run/model --lists {tmp_path}/month/always_zero"
     )
 
     assert run(f"preprocess --input {tmp_path}/export --output {tmp_path}/month {options}") == 0

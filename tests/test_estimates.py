@@ -5,7 +5,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from shelfcast.queries import monitoring, stock
-from shelfcast.reports.sketches import feature_deciles
+from shelfcast.reports.sketches import feature_deciles, sku_counts
 from tests.comparison import rows_of, select
 
 
@@ -37,6 +37,16 @@ def test_sku_counts(spark, data_dir):
         assert_close_count(got[4], wanted[4])
 
 
+def test_repeats_and_layout_leave_large_counts_unchanged(spark):
+    rows = spark.range(0, 30_000, 1, 1).selectExpr(
+        "id AS itemsku", "'deli' AS department", "current_date AS daydate", "id % 2 AS dailyboh"
+    )
+    counts = rows_of(sku_counts(rows).select("skus", "skus_out"))
+    assert_close_count(counts[0][0], 30_000)
+    assert_close_count(counts[0][1], 15_000)
+    assert rows_of(sku_counts(rows.union(rows).repartition(5)).select("skus", "skus_out")) == counts
+
+
 def test_trailing_stockouts(spark, data_dir):
     exact = select(
         data_dir,

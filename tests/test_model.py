@@ -53,8 +53,8 @@ def saved(spark, model, month, tmp_path_factory):
     """The paths of the saved model and the saved always-zero lists."""
     folder = tmp_path_factory.mktemp("saved")
     model.save(spark, f"{folder}/model")
-    publish_manifests(month, f"{folder}/lists")
-    return f"{folder}/model", f"{folder}/lists"
+    publish_manifests(month, str(folder))
+    return f"{folder}/model", f"{folder}/always_zero"
 
 
 def stop(*_, **__):

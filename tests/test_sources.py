@@ -8,7 +8,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.config import SERIES
 from shelfcast.errors import IncompleteOutputError
+from shelfcast.operators.joins import exclude_members
 from shelfcast.operators.labels import series_status, zero_stock_rows
 from shelfcast.sources import manifests, schemas, storage, versioned
 from shelfcast.sources.csv_export import CsvLayout, read_inventory_csv, write_inventory_csv
@@ -20,8 +22,8 @@ from tests.comparison import assert_same_rows, rows_of
 
 def test_csv_files_give_back_every_value(spark, awkward_dir, tmp_path):
     inventory = Tables(spark, awkward_dir).inventory
-    write_inventory_csv(inventory, str(tmp_path))
-    again = read_inventory_csv(spark, str(tmp_path), CsvLayout(multiline=True))
+    write_inventory_csv(inventory, f"{tmp_path}/export")
+    again = read_inventory_csv(spark, f"{tmp_path}/export", CsvLayout(multiline=True))
     assert again.dtypes == inventory.dtypes
     assert rows_of(again) == rows_of(nan_to_null(inventory))
 
@@ -49,14 +51,16 @@ def test_manifests_are_json_documents_in_numeric_order(spark, tmp_path):
     lists = manifests.build_manifests(series_status(table), generated_on=date(2024, 12, 1))
     manifests.write_manifests(lists, str(tmp_path))
 
-    lines = [line for file in tmp_path.glob("*.json") for line in file.read_text().splitlines()]
+    folder = Path(manifests.manifests_path(str(tmp_path)))
+    lines = [line for file in folder.glob("*.json") for line in file.read_text().splitlines()]
     day = "2024-12-01"
     assert [json.loads(line) for line in sorted(lines)] == [
         {"storeid": 1, "generated_on": day, "sku_count": 2, "itemsku": ["9", "10000000000"]},
         {"storeid": 2, "generated_on": day, "sku_count": 0, "itemsku": []},
     ]
-    listed = manifests.listed_series(manifests.read_manifests(spark, str(tmp_path)))
-    assert rows_of(listed) == [(1, 9), (1, 10000000000)]
+    listed = manifests.listed_series(manifests.read_manifests(spark, str(folder)))
+    for rows in (table, table.withColumn("itemsku", F.col("itemsku").cast("string"))):
+        assert rows_of(exclude_members(rows, listed, SERIES).select("storeid")) == [(2,)]
 
 
 def test_working_folders_lie_in_the_configured_shared_folder(spark):
