@@ -14,21 +14,27 @@ from shelfcast.operators.statistics import name_features, stack_features
 from shelfcast.sources.schemas import RAW_FEATURES
 
 
-def feature_means(
-    rows: DataFrame, features: Sequence[str] = RAW_FEATURES, by: Sequence[str] = ()
-) -> DataFrame:
-    """Per group and ``feature``, the count ``n`` and the ``mean`` of the present values."""
+def feature_sums(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per group, an array ``sums`` with the count and total of each feature's present values."""
     values = rows.select(*by, *(number(name).alias(f"v{no}") for no, name in enumerate(features)))
-    figures = ", ".join(
-        f"struct({no} AS feature_no, count(v{no}) AS n, sum(v{no}) AS total)"
-        for no in range(len(features))
-    )
-    sums = values.groupBy(*by).agg(F.expr(f"array({figures})").alias("figures"))
-    return (
-        name_features(sums.select(*by, F.inline("figures")), features)
-        .withColumn("mean", F.try_divide("total", "n"))
-        .drop("total")
+    sums = (f"struct(count(v{no}) AS n, sum(v{no}) AS total)" for no in range(len(features)))
+    return values.groupBy(*by).agg(F.expr(f"array({', '.join(sums)})").alias("sums"))
+
+
+def means_of_sums(sums: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Combine ``feature_sums`` into the count ``n`` and the ``mean`` per group and ``feature``."""
+    combined = (
+        sums.select(*by, F.posexplode("sums").alias("feature_no", "part"))
+        .groupBy(*by, "feature_no")
+        .agg(F.sum("part.n").alias("n"), F.sum("part.total").alias("total"))
+        .select(*by, "feature_no", "n", F.try_divide("total", "n").alias("mean"))
     )
+    return name_features(combined, features)
+
+
+def feature_means(rows: DataFrame, features: Sequence[str] = RAW_FEATURES) -> DataFrame:
+    """Per ``feature``, the count ``n`` and the ``mean`` of its present values."""
+    return means_of_sums(feature_sums(rows, features), features)
 
 
 def has_drifted(base_mean: str, new_mean: str, threshold: float = DRIFT_THRESHOLD) -> Column:

@@ -91,13 +91,30 @@ class VersionedTable:
         parts = [self._load(one).withColumn("_version", F.lit(one.number)) for one in versions]
         return reduce(lambda old, new: old.unionByName(new, allowMissingColumns=True), parts)
 
+    def _match(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+        if self.partition_by in matching.columns:
+            partitions = [row[0] for row in matching.select(self.partition_by).distinct().collect()]
+            rows = rows.where(F.col(self.partition_by).isin(partitions))
+        # As a struct, the key lets Spark split a hot group; see ``operators.joins.look_up``.
+        packed = F.struct(*matching.columns)
+        wanted = matching.distinct().select(packed.alias("_wanted"))
+        return rows.join(wanted, packed == F.col("_wanted"), "left_semi")
+
 
 class AppendTable(VersionedTable):
-    """A table in which each key is written once and never changed."""
+    """A table whose rows are written once and never changed."""
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """All rows written so far, or only those that match a table of some of the columns."""
+        rows = self._stack(self.live_versions()).drop("_version")
+        return rows if matching is None else self._match(rows, matching)
 
-    def read(self) -> DataFrame:
-        """All rows written so far."""
-        return self._stack(self.live_versions()).drop("_version")
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add the rows, and return them as stored."""
+        added = self._commit(rows)
+        if len(self.live_versions()) > MAX_LIVE_VERSIONS:
+            self._commit(self.read(), full=True)
+        return added
 
     def append_new(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
         """Add the rows whose key isn't stored yet, and return them.
@@ -105,15 +122,11 @@ class AppendTable(VersionedTable):
         ``rows`` holds each key once. ``among`` is a filter that every stored row with one of
         these keys passes; it saves reading the rest of the table.
         """
-        live = self.live_versions()
-        if live:
-            stored = self._stack(live) if among is None else self._stack(live).where(among)
+        if self.exists():
+            stored = self.read() if among is None else self.read().where(among)
             names = map(quoted, rows.columns)
             rows = rows.join(stored.select(*self.keys), self.keys, "left_anti").selectExpr(*names)
-        added = self._commit(rows)
-        if len(live) >= MAX_LIVE_VERSIONS:
-            self._commit(self.read(), full=True)
-        return added
+        return self.append(rows)
 
 
 class UpsertTable(VersionedTable):
@@ -134,15 +147,6 @@ class UpsertTable(VersionedTable):
             rows = rows.withColumn("_newest", newest).where("_version = _newest")
         return rows.drop("_version", "_newest")
 
-    def _match(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
-        if self.partition_by in matching.columns:
-            partitions = [row[0] for row in matching.select(self.partition_by).distinct().collect()]
-            rows = rows.where(F.col(self.partition_by).isin(partitions))
-        # As a struct, the key lets Spark split a hot group; see ``operators.joins.look_up``.
-        packed = F.struct(*matching.columns)
-        wanted = matching.distinct().select(packed.alias("_wanted"))
-        return rows.join(wanted, packed == F.col("_wanted"), "left_semi")
-
     def history(self) -> DataFrame:
         """Every stored row with its ``_version``, replaced ones included. It needs no shuffle."""
         return self._stack(self.live_versions())

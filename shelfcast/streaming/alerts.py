@@ -9,8 +9,8 @@ from shelfcast.config import ALERT_HORIZON_DAYS, MONTH_END, SERIES, SNAPSHOT
 from shelfcast.functions.predictions import whole_days
 from shelfcast.operators.labels import attach_zero_days, next_zero_day, zero_stock_rows
 from shelfcast.operators.snapshots import names_a_snapshot
-from shelfcast.sources.versioned import UpsertTable
-from shelfcast.streaming.live import LiveTable, StreamTarget, keep_summary
+from shelfcast.sources.versioned import AppendTable, UpsertTable
+from shelfcast.streaming.live import GroupSummary, LiveTable, StreamTarget
 
 
 def track_alerts(
@@ -23,11 +23,11 @@ def track_alerts(
     risky = forecasts.where(whole_days() <= horizon).select(
         "forecast_id", *SNAPSHOT, F.date_add("daydate", whole_days()).alias("risk_date")
     )
-    keys = [*SERIES, "forecast_id"]
-    return keep_summary(risky, keys, SERIES, _runs_of_days, target, has_copies=True)
+    return GroupSummary(risky, target, SERIES, lambda rows: rows.distinct(), _runs_of_days).start()
 
 
-def _runs_of_days(risky: DataFrame) -> DataFrame:
+def _runs_of_days(facts: DataFrame) -> DataFrame:
+    risky = facts.drop("batch_id").distinct()
     days = risky.groupBy(*SNAPSHOT).agg(
         F.count("*").alias("forecasts"), F.min("risk_date").alias("risk_date")
     )
@@ -65,16 +65,16 @@ def track_alert_outcomes(
     stockouts = zero_stock_rows(feed.where(names_a_snapshot())).select(*SNAPSHOT, "dailyboh")
     events = alerts.unionByName(stockouts, allowMissingColumns=True).where(F.col("daydate") > after)
 
-    facts = UpsertTable(spark, f"{target.folder}/facts", [*SNAPSHOT, "forecast_id"])
+    facts = AppendTable(spark, f"{target.folder}/facts", SERIES)
     result = UpsertTable(spark, f"{target.folder}/result", ["forecast_id"])
 
-    def settle(batch: DataFrame) -> None:
-        arrived = facts.upsert(batch.distinct())
+    def settle(batch: DataFrame, _: int) -> None:
+        arrived = facts.append(batch.distinct())
         since = arrived.agg(F.date_sub(F.min("daydate"), horizon)).first()[0]
         known = facts.read(matching=arrived.select(*SERIES)).where(F.col("daydate") >= since)
         in_time = F.datediff("zero_date", "daydate") <= horizon
         result.upsert(
-            attach_zero_days(known.where(F.isnotnull("forecast_id")), known)
+            attach_zero_days(known.where(F.isnotnull("forecast_id")).distinct(), known)
             .select(*alert_columns, next_zero_day().alias("zero_date"))
             .withColumn("zero_date", F.when(in_time, F.col("zero_date")))
             .withColumn("confirmed", F.isnotnull("zero_date"))

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.config import SNAPSHOT
-from shelfcast.operators.snapshots import names_a_snapshot
 from shelfcast.sources.versioned import AppendTable, UpsertTable
 
 
@@ -24,9 +22,9 @@ class StreamTarget:
     interval: str | None = None
 
     def start(
-        self, name: str, rows: DataFrame, write: Callable[[DataFrame], object]
+        self, name: str, rows: DataFrame, write: Callable[[DataFrame, int], object]
     ) -> StreamingQuery:
-        """Pass each batch of new or updated rows to ``write``.
+        """Pass each batch of new or updated rows to ``write``, with its number.
 
         After a stop, Spark passes the unfinished batch again, so ``write`` must be repeatable.
         """
@@ -35,7 +33,7 @@ class StreamTarget:
             rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
             .trigger(**trigger)
-            .foreachBatch(lambda batch, _: write(batch))
+            .foreachBatch(write)
             .start()
         )
 
@@ -62,51 +60,43 @@ class LiveTable:
             query.stop()
 
 
-def newest_messages(
-    feed: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
-) -> DataFrame:
-    """Track the usable message of each key that is greatest in ``order``, with its ``values``.
-
-    The state is one row per key, and each batch is reduced to that before it is shuffled.
-    """
-    message = F.struct(*order, *(name for name in values if name not in keys))
-    newest = feed.where(names_a_snapshot()).groupBy(*keys).agg(F.max(message).alias("message"))
-    return newest.select(*keys, "message.*")
-
-
-def winning_snapshots(feed: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Track the last-sent message of each snapshot."""
-    return newest_messages(feed, SNAPSHOT, ["sent_at", "message_id"], values)
+class GroupSummary:
+    """A ``table`` that summarises a stream in which rows repeat or correct each other.
 
-
-def keep_summary(
-    updates: DataFrame,
-    fact_keys: Sequence[str],
-    scope: Sequence[str],
-    summarise: Callable[[DataFrame], DataFrame],
-    target: StreamTarget,
-    has_copies: bool = False,
-) -> LiveTable:
-    """Keep a table of current ``facts``, and a ``result`` table that summarises them.
-
-    Spark cannot take a row back from a second streaming aggregation, which is what a correction
-    needs. So each batch stores its facts and recomputes the groups that it touched from all their
-    facts. That also makes a repeated batch harmless.
+    Spark cannot take a row back from a streaming aggregation, and without a watermark its state
+    would hold every row ever seen. So each batch is stored as facts, and only the groups that it
+    touched are summarised anew.
 
     Args:
-        updates: A stream of facts, each of which replaces the one with the same ``fact_keys``.
-        scope: Those of the keys that form a group. A group's result rows are replaced together.
-            If one of them is a date, facts are stored by it, and a batch reads only its own days.
-        summarise: Turns the facts of whole groups into their result rows.
-        has_copies: Whether a batch can hold the same fact more than once.
+        scope: The columns that form a group. A group's rows in the table are replaced together.
+        digest: Reduces a batch to its facts. They are stored with their ``batch_id``.
+        summarise: Turns all facts of some groups into their rows. After a stop, the facts of a
+            batch can be there twice, which must make no difference.
+        day: A date in the scope to store the facts by, so that a batch reads only its own days.
+        name: The table's folder within the target's.
     """
-    spark = updates.sparkSession
-    day = next((name for name, kind in updates.dtypes if name in scope and kind == "date"), None)
-    facts = UpsertTable(spark, f"{target.folder}/facts", fact_keys, partition_by=day)
-    result = UpsertTable(spark, f"{target.folder}/result", scope)
-
-    def refresh(batch: DataFrame) -> None:
-        touched = facts.upsert(batch.distinct() if has_copies else batch).select(*scope)
-        result.upsert(summarise(facts.read(matching=touched)))
 
-    return LiveTable(result, [target.start("result", updates, refresh)])
+    def __init__(
+        self,
+        rows: DataFrame,
+        target: StreamTarget,
+        scope: Sequence[str],
+        digest: Callable[[DataFrame], DataFrame],
+        summarise: Callable[[DataFrame], DataFrame],
+        day: str | None = None,
+        name: str = "result",
+    ) -> None:
+        self.rows, self.target = rows, target
+        self.digest, self.summarise = digest, summarise
+        self.facts = AppendTable(rows.sparkSession, f"{target.folder}/facts", scope, day)
+        self.table = UpsertTable(rows.sparkSession, f"{target.folder}/{name}", scope)
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Bring the table up to date with one batch, and return the rows that were rewritten."""
+        arrived = self.facts.append(self.digest(batch).withColumn("batch_id", F.lit(batch_id)))
+        touched = self.facts.read(matching=arrived.select(*self.table.keys))
+        return self.table.upsert(self.summarise(touched))
+
+    def start(self) -> LiveTable:
+        """Keep absorbing the stream's batches."""
+        return LiveTable(self.table, [self.target.start("result", self.rows, self.absorb)])

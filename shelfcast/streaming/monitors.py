@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import MONTH_END, SNAPSHOT
-from shelfcast.operators.snapshots import names_a_snapshot
-from shelfcast.reports.drift import feature_means, has_drifted
+from shelfcast.operators.snapshots import names_a_snapshot, winning_messages
+from shelfcast.reports.drift import feature_means, feature_sums, has_drifted, means_of_sums
 from shelfcast.sources.schemas import RAW_FEATURES
 from shelfcast.sources.storage import materialize
-from shelfcast.streaming.live import LiveTable, StreamTarget, keep_summary, winning_snapshots
+from shelfcast.sources.versioned import UpsertTable
+from shelfcast.streaming.live import GroupSummary, LiveTable, StreamTarget
 
 # A day's snapshots are due the next day.
 DUE_AFTER_DAYS = 1
@@ -24,36 +25,54 @@ def track_drift(
     after: date = MONTH_END,
     features: Sequence[str] = RAW_FEATURES,
 ) -> LiveTable:
-    """Keep, per day past ``after`` and feature, the mean and whether it is off that of ``base``."""
+    """Keep, per day past ``after`` and feature, the mean and whether it is off that of ``base``.
+
+    The means are put together from sums per store and day, so a late message costs the
+    recomputation of one store's day, not the whole chain's.
+    """
     base_means = materialize(
         feature_means(base, features).select("feature", F.col("mean").alias("base_mean"))
     )
+    columns = dict.fromkeys(["message_id", "sent_at", *SNAPSHOT, *features])
+    rows, scope = feed.where(F.col("daydate") > after).select(*columns), ["storeid", "daydate"]
+
+    def sum_up(messages: DataFrame) -> DataFrame:
+        return feature_sums(winning_messages(messages), features, by=scope)
+
+    sums = GroupSummary(rows, target, scope, winning_messages, sum_up, "daydate", name="sums")
+    result = UpsertTable(feed.sparkSession, f"{target.folder}/result", ["daydate"])
 
-    def daily_drift(snapshots: DataFrame) -> DataFrame:
-        return (
-            feature_means(snapshots, features, by=["daydate"])
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        touched_days = sums.table.read(matching=sums.absorb(batch, batch_id).select("daydate"))
+        result.upsert(
+            means_of_sums(touched_days, features, by=["daydate"])
             # One row per feature.
             .join(F.broadcast(base_means), "feature")
             .select("daydate", "feature", "n", F.col("mean").alias("day_mean"), "base_mean")
             .withColumn("drifted", has_drifted("base_mean", "day_mean"))
         )
 
-    winners = winning_snapshots(feed.where(F.col("daydate") > after), features)
-    return keep_summary(winners, SNAPSHOT, ["daydate"], daily_drift, target)
+    return LiveTable(result, [target.start("result", rows, refresh)])
 
 
 def track_lateness(feed: DataFrame, target: StreamTarget) -> LiveTable:
     """Keep, per sending day and store, the counts of late, repeated and unusable messages."""
     scope = ["sent_on", "storeid"]
     delay = F.when(names_a_snapshot(), F.datediff("sent_on", "daydate"))
-    messages = (
-        feed.withColumn("sent_on", F.to_date("sent_at"))
-        .groupBy(*scope, "message_id")
-        .agg(F.count("*").alias("copies"), F.max(delay).alias("delay"))
-    )
+    rows = feed.withColumn("sent_on", F.to_date("sent_at")).withColumn("delay", delay)
+
+    def count_copies(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*scope, "message_id", "delay").agg(F.count("*").alias("copies"))
 
     def per_delivery(facts: DataFrame) -> DataFrame:
-        return facts.groupBy(*scope).agg(
+        # A message has one fact per batch that delivered it, so one shuffle serves both steps.
+        messages = (
+            facts.repartition("message_id")
+            .distinct()
+            .groupBy(*scope, "message_id", "delay")
+            .agg(F.sum("copies").alias("copies"))
+        )
+        return messages.groupBy(*scope).agg(
             F.count("*").alias("messages"),
             F.sum(F.col("copies") - 1).alias("redelivered"),
             F.count_if(F.isnull("delay")).alias("unusable"),
@@ -61,4 +80,4 @@ def track_lateness(feed: DataFrame, target: StreamTarget) -> LiveTable:
             F.max("delay").alias("max_delay_days"),
         )
 
-    return keep_summary(messages, [*scope, "message_id"], scope, per_delivery, target)
+    return GroupSummary(rows, target, scope, count_copies, per_delivery, "sent_on").start()

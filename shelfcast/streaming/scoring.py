@@ -1,11 +1,14 @@
 """Answering scoring requests as they arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import SERIES
 from shelfcast.functions.text import finite, json_numbers
 from shelfcast.plans.forecast import Forecaster
+from shelfcast.sources.sinks import working_table
 from shelfcast.sources.storage import materialize
 from shelfcast.sources.versioned import AppendTable
 from shelfcast.streaming.live import LiveTable, StreamTarget
@@ -40,8 +43,10 @@ def serve_requests(requests: DataFrame, forecaster: Forecaster, target: StreamTa
     spark = requests.sparkSession
     answers = AppendTable(spark, f"{target.folder}/result", ["request_id"])
     quarantine = AppendTable(spark, f"{target.folder}/quarantine", ["request_id"])
+    # Every batch sees the same lists, even if they are replaced while the job runs.
+    forecaster = replace(forecaster, overrides=working_table(forecaster.overrides, "overrides"))
 
-    def answer(batch: DataFrame) -> None:
+    def answer(batch: DataFrame, _: int) -> None:
         answered = materialize(answer_requests(batch.distinct(), forecaster))
         earliest = answered.agg(F.min("sent_at").cast("string")).first()[0]
         since = F.col("sent_at") >= F.lit(earliest).cast("timestamp_ntz")

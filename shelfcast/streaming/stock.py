@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,41 +9,49 @@ from pyspark.sql import functions as F
 from shelfcast.config import MONTH_END, ROLLING_WINDOWS, SERIES, SNAPSHOT
 from shelfcast.functions.stock import balance, first_zero_date, is_zero
 from shelfcast.functions.values import department_name
-from shelfcast.operators.ranking import latest_rows
-from shelfcast.operators.rolling import roll_snapshots
-from shelfcast.operators.snapshots import latest_snapshots
+from shelfcast.operators.rolling import roll_snapshots, rolling_feature_names
+from shelfcast.operators.snapshots import (
+    export_versions,
+    feed_versions,
+    names_a_snapshot,
+    newest_versions,
+    winning_messages,
+)
 from shelfcast.plans.merge import quarantine_unusable
 from shelfcast.reports.availability import availability
 from shelfcast.sources.versioned import AppendTable, UpsertTable
-from shelfcast.streaming.live import (
-    LiveTable,
-    StreamTarget,
-    keep_summary,
-    newest_messages,
-    winning_snapshots,
-)
+from shelfcast.streaming.live import GroupSummary, LiveTable, StreamTarget
+
+_MESSAGE = ("message_id", "sent_at", *SNAPSHOT, "dailyboh")
 
 
 def track_latest_stock(feed: DataFrame, target: StreamTarget) -> LiveTable:
-    """Keep the most recent balance of each series. Unusable messages go to ``quarantine``."""
+    """Keep the most recent balance of each series. Unusable messages go to ``quarantine``.
+
+    Spark's state holds one message per series, and a batch is reduced to that before its shuffle.
+    """
     spark = feed.sparkSession
     table = UpsertTable(spark, f"{target.folder}/result", SERIES)
     quarantine = AppendTable(spark, f"{target.folder}/quarantine", ["message_id"])
-    latest = newest_messages(feed, SERIES, ["daydate", "sent_at", "message_id"], ["dailyboh"])
-    stock = latest.select(*SNAPSHOT, "message_id", balance().alias("dailyboh"))
-    return LiveTable(
-        table,
-        [
-            target.start("result", stock, table.upsert),
-            target.start("quarantine", feed, partial(quarantine_unusable, quarantine=quarantine)),
-        ],
+    newest = F.max(F.struct("daydate", "sent_at", "message_id", balance().alias("dailyboh")))
+    stock = (
+        feed.where(names_a_snapshot())
+        .groupBy(*SERIES)
+        .agg(newest.alias("newest"))
+        .select(*SERIES, "newest.daydate", "newest.message_id", "newest.dailyboh")
     )
+    queries = [
+        target.start("result", stock, lambda batch, _: table.upsert(batch)),
+        target.start("quarantine", feed, lambda batch, _: quarantine_unusable(batch, quarantine)),
+    ]
+    return LiveTable(table, queries)
 
 
 def track_stockout_status(feed: DataFrame, target: StreamTarget) -> LiveTable:
     """Keep each series' first stock-out and always-zero flag. Corrections withdraw both."""
 
-    def status(snapshots: DataFrame) -> DataFrame:
+    def status(messages: DataFrame) -> DataFrame:
+        snapshots = winning_messages(messages)
         return snapshots.groupBy(*SERIES).agg(
             F.count("*").cast("int").alias("days_seen"),
             F.count_if(is_zero()).cast("int").alias("zero_days"),
@@ -52,7 +59,7 @@ def track_stockout_status(feed: DataFrame, target: StreamTarget) -> LiveTable:
             F.bool_and(is_zero()).alias("always_zero"),
         )
 
-    return keep_summary(winning_snapshots(feed, ["dailyboh"]), SNAPSHOT, SERIES, status, target)
+    return GroupSummary(feed.select(*_MESSAGE), target, SERIES, winning_messages, status).start()
 
 
 def track_availability(feed: DataFrame, target: StreamTarget) -> LiveTable:
@@ -61,12 +68,12 @@ def track_availability(feed: DataFrame, target: StreamTarget) -> LiveTable:
     A correction can move a SKU to another department, so a store's day is replaced as a whole.
     """
 
-    def per_department(snapshots: DataFrame) -> DataFrame:
+    def per_department(messages: DataFrame) -> DataFrame:
         groups = ["storeid", department_name().alias("department"), "daydate"]
-        return availability(snapshots, groups).drop("out_of_stock")
+        return availability(winning_messages(messages), groups).drop("out_of_stock")
 
-    winners = winning_snapshots(feed, ["dailyboh", "department"])
-    return keep_summary(winners, SNAPSHOT, ["storeid", "daydate"], per_department, target)
+    rows, scope = feed.select(*_MESSAGE, "department"), ["storeid", "daydate"]
+    return GroupSummary(rows, target, scope, winning_messages, per_department, "daydate").start()
 
 
 def track_rolling_features(
@@ -82,23 +89,23 @@ def track_rolling_features(
     the export's own days, also revises the rows that follow it.
     """
     spark = feed.sparkSession
-    facts = UpsertTable(spark, f"{target.folder}/facts", SNAPSHOT)
+    facts = AppendTable(spark, f"{target.folder}/facts", SERIES)
     result = UpsertTable(spark, f"{target.folder}/result", SNAPSHOT)
-    balances = [*SNAPSHOT, "dailyboh"]
-
-    def features(snapshots: DataFrame) -> DataFrame:
-        return roll_snapshots(snapshots, windows).where(F.col("daydate") > after).drop("dailyboh")
 
-    def revise(batch: DataFrame) -> None:
-        arrived = facts.upsert(batch.select(*balances))
+    def revise(arrived: DataFrame) -> None:
         touched = arrived.groupBy(*SERIES).agg(F.min("daydate").alias("since"))
-        versions = facts.history().join(touched, list(SERIES)).repartition(*SERIES)
-        current = latest_rows(versions, SNAPSHOT, ["_version"]).drop("_version")
-        result.upsert(features(current).where("daydate >= since").drop("since"))
+        # Each batch stored a snapshot at most once, so a whole series can go to one task.
+        versions = facts.read().join(touched, list(SERIES)).repartition(*SERIES)
+        result.upsert(
+            roll_snapshots(newest_versions(versions), windows)
+            .where((F.col("daydate") > after) & (F.col("daydate") >= F.col("since")))
+            .select(*SNAPSHOT, *rolling_feature_names(windows))
+        )
+
+    def absorb(batch: DataFrame, _: int) -> None:
+        revise(facts.append(newest_versions(feed_versions(batch))))
 
     if not result.exists():
-        exported = facts.upsert(latest_snapshots(history).select(*balances))
-        running_on = exported.where(F.col("daydate") > after)
-        result.upsert(features(exported.join(running_on, list(SERIES), "left_semi")))
-    winners = winning_snapshots(feed, ["dailyboh"])
-    return LiveTable(result, [target.start("result", winners, revise)])
+        exported = export_versions(history.select("row_id", *SNAPSHOT, "dailyboh"))
+        revise(facts.append(newest_versions(exported)).where(F.col("daydate") > after))
+    return LiveTable(result, [target.start("result", feed.select(*_MESSAGE), absorb)])
