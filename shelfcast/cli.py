@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import BoostingSettings, PanelSettings
@@ -153,7 +154,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(args.master, memory=args.memory)
     try:
         args.run(spark, args)
-    except InputError as error:
+    except (InputError, AnalysisException) as error:
         print(f"shelfcast: {error}", file=sys.stderr)
         return 1
     return 0

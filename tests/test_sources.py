@@ -30,14 +30,16 @@ def test_csv_files_give_back_every_value(spark, awkward_dir, tmp_path):
 
 def test_csv_columns_match_by_name_and_unknown_ones_are_inferred(spark, tmp_path):
     (tmp_path / "export.csv").write_text(
-        "Closing, ItemSKU ,DayDate,Aisle,Promo,Note\n5,10,11/1/2024,3.0,1,x\nNA,11,11/2/2024,,NA,\n"
+        "Closing, ItemSKU ,DayDate,Aisle,Promo,Note,mproductid\n"
+        "5,10,11/1/2024,3.0,1,x,9007199254740993.0\n"
+        "NA,11,11/2/2024,NaN,NA,,\n"
     )
     layout = CsvLayout(rename={"Closing": "dailyboh"}, date_format="M/d/yyyy")
     rows = read_inventory_csv(spark, str(tmp_path), layout)
-    assert rows.columns == ["dailyboh", "itemsku", "daydate", "aisle", "promo", "note", "row_id"]
+    assert " ".join(rows.columns) == "dailyboh itemsku daydate aisle promo note mproductid row_id"
     assert rows_of(rows) == [
-        (None, 11, date(2024, 11, 2), None, None, None, 1),
-        (5.0, 10, date(2024, 11, 1), 3, 1, "x", 0),
+        (None, 11, date(2024, 11, 2), None, None, None, None, 1),
+        (5.0, 10, date(2024, 11, 1), 3, 1, "x", 9007199254740993, 0),
     ]
 
 
