@@ -1,4 +1,8 @@
-"""The exact queries in DuckDB SQL, over views named like the input tables."""
+"""What the queries return, stated in DuckDB SQL over views named like the input tables.
+
+``sql/<query>.sql`` gives the whole result of an exact query. ``sql/ground_truth`` holds the exact
+figures that estimates and model predictions are measured against.
+"""
 
 from importlib import resources
 
@@ -7,20 +11,15 @@ _SHARED = "shared_definitions"
 
 
 def specified_queries() -> list[str]:
-    """The names of the queries that have a statement."""
-    names = (file.name.removesuffix(".sql") for file in _FOLDER.iterdir())
+    """The names of the queries whose whole result has a statement."""
+    names = (file.name.removesuffix(".sql") for file in _FOLDER.iterdir() if file.is_file())
     return sorted(name for name in names if name != _SHARED)
 
 
-def with_shared_definitions(select: str) -> str:
-    """Make a SELECT that uses the shared definitions runnable on its own."""
-    return f"{_read(_SHARED)}SELECT * FROM (\n{select}\n)"
-
-
-def statement(query: str) -> str:
-    """One runnable statement that returns what the named query returns."""
-    return with_shared_definitions(_read(query))
+def statement(name: str) -> str:
+    """The named file as one runnable statement, together with the shared definitions."""
+    return f"{_read(_SHARED)}SELECT * FROM (\n{_read(name)})"
 
 
 def _read(name: str) -> str:
-    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    return _FOLDER.joinpath(f"{name}.sql").read_text(encoding="utf-8")

@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfcast.queries.specification import with_shared_definitions
+from shelfcast.queries.specification import statement
 
 TABLES = (
     "inventory_daily",
@@ -54,9 +54,9 @@ def rows_of(table: DataFrame | pa.Table | list) -> list[tuple]:
     return sorted(map(tuple, table), key=_sort_key)
 
 
-def select(data_dir: str, sql: str) -> list[tuple]:
-    """The sorted rows of a SELECT over the input tables and the shared definitions."""
-    return rows_of(open_tables(data_dir).sql(with_shared_definitions(sql)).fetchall())
+def ground_truth(data_dir: str, name: str) -> pa.Table:
+    """The named exact figures of the tables in the folder."""
+    return pa.table(open_tables(data_dir).sql(statement(f"ground_truth/{name}")))
 
 
 def assert_same_rows(actual, expected) -> None:
@@ -67,9 +67,9 @@ def assert_same_rows(actual, expected) -> None:
         assert _same(got, wanted), f"got {got}, expected {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """Fail unless the result has the columns, types and rows that the statement gives."""
-    actual, expected = result.toArrow(), pa.table(open_tables(data_dir).sql(sql))
+def assert_matches_sql(result: DataFrame, data_dir: str, query: str) -> None:
+    """Fail unless the result has the columns, types and rows of the query's statement."""
+    actual, expected = result.toArrow(), pa.table(open_tables(data_dir).sql(statement(query)))
     assert actual.column_names == expected.column_names
     for got, wanted in zip(actual.schema, expected.schema, strict=True):
         kinds = [getattr(field.type, "value_type", field.type) for field in (got, wanted)]

@@ -14,14 +14,13 @@ from shelfcast.plans.ingest import ExportStore
 from shelfcast.plans.merge import FeatureStore, InventoryStore
 from shelfcast.plans.preprocess import PreparedMonth, PreprocessReport, preprocess_export
 from shelfcast.plans.stages import run_stages
-from shelfcast.queries import specification
 from shelfcast.sources import schemas, storage
 from shelfcast.sources.csv_export import write_inventory_csv
 from shelfcast.sources.manifests import listed_series, read_manifests
 from shelfcast.sources.tables import Tables
 from tests.awkward_tables import LINE_STATUSES
 from tests.builders import WORKED_EXAMPLE, forecast, frame, message, nov, panel, series
-from tests.comparison import assert_matches_sql, rows_of, select
+from tests.comparison import assert_matches_sql, rows_of
 
 
 def files_in(folder) -> dict[Path, int]:
@@ -82,7 +81,7 @@ def test_exports_load_once_with_all_columns_and_a_quarantine(spark, awkward_dir,
         store.load(delivery)
 
     statuses = store.line_statuses()
-    assert_matches_sql(statuses, awkward_dir, specification.statement("ingest_export_files"))
+    assert_matches_sql(statuses, awkward_dir, "ingest_export_files")
     first_file = [row[2] for row in rows_of(statuses.where("file_name = 'a.csv'"))]
     assert first_file == [*LINE_STATUSES.values(), "ok"]
 
@@ -118,12 +117,9 @@ def test_merging_ignores_order_repeats_and_stops(spark, awkward_dir, tmp_path, m
         store.initialise(tables.inventory)
         store.apply(delivery)
     rows = store.table.read().select(*SNAPSHOT, "source_id", "dailyboh", "salesquantity", "action")
-    assert_matches_sql(rows, awkward_dir, specification.statement("merge_feed_into_panel"))
-    assert rows_of(store.quarantine.read().select("message_id")) == select(
-        awkward_dir,
-        """SELECT DISTINCT message_id FROM inventory_feed
-           WHERE storeid IS NULL OR itemsku IS NULL OR daydate IS NULL""",
-    )
+    assert_matches_sql(rows, awkward_dir, "merge_feed_into_panel")
+    unusable = {row[0] for row in rows_of(tables.feed["message_id", *SNAPSHOT]) if None in row}
+    assert sorted(row.message_id for row in store.quarantine.read().collect()) == sorted(unusable)
 
 
 def test_refreshed_features_equal_a_rebuild(spark, awkward_dir, tmp_path):
@@ -135,7 +131,7 @@ def test_refreshed_features_equal_a_rebuild(spark, awkward_dir, tmp_path):
     rows = store.table.read().select(
         *SNAPSHOT, "is_new", "old_days_to_oos", "days_to_oos", "boh_mean_7"
     )
-    assert_matches_sql(rows, awkward_dir, specification.statement("refresh_features_after_feed"))
+    assert_matches_sql(rows, awkward_dir, "refresh_features_after_feed")
 
 
 def test_a_correction_rewrites_only_its_series_and_only_once(spark, tmp_path):
@@ -151,12 +147,13 @@ def test_a_correction_rewrites_only_its_series_and_only_once(spark, tmp_path):
 
 @pytest.mark.usefixtures("many_tasks")
 def test_sorted_files_give_the_order_when_read_by_name(spark, small_dir, tmp_path):
-    exports.write_sorted_panel(Tables(spark, small_dir).inventory, f"{tmp_path}/sorted")
+    inventory = Tables(spark, small_dir).inventory
+    exports.write_sorted_panel(inventory, f"{tmp_path}/sorted")
     parts = [pq.read_table(file) for file in sorted(files_in(tmp_path))]
     keys = [(r["itemsku"], r["daydate"], r["row_id"]) for part in parts for r in part.to_pylist()]
     assert len(parts) > 1
     assert parts[0].column_names == schemas.INVENTORY.names
-    assert keys == select(small_dir, "SELECT itemsku, daydate, row_id FROM stock")
+    assert keys == rows_of(inventory.select("itemsku", "daydate", "row_id"))
 
 
 def test_the_matrix_comes_with_its_feature_names(spark, tmp_path):

@@ -6,7 +6,7 @@ import pytest
 
 from shelfcast.queries import monitoring, stock
 from shelfcast.reports.sketches import feature_deciles, sku_counts
-from tests.comparison import rows_of, select
+from tests.comparison import ground_truth, rows_of
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
@@ -25,12 +25,7 @@ def assert_close_rank(cut, share, values):
 
 
 def test_sku_counts(spark, data_dir):
-    exact = select(
-        data_dir,
-        """SELECT dept, daydate, count(*), count(DISTINCT itemsku),
-               count(DISTINCT itemsku) FILTER (is_zero)
-           FROM stock GROUP BY CUBE (dept, daydate)""",
-    )
+    exact = rows_of(ground_truth(data_dir, "exact_sku_counts"))
     for got, wanted in zip(rows_of(stock.approx_sku_counts(spark, data_dir)), exact, strict=True):
         assert got[:3] == wanted[:3]
         assert_close_count(got[3], wanted[3])
@@ -48,14 +43,7 @@ def test_repeats_and_layout_leave_large_counts_unchanged(spark):
 
 
 def test_trailing_stockouts(spark, data_dir):
-    exact = select(
-        data_dir,
-        """SELECT d.storeid, d.daydate, count(z.row_id), count(DISTINCT z.itemsku)
-           FROM (SELECT DISTINCT storeid, daydate FROM stock) d
-           LEFT JOIN stock z ON z.storeid = d.storeid AND z.is_zero
-               AND z.daydate BETWEEN d.daydate - 6 AND d.daydate
-           GROUP BY ALL""",
-    )
+    exact = rows_of(ground_truth(data_dir, "exact_trailing_stockouts"))
     estimates = rows_of(stock.approx_trailing_stockouts(spark, data_dir))
     for got, wanted in zip(estimates, exact, strict=True):
         assert got[:3] == wanted[:3]
@@ -63,7 +51,7 @@ def test_trailing_stockouts(spark, data_dir):
 
 
 def test_error_quantiles(spark, data_dir):
-    exact = select(data_dir, "SELECT run_id, list(miss ORDER BY miss) FROM evaluable GROUP BY ALL")
+    exact = rows_of(ground_truth(data_dir, "sorted_errors_per_run"))
     estimates = rows_of(monitoring.approx_error_quantiles(spark, data_dir))
     for (run, n, *cuts), (exact_run, errors) in zip(estimates, exact, strict=True):
         assert (run, n) == (exact_run, len(errors))
@@ -72,13 +60,7 @@ def test_error_quantiles(spark, data_dir):
 
 
 def test_feature_deciles(spark, data_dir):
-    exact = dict(
-        select(
-            data_dir,
-            """SELECT feature, list(value ORDER BY value) FROM feature_values
-               WHERE side = 'base' AND value IS NOT NULL GROUP BY ALL""",
-        )
-    )
+    exact = dict(rows_of(ground_truth(data_dir, "sorted_values_per_feature")))
     estimates = rows_of(stock.approx_feature_deciles(spark, data_dir))
     assert len(estimates) == 24 * 9
     for feature, decile, n, cut in estimates:

@@ -12,11 +12,11 @@ EXACT = specification.specified_queries()
 @pytest.mark.parametrize("name", EXACT)
 def test_on_generated_tables(spark, small_dir, name):
     result = all_queries()[name](spark, small_dir)
-    assert_matches_sql(result, small_dir, specification.statement(name))
+    assert_matches_sql(result, small_dir, name)
 
 
 @pytest.mark.parametrize("name", EXACT)
 @pytest.mark.usefixtures("many_tasks")
 def test_on_odd_rows_spread_over_many_tasks(spark, awkward_dir, name):
     result = all_queries()[name](spark, awkward_dir)
-    assert_matches_sql(result, awkward_dir, specification.statement(name))
+    assert_matches_sql(result, awkward_dir, name)

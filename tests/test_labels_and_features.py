@@ -16,7 +16,7 @@ from shelfcast.operators.sku_codes import build_sku_dictionary, encode_skus
 from shelfcast.queries.preparation import assign_group_folds
 from shelfcast.sources import schemas
 from tests.builders import NAN, WORKED_EXAMPLE, forecast, frame, nov, panel, series
-from tests.comparison import assert_same_rows, rows_of, select
+from tests.comparison import assert_same_rows, ground_truth, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -148,7 +148,7 @@ def test_latest_rows_get_the_features_of_training(example):
 
 def test_folds_are_balanced_and_independent_of_layout(spark, medium_dir, request):
     folds = rows_of(assign_group_folds(spark, medium_dir))
-    sizes = select(medium_dir, "SELECT itemsku, count(*) FROM training GROUP BY ALL")
+    sizes = rows_of(ground_truth(medium_dir, "training_rows_per_sku"))
     assert [row[:2] for row in folds] == sizes
     totals = [sum(rows for _, rows, fold in folds if fold == number) for number in range(5)]
     assert min(totals) > 0

@@ -9,12 +9,11 @@ import pandas as pd
 import pytest
 
 from shelfcast.config import BoostingSettings
-from shelfcast.queries import modelling, planning, specification, streams
+from shelfcast.queries import modelling, planning, streams
 from shelfcast.sources.schemas import RAW_FEATURES
-from tests.comparison import assert_same_rows, select
+from tests.comparison import assert_same_rows, ground_truth, rows_of
 
 NUMERIC = [*RAW_FEATURES, "is_holiday", "boh_mean_3", "boh_std_3", "boh_mean_7", "boh_std_7"]
-COVER = "boh / nullif(avg_sales_last7, 0)"
 
 
 @pytest.fixture(scope="module")
@@ -25,15 +24,7 @@ def boosting(request):
 @pytest.fixture(scope="module")
 def month(medium_dir):
     """The sizes of the splits, and the errors of always predicting the mean training label."""
-    (figures,) = select(
-        medium_dir,
-        """SELECT count(*) FILTER (NOT held_out), count(*) FILTER (held_out),
-               avg(miss) FILTER (NOT held_out), avg(miss) FILTER (held_out)
-           FROM (SELECT *, abs(days_to_oos - (SELECT avg(days_to_oos) FROM training)) AS miss
-                 FROM labelled)
-           WHERE miss IS NOT NULL AND (held_out OR NOT always_zero)""",
-    )
-    return pd.Series(figures, ["training_rows", "holdout_rows", "training_mae", "holdout_mae"])
+    return ground_truth(medium_dir, "split_figures").to_pandas().iloc[0]
 
 
 def mae(rows: pd.DataFrame, prediction: str = "pred") -> float:
@@ -41,9 +32,13 @@ def mae(rows: pd.DataFrame, prediction: str = "pred") -> float:
     return (rows[prediction] - rows.days_to_oos).abs().mean()
 
 
-def assert_follows_cover(result, key, cover):
-    """Predicted days are whole, 0 where overridden, and rise with the days of cover."""
-    rows = result.toPandas().merge(pd.DataFrame(cover, columns=[*key, "cover"]))
+def assert_follows_cover(result, inputs):
+    """All but the days equal the inputs. Days are 0 where overridden, and rise with ``cover``."""
+    assert_same_rows(result.drop("pred_days_to_oos"), inputs.drop_columns("cover"))
+    key = result.columns[:3]
+    scored = result.where("overridden IS NOT NULL").toPandas()
+    rows = scored.merge(inputs.select([*key, "cover"]).to_pandas())
+    assert len(rows) == len(scored)
     assert (rows.pred_days_to_oos >= 0).all()
     assert (rows[rows.overridden].pred_days_to_oos == 0).all()
     learned = rows[~rows.overridden][["pred_days_to_oos", "cover"]].dropna()
@@ -54,8 +49,7 @@ def test_train_stockout_model(spark, medium_dir, month, boosting):
     (record,) = modelling.train_stockout_model(spark, medium_dir, boosting).collect()
     assert (record.numeric_features, record.categorical_features) == (NUMERIC, ["itemsku"])
     assert (record.training_rows, record.holdout_rows) == (month.training_rows, month.holdout_rows)
-    period = select(medium_dir, "SELECT min(daydate), max(daydate) FROM training")
-    assert [(record.period_start, record.period_end)] == period
+    assert (record.period_start, record.period_end) == (month.period_start, month.period_end)
     assert record.baseline_mae == pytest.approx(month.training_mae)
     assert record.cv_mae_mean < 0.9 * month.training_mae
     assert record.holdout_mae < 0.9 * month.holdout_mae
@@ -63,9 +57,7 @@ def test_train_stockout_model(spark, medium_dir, month, boosting):
 
 def test_export_to_holdout_predictions(spark, medium_dir, month, boosting):
     result = modelling.export_to_holdout_predictions(spark, medium_dir, boosting)
-    exact = select(
-        medium_dir, "SELECT row_id, days_to_oos, always_zero FROM labelled WHERE held_out"
-    )
+    exact = ground_truth(medium_dir, "holdout_labels")
     assert_same_rows(result.select("row_id", "days_to_oos", "overridden"), exact)
     rows = result.toPandas()
     assert (rows.pred_days_to_oos == rows.pred.clip(0).round().mask(rows.overridden, 0)).all()
@@ -74,7 +66,7 @@ def test_export_to_holdout_predictions(spark, medium_dir, month, boosting):
 
 def test_cross_validate_by_sku(spark, medium_dir, month, boosting):
     result = modelling.cross_validate_by_sku(spark, medium_dir, boosting)
-    exact = select(medium_dir, "SELECT row_id, itemsku, days_to_oos FROM training")
+    exact = ground_truth(medium_dir, "training_labels")
     assert_same_rows(result.select("row_id", "itemsku", "days_to_oos"), exact)
     rows = result.toPandas()
     assert (rows.groupby("itemsku").fold.nunique() == 1).all()
@@ -101,12 +93,12 @@ def test_feature_importance_top(spark, medium_dir):
     assert any("boh" in row.feature for row in top[:3])
 
 
-def test_explain_forecasts(spark, medium_dir):
+def test_explain_forecasts(spark, medium_dir, month):
     rows = modelling.explain_forecasts(spark, medium_dir).toPandas().sort_values("effect_rank")
     by_row = rows.groupby("row_id")
-    held_out = select(medium_dir, "SELECT row_id FROM labelled WHERE held_out")
-    assert [(row_id,) for row_id in by_row.groups] == held_out
-    assert np.allclose(rows.base_days, select(medium_dir, "SELECT avg(days_to_oos) FROM training"))
+    held_out = ground_truth(medium_dir, "holdout_labels")["row_id"].to_pylist()
+    assert list(by_row.groups) == sorted(held_out)
+    assert np.allclose(rows.base_days, month.mean_label)
     assert np.allclose(by_row.effect_days.sum(), by_row.pred.first() - by_row.base_days.first())
     assert rows.effect_days.abs().groupby(rows.row_id).is_monotonic_decreasing.all()
 
@@ -137,15 +129,7 @@ def test_tune_model_settings(spark, medium_dir, month):
 
 def test_walk_forward_backtest(spark, medium_dir):
     result = modelling.walk_forward_backtest(spark, medium_dir)
-    exact = select(
-        medium_dir,
-        f"""SELECT cutoff, row_id, days_to_oos, mean_label
-            FROM labelled JOIN (
-                SELECT cutoff, avg(days_to_oos) AS mean_label
-                FROM ({specification.statement("leak_free_backtest_labels")}) GROUP BY ALL
-            ) ON daydate - cutoff BETWEEN 1 AND 5
-            WHERE days_to_oos IS NOT NULL""",
-    )
+    exact = ground_truth(medium_dir, "backtest_labels_and_baselines")
     assert_same_rows(result.drop("pred"), exact)
     for _, rows in result.toPandas().groupby("cutoff"):
         assert mae(rows) < mae(rows, "baseline_pred")
@@ -153,14 +137,7 @@ def test_walk_forward_backtest(spark, medium_dir):
 
 def test_first_versus_next_stockout_model(spark, medium_dir, month):
     rows = modelling.first_versus_next_stockout_model(spark, medium_dir).toPandas()
-    sizes = select(
-        medium_dir,
-        f"""SELECT CASE WHEN is_zero THEN 'empty' WHEN l.days_to_oos IS NULL THEN 'restocked'
-                ELSE 'before_first' END, count(*)
-            FROM labelled l
-            JOIN ({specification.statement("label_first_and_next_stockout")}) USING (row_id)
-            WHERE held_out AND NOT always_zero AND next_oos_date IS NOT NULL GROUP BY ALL""",
-    )
+    sizes = rows_of(ground_truth(medium_dir, "holdout_rows_per_phase"))
     assert set(rows.target) == {"first", "next"}
     for _, errors in rows.groupby("target"):
         assert sorted(zip(errors.phase, errors.holdout_rows, strict=True)) == sizes
@@ -169,15 +146,7 @@ def test_first_versus_next_stockout_model(spark, medium_dir, month):
 
 def test_department_models(spark, medium_dir):
     result = modelling.department_models(spark, medium_dir)
-    exact = select(
-        medium_dir,
-        """SELECT row_id, dept, coalesce(size, 0), days_to_oos, mean_label
-           FROM labelled LEFT JOIN (
-               SELECT dept, count(*) AS size, avg(days_to_oos) AS mean_label
-               FROM training GROUP BY ALL
-           ) USING (dept)
-           WHERE held_out AND days_to_oos IS NOT NULL""",
-    )
+    exact = ground_truth(medium_dir, "department_labels_and_baselines")
     assert_same_rows(result.drop("pred"), exact)
     rows = result.where("training_rows > 0").toPandas()
     assert mae(rows) < 0.9 * mae(rows, "baseline_pred")
@@ -185,35 +154,14 @@ def test_department_models(spark, medium_dir):
 
 def test_retrain_on_latest_window(spark, medium_dir):
     result = modelling.retrain_on_latest_window(spark, medium_dir)
-    exact = select(
-        medium_dir,
-        """WITH recent AS (
-               SELECT *, daydate > window_end - 5 AS later,
-                   min(daydate) FILTER (boh = 0) OVER pair - daydate AS days,
-                   bool_and(boh IS NOT DISTINCT FROM 0) OVER pair AS always_zero
-               FROM (SELECT *, max(daydate) OVER () AS window_end FROM merged)
-               WHERE daydate > window_end - 30
-               WINDOW pair AS (PARTITION BY storeid, itemsku)
-           ), usable AS (
-               SELECT *, avg(days) FILTER (NOT later) OVER () AS mean_label
-               FROM recent WHERE days >= 0 AND (later OR NOT always_zero)
-           )
-           SELECT (SELECT max(run_id) + 1 FROM model_runs), window_end, window_end - 5,
-               count(*) FILTER (NOT later), count(*) FILTER (later),
-               avg(abs(days - mean_label)) FILTER (later)
-           FROM usable GROUP BY window_end""",
-    )
+    exact = ground_truth(medium_dir, "latest_window_figures")
     assert_same_rows(result.drop("holdout_mae"), exact)
     assert result.first().holdout_mae < 0.9 * result.first().baseline_mae
 
 
 def test_five_day_stockout_risk(spark, medium_dir):
     result = modelling.five_day_stockout_risk(spark, medium_dir)
-    exact = select(
-        medium_dir,
-        """SELECT DISTINCT storeid, itemsku, coalesce(days_to_oos <= 5, false) FROM labelled
-           WHERE daydate = DATE '2024-11-25' AND (oos_date IS NULL OR days_to_oos > 0)""",
-    )
+    exact = ground_truth(medium_dir, "five_day_outcomes")
     assert_same_rows(result.drop("risk"), exact)
     rows = result.toPandas()
     assert rows.risk.between(0, 1).all()
@@ -223,48 +171,15 @@ def test_five_day_stockout_risk(spark, medium_dir):
 
 def test_batch_forecast_daily(spark, medium_dir):
     result = planning.batch_forecast_daily(spark, medium_dir)
-    exact = select(
-        medium_dir,
-        f"""SELECT storeid, itemsku, daydate, boh_mean_7, coalesce(always_zero, false)
-            FROM ({specification.statement("stream_rolling_features")})
-            LEFT JOIN series USING (storeid, itemsku)""",
-    )
-    assert_same_rows(result.drop("pred_days_to_oos"), exact)
-    cover = select(medium_dir, f"SELECT storeid, itemsku, daydate, {COVER} FROM winners")
-    assert_follows_cover(result, ["storeid", "itemsku", "daydate"], cover)
+    assert_follows_cover(result, ground_truth(medium_dir, "new_day_inputs"))
 
 
 def test_daily_risk_dates(spark, medium_dir):
     result = planning.daily_risk_dates(spark, medium_dir)
-    exact = select(
-        medium_dir,
-        """SELECT storeid, itemsku, daydate, row_id, always_zero
-           FROM last_rows JOIN series USING (storeid, itemsku)
-           QUALIFY daydate = max(daydate) OVER (PARTITION BY storeid, itemsku)""",
-    )
-    assert_same_rows(result.drop("pred_days_to_oos", "risk_date"), exact)
+    assert_follows_cover(result.drop("risk_date"), ground_truth(medium_dir, "latest_row_inputs"))
     assert result.where("NOT datediff(risk_date, daydate) <=> pred_days_to_oos").isEmpty()
-    cover = select(medium_dir, f"SELECT row_id, {COVER} FROM stock")
-    assert_follows_cover(result, ["row_id"], cover)
 
 
 def test_stream_score_requests(spark, medium_dir):
     result = streams.stream_score_requests(spark, medium_dir)
-    exact = select(
-        medium_dir,
-        """SELECT DISTINCT request_id, r.storeid, itemsku,
-               if(r.storeid + itemsku IS NOT NULL AND try(json_type(payload)) = 'OBJECT',
-                   'scored', 'rejected') AS status,
-               if(status = 'scored', sku_text IS NOT NULL, NULL)
-           FROM score_requests r
-           LEFT JOIN listed l ON l.storeid = r.storeid AND sku_text = itemsku::VARCHAR""",
-    )
-    assert_same_rows(result.drop("pred_days_to_oos"), exact)
-    cover = select(
-        medium_dir,
-        """SELECT DISTINCT request_id,
-               try_cast(fields->>'dailyboh' AS DOUBLE)
-                   / nullif(try_cast(fields->>'avg_sales_last7' AS DOUBLE), 0)
-           FROM (SELECT *, if(json_valid(payload), payload, NULL) AS fields FROM score_requests)""",
-    )
-    assert_follows_cover(result.where("status = 'scored'"), ["request_id"], cover)
+    assert_follows_cover(result, ground_truth(medium_dir, "request_inputs"))
