@@ -73,5 +73,5 @@ def retrain_latest(
             "baseline_mae": holdout.agg(F.avg(absolute_error(F.lit(training.mean_label)))).scalar(),
         }
     )
-    history.append_new(record)
+    history.append(record)
     return history.read().where(this_window)

@@ -65,6 +65,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def fingerprint(spark: SparkSession, path: str) -> int | None:
+    """A number that changes with the names, sizes or times of the files at a path."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 def write_document(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
     """Write a small JSON object, with dates as ISO text."""
     file_system, location = _resolve(spark, path)

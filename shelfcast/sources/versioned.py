@@ -17,18 +17,20 @@ from shelfcast.errors import IncompleteOutputError
 from shelfcast.functions.values import quoted
 from shelfcast.sources import storage
 
-MAX_LIVE_VERSIONS = 32
+# This many versions that each stand for equally many writes are merged into one. A table then has
+# few versions to read, and each row is rewritten only a few times, however long a job runs.
+VERSIONS_PER_MERGE = 8
 _PREFIX = "version="
 
 
 @dataclass(frozen=True)
 class Version:
-    """One finished write. A ``full`` version holds the whole table and outdates earlier ones."""
+    """One finished folder. It holds ``writes`` writes and replaces versions from ``first`` on."""
 
     number: int
-    folder: str
+    first: int
+    writes: int
     schema: T.StructType
-    full: bool
 
 
 class VersionedTable:
@@ -47,41 +49,83 @@ class VersionedTable:
         return bool(self.live_versions())
 
     def live_versions(self) -> list[Version]:
-        """The versions that make up the table, oldest first. Older folders are no longer read."""
+        """The versions that make up the table, oldest first. Other folders are no longer read."""
         names = storage.list_names(self.spark, self.path)
         numbers = [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
         live = []
         for number in sorted(numbers, reverse=True):
-            folder = f"{self.path}/{_PREFIX}{number}"
-            commit = storage.read_document(self.spark, f"{folder}/_commit.json")
+            if live and number >= live[-1].first:
+                continue
+            commit = storage.read_document(self.spark, f"{self._folder(number)}/_commit.json")
             if commit:
                 schema = T.StructType.fromJson(commit["schema"])
-                live.append(Version(number, folder, schema, commit["full"]))
-                if commit["full"]:
-                    break
+                live.append(Version(number, commit["first"], commit["writes"], schema))
         return live[::-1]
 
-    def _commit(self, rows: DataFrame, full: bool = False) -> DataFrame:
+    def history(self) -> DataFrame:
+        """Every stored row with its ``_version``, replaced ones included. It needs no shuffle."""
+        return self._stack(self.live_versions())
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that match a table of some of the key columns.
+
+        That match, like any filter on the keys, is applied before the versions are combined.
+        """
+        live = self.live_versions()
+        rows = self._stack(live) if matching is None else self._match(self._stack(live), matching)
+        return (self._current(rows) if len(live) > 1 else rows).drop("_version")
+
+    def compact(self) -> str:
+        """Merge all versions into one, and return its folder, which is a plain Parquet table."""
+        return self._folder(self._merge(self.live_versions()).number)
+
+    def _current(self, history: DataFrame) -> DataFrame:
+        """Drop the rows that later versions have replaced."""
+        return history
+
+    def _add(self, rows: DataFrame) -> DataFrame:
         """Write the next version and return its rows. No rows make no version, except the first."""
         live = self.live_versions()
         number = live[-1].number + 1 if live else 0
-        version = Version(number, f"{self.path}/{_PREFIX}{number}", rows.schema, full)
+        version = Version(number, first=number, writes=1, schema=rows.schema)
+        written = self._write(rows, version)
+        if live and written.isEmpty():
+            return written
+        self._commit(version)
+        live.append(version)
+        count = VERSIONS_PER_MERGE
+        while len(live) >= count and live[-count].writes <= live[-1].writes:
+            live[-count:] = [self._merge(live[-count:])]
+        return written
+
+    def _merge(self, newest: Sequence[Version]) -> Version:
+        rows = self._current(self._stack(newest)).drop("_version")
+        writes = sum(one.writes for one in newest)
+        version = Version(newest[-1].number + 1, newest[0].first, writes, rows.schema)
+        self._write(rows, version)
+        self._commit(version)
+        return version
+
+    def _write(self, rows: DataFrame, version: Version) -> DataFrame:
         partitions = [self.partition_by] if self.partition_by else []
         arranged = rows.hint("rebalance", *partitions) if partitions else rows
         (
             arranged.write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy(*partitions)
-            .parquet(version.folder)
+            .parquet(self._folder(version.number))
         )
-        written = self._load(version)
-        if not (live and written.isEmpty()):
-            commit = {"full": full, "schema": rows.schema.jsonValue()}
-            storage.write_document(self.spark, f"{version.folder}/_commit.json", commit)
-        return written
+        return self._load(version)
+
+    def _commit(self, version: Version) -> None:
+        commit = vars(version) | {"schema": version.schema.jsonValue()}
+        storage.write_document(self.spark, f"{self._folder(version.number)}/_commit.json", commit)
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{_PREFIX}{number}"
 
     def _load(self, version: Version) -> DataFrame:
-        rows = self.spark.read.schema(version.schema).parquet(version.folder)
+        rows = self.spark.read.schema(version.schema).parquet(self._folder(version.number))
         return rows.selectExpr(*map(quoted, version.schema.names))
 
     def _stack(self, versions: Sequence[Version]) -> DataFrame:
@@ -104,17 +148,9 @@ class VersionedTable:
 class AppendTable(VersionedTable):
     """A table whose rows are written once and never changed."""
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """All rows written so far, or only those that match a table of some of the columns."""
-        rows = self._stack(self.live_versions()).drop("_version")
-        return rows if matching is None else self._match(rows, matching)
-
     def append(self, rows: DataFrame) -> DataFrame:
         """Add the rows, and return them as stored."""
-        added = self._commit(rows)
-        if len(self.live_versions()) > MAX_LIVE_VERSIONS:
-            self._commit(self.read(), full=True)
-        return added
+        return self._add(rows)
 
     def append_new(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
         """Add the rows whose key isn't stored yet, and return them.
@@ -126,42 +162,23 @@ class AppendTable(VersionedTable):
             stored = self.read() if among is None else self.read().where(among)
             names = map(quoted, rows.columns)
             rows = rows.join(stored.select(*self.keys), self.keys, "left_anti").selectExpr(*names)
-        return self.append(rows)
+        return self._add(rows)
 
 
 class UpsertTable(VersionedTable):
     """A table in which a write replaces all the rows of each key that it holds.
 
-    A key can own several rows, such as the days of one series, but only a bounded number.
+    A key can own several rows, such as the alerts of one series, but only a bounded number.
     """
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match a table of some of the key columns.
-
-        That match, like any filter on the keys, is applied before the versions are merged.
-        """
-        live = self.live_versions()
-        rows = self._stack(live) if matching is None else self._match(self._stack(live), matching)
-        if len(live) > 1:
-            newest = F.max("_version").over(Window.partitionBy(*self.keys))
-            rows = rows.withColumn("_newest", newest).where("_version = _newest")
-        return rows.drop("_version", "_newest")
-
-    def history(self) -> DataFrame:
-        """Every stored row with its ``_version``, replaced ones included. It needs no shuffle."""
-        return self._stack(self.live_versions())
-
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Store the rows in place of those with the same keys, and return them as stored."""
-        stored = self._commit(rows)
-        if len(self.live_versions()) > MAX_LIVE_VERSIONS:
-            self.compact()
-        return stored
+        return self._add(rows)
 
     def upsert_changed(self, rows: DataFrame) -> DataFrame:
         """Like ``upsert`` for one row per key, but skip rows that are already stored."""
-        return self.upsert(rows.subtract(self.read()) if self.exists() else rows)
+        return self._add(rows.subtract(self.read()) if self.exists() else rows)
 
-    def compact(self) -> None:
-        """Rewrite the current rows as one version, which is read without a shuffle."""
-        self._commit(self.read(), full=True)
+    def _current(self, history: DataFrame) -> DataFrame:
+        newest = F.max("_version").over(Window.partitionBy(*self.keys))
+        return history.withColumn("_newest", newest).where("_version = _newest").drop("_newest")

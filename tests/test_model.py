@@ -211,7 +211,8 @@ def test_the_whole_job_resumes_at_the_unfinished_stage(spark, month, tmp_path, m
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(end_to_end, "fit_model", stop)
         run()
-    Path(tmp_path, "out/model/trees/data").mkdir(parents=True)
+    for half_written in ("model/trees/data", "predictions"):
+        Path(tmp_path, "out", half_written).mkdir(parents=True)
     monkeypatch.setattr(end_to_end, "preprocess_export", stop)
     assert run().count() == month.where(F.col("daydate") > nov(25)).count()
 

@@ -116,15 +116,25 @@ def test_appends_skip_stored_keys_and_can_add_columns(spark, pairs, tmp_path):
     assert rows_of(table.read()) == [(1, "a", None), (2, "b", 7)]
 
 
-def test_tables_compact_themselves(spark, pairs, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_LIVE_VERSIONS", 2)
+def test_recent_versions_merge_and_older_ones_stay(spark, pairs, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "VERSIONS_PER_MERGE", 2)
     upserts = UpsertTable(spark, f"{tmp_path}/upserts", ["key"])
     appends = AppendTable(spark, f"{tmp_path}/appends", ["key"])
-    for step in range(4):
+    for step in range(7):
         rows = pairs((0, str(step)), (step + 1, "x"))
         upserts.upsert(rows)
         appends.append_new(rows)
-    others = [(key, "x") for key in range(1, 5)]
-    assert_same_rows(upserts.read(), [(0, "3"), *others])
-    assert_same_rows(appends.read(), [(0, "0"), *others])
-    assert max(len(upserts.live_versions()), len(appends.live_versions())) <= 2
+    others = [(key, "x") for key in range(1, 8)]
+    for table, first_row in ((upserts, (0, "6")), (appends, (0, "0"))):
+        assert [version.writes for version in table.live_versions()] == [4, 2, 1]
+        assert_same_rows(table.read(), [first_row, *others])
+        assert_same_rows(spark.read.parquet(table.compact()), [first_row, *others])
+        assert len(table.live_versions()) == 1
+
+
+def test_a_fingerprint_changes_with_the_files(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("a")
+    before = storage.fingerprint(spark, str(tmp_path))
+    assert storage.fingerprint(spark, str(tmp_path)) == before
+    (tmp_path / "export.csv").write_text("ab")
+    assert storage.fingerprint(spark, str(tmp_path)) != before
