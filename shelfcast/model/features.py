@@ -8,7 +8,7 @@ import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,19 +57,25 @@ class FeatureSet:
     def assemble(self, rows: DataFrame) -> DataFrame:
         """Add the input vector. Rows with missing features or unseen categories stay in."""
         require_columns(rows.columns, self.names, "The model's input")
-        slots = [f"_slot{index}" for index in range(len(self.names))]
-        numbers = [f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)" for name in self.numeric]
-        encodings = [f"coalesce({value}, {MISSING}D)" for value in numbers] + [
-            f"pmod(xxhash64(CAST({quoted(name)} AS STRING)), {CATEGORY_BUCKETS})"
+        numbers = [
+            f"coalesce(nanvl(CAST({quoted(name)} AS DOUBLE), NULL), {MISSING}D)"
+            for name in self.numeric
+        ]
+        buckets = [
+            f"CAST(pmod(xxhash64(CAST({quoted(name)} AS STRING)), {CATEGORY_BUCKETS}) AS DOUBLE)"
             for name in self.categorical
         ]
-        encoded = rows.selectExpr(
-            "*", *(f"{code} AS {slot}" for code, slot in zip(encodings, slots, strict=True))
-        )
-        unordered = {"ml_attr": {"type": "nominal", "num_vals": CATEGORY_BUCKETS}}
-        for slot in slots[len(self.numeric) :]:
-            encoded = encoded.withMetadata(slot, unordered)
-        return VectorAssembler(inputCols=slots, outputCol=VECTOR).transform(encoded).drop(*slots)
+        # Unlike VectorAssembler's, these vectors are always dense, which trees read faster.
+        vector = array_to_vector(F.expr(f"array({', '.join(numbers + buckets)})"))
+        return rows.select("*", vector.alias(VECTOR, metadata={"ml_attr": self._attributes()}))
+
+    def _attributes(self) -> dict:
+        """The vector's length, and which of its entries MLlib must treat as unordered."""
+        size = len(self.names)
+        unordered = [
+            {"idx": index, "num_vals": CATEGORY_BUCKETS} for index in range(len(self.numeric), size)
+        ]
+        return {"num_attrs": size, "attrs": {"nominal": unordered} if unordered else {}}
 
 
 def select_features(schema: T.StructType, categorical: Sequence[str] = CATEGORICAL) -> FeatureSet:

@@ -88,6 +88,11 @@ def test_a_reloaded_model_predicts_the_same(spark, model, saved, splits):
     assert rows_of(again.score(splits.holdout)) == rows_of(model.score(splits.holdout))
 
 
+def test_the_sku_is_split_as_an_unordered_category(splits):
+    by_sku_alone = fit_model(splits.train, TINY, FeatureSet(numeric=()))
+    assert "feature 0 in {" in by_sku_alone.trees.toDebugString
+
+
 def test_unusable_inputs_give_clear_errors(spark, model, splits, tmp_path):
     with pytest.raises(MissingColumnsError, match="mdq, boh_std_7"):
         model.score(splits.holdout.drop("boh_std_7", "mdq"))
