@@ -74,6 +74,9 @@ def fit_examples(
     examples: DataFrame, features: FeatureSet, settings: BoostingSettings
 ) -> StockoutModel:
     """Fit on all the given ``training_examples``."""
+    if len(examples.select(LABEL).take(CATEGORY_BUCKETS)) < CATEGORY_BUCKETS:
+        # MLlib refuses more categories than rows, so the buckets of so few rows count as numbers.
+        examples = examples.withMetadata(VECTOR, {"ml_attr": {"num_attrs": len(features.names)}})
     learner = GBTRegressor(
         featuresCol=VECTOR,
         labelCol=LABEL,

@@ -93,6 +93,12 @@ def test_the_sku_is_split_as_an_unordered_category(splits):
     assert "feature 0 in {" in by_sku_alone.trees.toDebugString
 
 
+def test_a_single_row_is_enough_to_fit(splits):
+    only_row = splits.train.where((F.col("itemsku") == 10) & (F.col("days_to_oos") == 4))
+    scored = fit_model(only_row, TINY).score(splits.holdout)
+    assert rows_of(scored.select("pred").distinct()) == [(4.0,)]
+
+
 def test_unusable_inputs_give_clear_errors(spark, model, splits, tmp_path):
     with pytest.raises(MissingColumnsError, match="mdq, boh_std_7"):
         model.score(splits.holdout.drop("boh_std_7", "mdq"))
