@@ -1,8 +1,14 @@
 """Plain output tables that a rerun replaces, whole or day by day."""
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from shelfcast.sources.storage import new_folder
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfcast.sources.storage import new_folder, temporary_folder
+
+Store = Callable[[DataFrame], DataFrame]
 
 # RFC 4180 with a header: quotes are doubled, and spaces belong to the value.
 CSV_OPTIONS = {
@@ -27,6 +33,13 @@ def working_table(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Yield a function like ``working_table``, whose tables are removed on leaving the block."""
+    with temporary_folder(spark, purpose) as folder:
+        yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex[:12]}")
+
+
 def write_output(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a job's Parquet table ``name`` into its output folder, and return that table.
 
