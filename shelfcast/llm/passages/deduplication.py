@@ -76,8 +76,8 @@ def _matches(texts: DataFrame, lengths: Lengths, store: Store) -> DataFrame:
     )
     extended = compare_neighbours(windows, ["head", "words"], store).where("before = 2 OR after = 2")
     return (
-        compared.where(settled)
-        .select("doc", "start", "end", F.lit(True).alias("later"))
+        compared.where("before = 3 OR after = 3")
+        .select("doc", "start", "end", settled.alias("later"))
         .union(extended.select("doc", "start", "end", F.col("before") == 2))
     )
 
