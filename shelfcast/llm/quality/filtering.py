@@ -11,12 +11,11 @@ from shelfcast.llm.quality.isolation_forest import IsolationForest, grow_forest
 from shelfcast.sources.sinks import scratch_tables
 
 # The forest's features, each one count per another, so that length alone makes nothing odd.
+# Ratios of lines are too noisy in short texts, and repeated lines show as repeated words.
 RATIOS = (
     ("word_chars", "n_words"),
     ("n_symbols", "n_words"),
     ("n_repeat_words", "n_words"),
-    ("n_dup_lines", "n_lines"),
-    ("n_lines", "n_words"),
     ("n_capitals", "word_chars"),
     ("n_digits", "word_chars"),
     ("n_punctuation", "word_chars"),
@@ -37,7 +36,7 @@ def fit_quality_model(
     statistics: DataFrame,
     labels: DataFrame,
     trees: int = 100,
-    points_per_tree: int = 256,
+    points_per_tree: int = 1024,
     max_examples: int = 25_000,
     seed: int = 0,
 ) -> QualityModel:

@@ -24,7 +24,6 @@ COUNTS = (
     "n_symbols",
     "n_dup_lines",
     "n_repeat_words",
-    "n_lines",
     "n_capitals",
     "n_digits",
     "n_punctuation",
@@ -43,9 +42,9 @@ _WORD_CHARACTERS = bytes(SPACED[code] and not 0x80 <= code < 0xC0 for code in ra
 def rule_statistics(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
     """Add the ``COUNTS`` of each whole text, and ``base_failed`` if it is too short or repetitive.
 
-    Words lie between ASCII white space, and ``word_chars`` counts their code points. ``n_lines``
-    counts the lines with a word, and ``n_dup_lines`` those of them that equal an earlier one.
-    ``n_repeat_words`` counts the words in three-word windows that occur at least twice.
+    Words lie between ASCII white space, and ``word_chars`` counts their code points.
+    ``n_dup_lines`` counts the lines with a word that equal an earlier line, and ``n_repeat_words``
+    the words in three-word windows that occur at least twice.
 
     Every row is counted on its own. A null text counts as empty: all 0, and failed.
     """
@@ -58,27 +57,25 @@ def rule_statistics(docs: DataFrame, min_words: int = 50, max_repeat_percent: in
 
 def _count(batch: TextBatch) -> pa.Array:
     words = batch.words(SPACED)
-    lines, distinct_lines = _count_lines(batch, words)
     return records(
         n_words=words.counts,
         word_chars=batch.count(_WORD_CHARACTERS),
         n_symbols=batch.count(_SYMBOLS),
-        n_dup_lines=lines - distinct_lines,
+        n_dup_lines=_count_repeated_lines(batch, words),
         n_repeat_words=_count_repeated_words(batch, words),
-        n_lines=lines,
         n_capitals=batch.count(_CAPITALS),
         n_digits=batch.count(_DIGITS),
         n_punctuation=batch.count(_PUNCTUATION),
     )
 
 
-def _count_lines(batch: TextBatch, words: Words) -> tuple[np.ndarray, np.ndarray]:
+def _count_repeated_lines(batch: TextBatch, words: Words) -> np.ndarray:
     end = np.flatnonzero(batch.mask(_LINE_FEED))
     start = np.concatenate([[0], end + 1])[:-1]
     worded = np.diff(np.searchsorted(words.start, end), prepend=0) > 0
     bounds = np.searchsorted(start[worded], batch.bounds)
     _, distinct_bounds = distinct_by_group(batch.hashes(start[worded], end[worded]), bounds)
-    return np.diff(bounds), np.diff(distinct_bounds)
+    return np.diff(bounds) - np.diff(distinct_bounds)
 
 
 def _count_repeated_words(batch: TextBatch, words: Words) -> np.ndarray:
