@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import BoostingSettings, PanelSettings
 from shelfcast.errors import InputError
-from shelfcast.operators.snapshots import latest_snapshots, merged_snapshots
+from shelfcast.model.boosting import read_recipe
+from shelfcast.model.features import CATEGORICAL
+from shelfcast.operators.snapshots import latest_snapshots, snapshots_to_score
 from shelfcast.operators.splits import HOLDOUT, TRAIN
 from shelfcast.plans.end_to_end import predict_holdout_from_export
 from shelfcast.plans.forecast import forecast_days, update_risk_dates
@@ -54,6 +56,13 @@ def _read_panel(spark: SparkSession, args: Arguments) -> DataFrame:
     return spark.read.parquet(args.input)
 
 
+def _read_snapshots(spark: SparkSession, args: Arguments) -> DataFrame:
+    panel = _read_panel(spark, args)
+    if args.feed:
+        return snapshots_to_score(panel, spark.read.parquet(args.feed), args.days)
+    return latest_snapshots(panel, read_recipe(spark, args.model).panel.series)
+
+
 def _preprocess(spark: SparkSession, args: Arguments) -> None:
     """Turn a CSV export into training and hold-out tables and always-zero lists."""
     settings = _panel_settings(args)
@@ -64,7 +73,8 @@ def _train(spark: SparkSession, args: Arguments) -> None:
     """Cross-validate, fit, evaluate and save a model on what preprocessing wrote."""
     month = PreparedMonth(spark, args.input)
     splits = month.split_path(TRAIN), month.split_path(HOLDOUT)
-    record = train_from_splits(spark, *splits, args.output, _boosting_settings(args))
+    settings = _boosting_settings(args), month.settings(), args.categorical, args.validate
+    record = train_from_splits(spark, *splits, args.output, *settings)
     record.show(vertical=True, truncate=False)
 
 
@@ -76,18 +86,13 @@ def _end_to_end(spark: SparkSession, args: Arguments) -> None:
 
 def _forecast(spark: SparkSession, args: Arguments) -> None:
     """Score days of an inventory table into daily CSV folders."""
-    panel, settings = _read_panel(spark, args), _panel_settings(args)
-    if args.feed:
-        snapshots = merged_snapshots(panel, spark.read.parquet(args.feed))
-    else:
-        snapshots = latest_snapshots(panel, settings.series)
-    forecast_days(snapshots, args.model, args.lists, args.days, args.output, settings).show()
+    snapshots = _read_snapshots(spark, args)
+    forecast_days(snapshots, args.model, args.lists, args.days, args.output).show()
 
 
 def _risk_dates(spark: SparkSession, args: Arguments) -> None:
     """Update the table of expected stock-out dates from an inventory table."""
-    panel = _read_panel(spark, args)
-    update_risk_dates(panel, args.model, args.lists, args.output, _panel_settings(args)).show()
+    update_risk_dates(_read_panel(spark, args), args.model, args.lists, args.output).show()
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -136,12 +141,14 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add("preprocess", _preprocess, export, panel)
-    add("train", _train, boosting)
+    train = add("train", _train, boosting)
+    train.add_argument("--categorical", nargs="*", default=CATEGORICAL, help="unordered columns")
+    train.add_argument("--validate", action=argparse.BooleanOptionalAction, default=True)
     add("end-to-end", _end_to_end, export, panel, boosting)
-    forecast = add("forecast", _forecast, saved, export, panel)
+    forecast = add("forecast", _forecast, saved, export)
     forecast.add_argument("--feed", help="Parquet table of later snapshots and corrections")
     forecast.add_argument("--days", nargs="+", type=day, required=True)
-    add("risk-dates", _risk_dates, saved, export, panel)
+    add("risk-dates", _risk_dates, saved, export)
     add("query", _query).add_argument("name", choices=sorted(all_queries()), metavar="name")
     return parser
 

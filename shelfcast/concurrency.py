@@ -9,15 +9,17 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_JOBS = 10
+CONCURRENCY_SETTING = "spark.shelfcast.concurrentJobs"
+_DEFAULT_CONCURRENCY = "6"
 
 
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run the jobs from separate threads and return their results in order.
 
     Boosting is a long chain of short stages, so one fit alone leaves most executors waiting.
+    But each fit caches its own rows: lower ``spark.shelfcast.concurrentJobs`` if they don't fit.
     Each thread inherits the caller's job group and scheduler pool.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENCY_SETTING, _DEFAULT_CONCURRENCY))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

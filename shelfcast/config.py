@@ -4,10 +4,14 @@ A *panel* is a table of daily stock records. A *series* is one item in one store
 is a series on one day. ``dailyboh`` is the closing balance on hand; exactly 0 is out of stock.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, fields
 from datetime import date
+from typing import Any, TypeVar, get_args
 
-from shelfcast.errors import InputError
+from shelfcast.errors import IncompleteOutputError, InputError
+
+Settings = TypeVar("Settings")
 
 SERIES = ("storeid", "itemsku")
 SNAPSHOT = (*SERIES, "daydate")
@@ -71,5 +75,19 @@ class BoostingSettings:
     seed: int = 42
 
 
-# A short ensemble with long steps, for jobs that fit many models or need one within seconds.
+# A short ensemble with long steps, for callers that need some model within seconds.
 QUICK_BOOSTING = BoostingSettings(trees=10, learning_rate=0.5, max_depth=4, max_bins=64)
+
+
+def restore(kind: type[Settings], saved: Mapping[str, Any] | None, subject: str) -> Settings:
+    """Settings from their JSON form. One that ``subject`` lacks is an error, never a default."""
+    absent = [one.name for one in fields(kind) if (saved or {}).get(one.name) is None]
+    if absent:
+        raise IncompleteOutputError(f"{subject} lacks the settings: {', '.join(absent)}")
+
+    def typed(value: Any, annotation: Any) -> Any:
+        if isinstance(value, list):
+            return tuple(typed(item, get_args(annotation)[0]) for item in value)
+        return date.fromisoformat(value) if annotation is date else value
+
+    return kind(**{one.name: typed(saved[one.name], one.type) for one in fields(kind)})

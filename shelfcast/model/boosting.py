@@ -1,51 +1,69 @@
 """The days-to-stock-out model: gradient-boosted regression trees from MLlib."""
 
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.config import SNAPSHOT, BoostingSettings
+from shelfcast.config import SNAPSHOT, BoostingSettings, PanelSettings, restore
 from shelfcast.errors import IncompleteOutputError
-from shelfcast.model.features import (
-    CATEGORY_BUCKETS,
-    LABEL,
-    VECTOR,
-    FeatureSet,
-    select_features,
-    stage_for_training,
-)
+from shelfcast.model.encoding import CategoryEncodings, learn_encodings
+from shelfcast.model.features import LABEL, VECTOR, FeatureSet, select_features, stage_for_training
 from shelfcast.sources import storage
+from shelfcast.sources.tables import require_columns
 
 # MLlib fits every tree after the first to the gradient of the squared error, which is this many
 # times the residual. Step sizes and gains are converted by it.
 GRADIENT_SCALE = 2
 
 
+class Recipe(NamedTuple):
+    """Everything besides the data that it takes to build a model's input or to fit it again."""
+
+    settings: BoostingSettings
+    features: FeatureSet
+    panel: PanelSettings
+
+
 @dataclass(frozen=True)
 class StockoutModel:
-    """Fitted trees, together with the features and settings that they were fitted with."""
+    """Fitted trees and category encodings, together with the ``Recipe`` that they follow."""
 
-    features: FeatureSet
     settings: BoostingSettings
+    features: FeatureSet
+    panel: PanelSettings
+    encodings: CategoryEncodings
     trees: GBTRegressionModel
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``pred``, the raw days to the first stock-out. It is finite but can be negative."""
-        return self.trees.transform(self.features.assemble(rows)).drop(VECTOR)
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Check that the rows have every feature, and add the encodings of their categories."""
+        require_columns(rows.columns, self.features.names, "The model's input")
+        return self.encodings.encode(rows)
+
+    def vectors(self, rows: DataFrame) -> DataFrame:
+        """Add the input vector of the trees."""
+        return self.features.assemble(self.encode(rows)).drop(*self.features.encoded_columns)
+
+    def score(self, rows: DataFrame, name: str = "pred") -> DataFrame:
+        """Add the raw days to the first stock-out. They are finite but can be negative."""
+        scored = self.trees.transform(self.vectors(rows))
+        return scored.withColumn(name, scored["_pred"]).drop(VECTOR, "_pred")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model in place of an earlier one. It loads only once it is whole."""
         storage.write_document(spark, f"{path}/model.json", {})
         self.trees.write().overwrite().save(trees_folder(path))
-        description = {"features": asdict(self.features), "settings": asdict(self.settings)}
-        storage.write_document(spark, f"{path}/model.json", description)
+        self.encodings.save(path)
+        recipe = {part: asdict(getattr(self, part)) for part in Recipe._fields}
+        storage.write_document(spark, f"{path}/model.json", recipe)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "StockoutModel":
         """Read a model that ``save`` wrote."""
-        features, settings = read_description(spark, path)
-        return cls(features, settings, GBTRegressionModel.load(trees_folder(path)))
+        recipe = read_recipe(spark, path)
+        trees = GBTRegressionModel.load(trees_folder(path))
+        return cls(*recipe, CategoryEncodings.load(spark, path), trees)
 
 
 def trees_folder(model_path: str) -> str:
@@ -53,51 +71,58 @@ def trees_folder(model_path: str) -> str:
     return f"{model_path}/trees"
 
 
-def read_description(spark: SparkSession, path: str) -> tuple[FeatureSet, BoostingSettings]:
-    """The features and settings of a saved model, without loading its trees."""
-    description = storage.read_document(spark, f"{path}/model.json")
-    if not description:
+def read_recipe(spark: SparkSession, path: str) -> Recipe:
+    """The recipe of a saved model, without loading its trees. A missing setting is an error."""
+    saved = storage.read_document(spark, f"{path}/model.json")
+    if not saved:
         raise IncompleteOutputError(f"No finished model at {path}")
-    features = {kind: tuple(names) for kind, names in description["features"].items()}
-    return FeatureSet(**features), BoostingSettings(**description["settings"])
-
+    kinds = zip(Recipe._fields, (BoostingSettings, FeatureSet, PanelSettings), strict=True)
+    return Recipe(*(restore(kind, saved.get(part), f"The model at {path}") for part, kind in kinds))
 
-def training_examples(
-    train: DataFrame, features: FeatureSet, row_count: int | None = None
-) -> DataFrame:
-    """The rows reduced to identity, fold, label and input vector, and stored for repeated fits."""
-    kept = [name for name in (*SNAPSHOT, "row_id", "fold") if name in train.columns]
-    return stage_for_training(features.assemble(train).select(*kept, LABEL, VECTOR), row_count)
 
+@dataclass(frozen=True)
+class Examples:
+    """Training rows as stored labels and input vectors, ready for any number of fits."""
 
-def fit_examples(
-    examples: DataFrame, features: FeatureSet, settings: BoostingSettings
-) -> StockoutModel:
-    """Fit on all the given ``training_examples``."""
-    if len(examples.select(LABEL).take(CATEGORY_BUCKETS)) < CATEGORY_BUCKETS:
-        # MLlib refuses more categories than rows, so the buckets of so few rows count as numbers.
-        examples = examples.withMetadata(VECTOR, {"ml_attr": {"num_attrs": len(features.names)}})
-    learner = GBTRegressor(
-        featuresCol=VECTOR,
-        labelCol=LABEL,
-        predictionCol="pred",
-        lossType="squared",
-        maxIter=settings.trees,
-        stepSize=settings.learning_rate / GRADIENT_SCALE,
-        maxDepth=settings.max_depth,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        minInstancesPerNode=settings.min_leaf_rows,
-        maxBins=max(settings.max_bins, CATEGORY_BUCKETS),
-        seed=settings.seed,
-    )
-    return StockoutModel(features, settings, learner.fit(examples))
+    features: FeatureSet
+    panel: PanelSettings
+    encodings: CategoryEncodings
+    rows: DataFrame
+
+    def fit(self, settings: BoostingSettings) -> StockoutModel:
+        """Fit on all the rows."""
+        learner = GBTRegressor(
+            featuresCol=VECTOR,
+            labelCol=LABEL,
+            predictionCol="_pred",
+            lossType="squared",
+            maxIter=settings.trees,
+            stepSize=settings.learning_rate / GRADIENT_SCALE,
+            maxDepth=settings.max_depth,
+            featureSubsetStrategy=str(float(settings.feature_share)),
+            minInstancesPerNode=settings.min_leaf_rows,
+            maxBins=settings.max_bins,
+            seed=settings.seed,
+        )
+        trees = learner.fit(self.rows)
+        return StockoutModel(settings, self.features, self.panel, self.encodings, trees)
+
+
+def training_examples(train: DataFrame, features: FeatureSet, panel: PanelSettings) -> Examples:
+    """Learn the category encodings from these rows alone, and store the rows as vectors."""
+    require_columns(train.columns, [*features.names, *panel.series, LABEL], "The training table")
+    encodings = learn_encodings(train, features.categorical)
+    vectors = features.assemble(encodings.encode_training(train, panel.series))
+    identity = [name for name in (*SNAPSHOT, "row_id") if name in train.columns]
+    staged = stage_for_training(vectors.select(*identity, LABEL, VECTOR), train.count())
+    return Examples(features, panel, encodings, staged)
 
 
 def fit_model(
     train: DataFrame,
     settings: BoostingSettings = BoostingSettings(),
     features: FeatureSet | None = None,
+    panel: PanelSettings = PanelSettings(),
 ) -> StockoutModel:
-    """Fit on prepared training rows, by default with every feature that their schema offers."""
-    features = features or select_features(train.schema)
-    return fit_examples(training_examples(train, features), features, settings)
+    """Fit on rows that were prepared with ``panel``, by default with every feature they offer."""
+    return training_examples(train, features or select_features(train.schema), panel).fit(settings)

@@ -1,15 +1,11 @@
-"""Which columns a model reads, and how they become its input vector.
-
-Nothing here is learned from the data, so no encoding can leak between folds or grow with the
-assortment, and scoring is a plain map over rows.
-"""
+"""Which columns a model reads, and how they become its input vector."""
 
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,7 +13,6 @@ from shelfcast.config import SNAPSHOT
 from shelfcast.errors import NotEnoughTrainingDataError
 from shelfcast.functions.values import quoted
 from shelfcast.sources.storage import materialize
-from shelfcast.sources.tables import require_columns
 
 LABEL = "days_to_oos"
 VECTOR = "_vector"
@@ -28,13 +23,21 @@ _BOOKKEEPING = ("row_id", "message_id", "source_id", "always_zero", "fold")
 
 # MLlib's trees reject NaN. A value below all real ones lets one split set missing values apart.
 MISSING = -1e30
-# MLlib's trees need a fixed, small number of categories, so identifiers are hashed into buckets.
-CATEGORY_BUCKETS = 32
 
-_MIN_ROWS_PER_TASK = 15_000
+_ROWS_FOR_TWO_TASKS = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
+def encoding_column(category: str) -> str:
+    """The column with the number that stands for a categorical feature."""
+    return f"{category}_encoding"
+
+
+def evidence_column(category: str) -> str:
+    """The column with the count of training rows behind that number."""
+    return f"{category}_rows"
+
+
 @dataclass(frozen=True)
 class FeatureSet:
     """The numeric and the categorical columns of a model."""
@@ -54,28 +57,29 @@ class FeatureSet:
             tuple(name for name in self.categorical if name not in dropped),
         )
 
-    def assemble(self, rows: DataFrame) -> DataFrame:
-        """Add the input vector. Rows with missing features or unseen categories stay in."""
-        require_columns(rows.columns, self.names, "The model's input")
-        numbers = [
-            f"coalesce(nanvl(CAST({quoted(name)} AS DOUBLE), NULL), {MISSING}D)"
-            for name in self.numeric
-        ]
-        buckets = [
-            f"CAST(pmod(xxhash64(CAST({quoted(name)} AS STRING)), {CATEGORY_BUCKETS}) AS DOUBLE)"
-            for name in self.categorical
-        ]
-        # Unlike VectorAssembler's, these vectors are always dense, which trees read faster.
-        vector = array_to_vector(F.expr(f"array({', '.join(numbers + buckets)})"))
-        return rows.select("*", vector.alias(VECTOR, metadata={"ml_attr": self._attributes()}))
-
-    def _attributes(self) -> dict:
-        """The vector's length, and which of its entries MLlib must treat as unordered."""
-        size = len(self.names)
-        unordered = [
-            {"idx": index, "num_vals": CATEGORY_BUCKETS} for index in range(len(self.numeric), size)
-        ]
-        return {"num_attrs": size, "attrs": {"nominal": unordered} if unordered else {}}
+    @property
+    def encoded_columns(self) -> list[str]:
+        """The columns that encoding the categories adds."""
+        return [of(name) for name in self.categorical for of in (evidence_column, encoding_column)]
+
+    def values(self) -> Column:
+        """The features of a row with encoded categories, as an array of doubles without nulls."""
+        inputs = (*self.numeric, *map(encoding_column, self.categorical))
+        numbers = (
+            f"coalesce(nanvl(CAST({quoted(name)} AS DOUBLE), NULL), {MISSING}D)" for name in inputs
+        )
+        return F.expr(f"array({', '.join(numbers)})")
+
+    def assemble(self, encoded: DataFrame) -> DataFrame:
+        """Add the input vector. Rows with missing features stay in."""
+        return add_vector(encoded, self.values(), len(self.names))
+
+
+def add_vector(rows: DataFrame, values: Column, size: int) -> DataFrame:
+    """Add an array of that size as the input vector."""
+    # Unlike VectorAssembler's, these vectors are always dense, which trees read faster.
+    vector = array_to_vector(values).alias(VECTOR, metadata={"ml_attr": {"num_attrs": size}})
+    return rows.select("*", vector)
 
 
 def select_features(schema: T.StructType, categorical: Sequence[str] = CATEGORICAL) -> FeatureSet:
@@ -97,16 +101,16 @@ def select_features(schema: T.StructType, categorical: Sequence[str] = CATEGORIC
 def stage_for_training(rows: DataFrame, row_count: int | None = None) -> DataFrame:
     """Store the rows in even partitions, ready for the many passes that a fit makes over them.
 
-    Tasks get enough rows to outweigh their launch, but no more than fit in memory. Rows are placed
-    and ordered by a hash of their identity, so a fit doesn't depend on how they were laid out.
+    Tasks grow with the data, in number and in size, until they hold as much as fits in memory.
+    MLlib draws its split thresholds per partition. So the layout follows from the rows alone, and
+    a fit depends neither on the size of the cluster nor on how its input was split or ordered.
     """
     if row_count is None:
         row_count = rows.count()
     if not row_count:
         raise NotEnoughTrainingDataError("There are no training rows to fit a model on")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = max(
-        min(cores, 1 + math.ceil(row_count / _MIN_ROWS_PER_TASK)),
+        1 + math.ceil(math.sqrt(row_count / _ROWS_FOR_TWO_TASKS)),
         math.ceil(row_count / _MAX_ROWS_PER_TASK),
     )
     identity = F.xxhash64(*(name for name in (*SNAPSHOT, "row_id") if name in rows.columns))

@@ -15,6 +15,11 @@ def flag_holidays(panel: DataFrame, holidays: Sequence[date] = HOLIDAYS) -> Data
     return panel.withColumn("is_holiday", holiday_flag(holidays))
 
 
+def ensure_day_of_week(panel: DataFrame) -> DataFrame:
+    """Derive ``dayofweek`` if there is no such column. One that is there keeps its nulls."""
+    return panel if "dayofweek" in panel.columns else fill_day_of_week(panel).drop("was_derived")
+
+
 def fill_day_of_week(panel: DataFrame) -> DataFrame:
     """Derive ``dayofweek`` (Monday is 0) where a store sent none, and say so in ``was_derived``."""
     sent = F.col("dayofweek") if "dayofweek" in panel.columns else F.lit(None)

@@ -4,8 +4,8 @@ Missing balances take their place in a frame but are skipped. The mean of nothin
 the spread, a sample standard deviation, is 0 with fewer than two values.
 """
 
-import re
 from collections.abc import Callable, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -28,12 +28,6 @@ def rolling_feature_names(windows: Sequence[int] = ROLLING_WINDOWS) -> list[str]
     return [f"boh_{statistic}_{length}" for length in windows for statistic in ("mean", "std")]
 
 
-def windows_of(features: Sequence[str]) -> list[int]:
-    """The window lengths behind the rolling features among these names."""
-    matches = (re.fullmatch(r"boh_(?:mean|std)_(\d+)", name) for name in features)
-    return sorted({int(match.group(1)) for match in matches if match})
-
-
 def _over_frames(frame: Callable[[int], WindowSpec], windows: Sequence[int]) -> dict[str, Column]:
     value = balance()
     columns = {}
@@ -59,6 +53,24 @@ def roll_snapshots(
     return roll_rows(snapshots, series, ["daydate"], windows)
 
 
+def roll_days(
+    snapshots: DataFrame, days: Sequence[date], windows: Sequence[int], series: Sequence[str]
+) -> DataFrame:
+    """The snapshots of the given days with their features, in one shuffle and one sort.
+
+    Of a series' earlier snapshots, only the few that the first day's frames reach are rolled.
+    """
+    in_order = Window.partitionBy(*series).orderBy("daydate")
+    reached = F.isnull("_last_use") | (F.col("_last_use") >= min(days, default=None))
+    needed = (
+        snapshots.where(F.col("daydate") <= max(days, default=None))
+        .withColumn("_last_use", F.lead("daydate", max(windows) - 1).over(in_order))
+        .where(reached)
+        .drop("_last_use")
+    )
+    return roll_snapshots(needed, windows, series).where(F.col("daydate").isin(list(days)))
+
+
 def roll_calendar_days(snapshots: DataFrame, windows: Sequence[int] = ROLLING_WINDOWS) -> DataFrame:
     """Like ``roll_snapshots``, but over the last N calendar days, so that gaps don't widen frames.
 

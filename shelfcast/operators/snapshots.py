@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import SERIES, SNAPSHOT
+from shelfcast.functions.values import quoted
 from shelfcast.operators.ranking import latest_rows
 
 # Of two versions of a snapshot, the one that is greater in these columns holds. Export rows have
@@ -56,3 +57,15 @@ def newest_versions(versions: DataFrame) -> DataFrame:
 def merged_snapshots(panel: DataFrame, feed: DataFrame) -> DataFrame:
     """One row per snapshot of either table: its winning message, or else its last export row."""
     return newest_versions(export_versions(panel).unionByName(feed_versions(feed)))
+
+
+def snapshots_to_score(panel: DataFrame, feed: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Like ``merged_snapshots``, but other days than these keep only their balance.
+
+    That is all that scoring needs of them, and the nulls cost next to nothing in a shuffle.
+    """
+    versions = export_versions(panel).unionByName(feed_versions(feed))
+    wanted = F.col("daydate").isin(list(days))
+    details = versions.drop(*SNAPSHOT, *VERSION_ORDER, "dailyboh").columns
+    slim = versions.withColumns({name: F.when(wanted, F.col(quoted(name))) for name in details})
+    return newest_versions(slim)

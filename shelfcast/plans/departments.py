@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import run_concurrently
-from shelfcast.config import QUICK_BOOSTING, BoostingSettings, PanelSettings
+from shelfcast.config import BoostingSettings, PanelSettings
 from shelfcast.functions.values import department_name
 from shelfcast.model.boosting import fit_model
 from shelfcast.model.datasets import labelled_splits
@@ -26,7 +26,7 @@ def train_departments(
     panel: DataFrame,
     output_folder: str,
     settings: PanelSettings = PanelSettings(),
-    boosting: BoostingSettings = QUICK_BOOSTING,
+    boosting: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Fit a model on each department's rows alone, and return the labelled hold-out rows scored.
 
@@ -47,7 +47,7 @@ def train_departments(
         training, own = summaries[department], F.col("department") == department
 
         def fit_and_record() -> None:
-            model = fit_model(train.where(own), boosting)
+            model = fit_model(train.where(own), boosting, panel=settings)
             model.save(spark, f"{folder}/model")
             scored = _report(model.score(holdout.where(own)), training.rows, training.mean_label)
             stored = write_output(scored, folder, "predictions")

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.config import QUICK_BOOSTING, BoostingSettings, PanelSettings
+from shelfcast.config import BoostingSettings, PanelSettings
 from shelfcast.errors import NotEnoughTrainingDataError
 from shelfcast.functions.predictions import absolute_error
 from shelfcast.model.boosting import fit_model
@@ -32,7 +32,7 @@ def retrain_latest(
     earlier_runs: DataFrame,
     output_folder: str,
     settings: PanelSettings = PanelSettings(),
-    boosting: BoostingSettings = QUICK_BOOSTING,
+    boosting: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Train on the window that ends on the latest day, and return that window's run record.
 
@@ -60,7 +60,7 @@ def retrain_latest(
     window = merged_snapshots(panel, feed).where(in_window)
 
     train, holdout = labelled_splits(prepare_snapshots(window, settings), settings)
-    model = fit_model(train, boosting)
+    model = fit_model(train, boosting, panel=settings)
     model.save(spark, f"{run_folder}/model")
     write_manifests(build_manifests(series_status(window)), run_folder)
 

@@ -1,5 +1,7 @@
 """Forecasts, risk dates, work lists and alerts for replenishment."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from shelfcast.concurrency import run_concurrently
 from shelfcast.config import MONTH_END, SNAPSHOT
 from shelfcast.operators.forecasts import distinct_forecasts
 from shelfcast.operators.overrides import postprocess
-from shelfcast.operators.snapshots import merged_snapshots
+from shelfcast.operators.snapshots import snapshots_to_score
 from shelfcast.plans import publish
 from shelfcast.plans.forecast import forecast_days, update_risk_dates
 from shelfcast.queries.prerequisites import save_quick_model
@@ -30,12 +32,16 @@ def _deploy(tables: Tables) -> tuple[str, str]:
     return model_path, manifests_path(folder)
 
 
+def _new_days(tables: Tables) -> list[date]:
+    dates = tables.inventory.select("daydate").union(tables.feed.select("daydate"))
+    return sorted(row[0] for row in dates.where(F.col("daydate") > MONTH_END).distinct().collect())
+
+
 def batch_forecast_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the month, then score every later day into its own folder of CSV files."""
     tables = Tables(spark, data_dir)
-    dates = tables.inventory.select("daydate").union(tables.feed.select("daydate"))
-    days = [row.daydate for row in dates.where(F.col("daydate") > MONTH_END).distinct().collect()]
-    snapshots = merged_snapshots(tables.inventory, tables.feed)
+    days = _new_days(tables)
+    snapshots = snapshots_to_score(tables.inventory, tables.feed, days)
     forecasts = forecast_days(snapshots, *_deploy(tables), days, new_folder(spark, "forecasts"))
     return forecasts.select(*SNAPSHOT, "boh_mean_7", "overridden", "pred_days_to_oos")
 

@@ -12,23 +12,28 @@ def run(command: str) -> int:
 
 
 def test_from_a_single_stores_export_to_forecasts(spark, tmp_path):
-    month = panel(spark, *selling_off()).drop("row_id", "storeid")
+    month = panel(spark, *selling_off()).drop("row_id", "storeid", "dayofweek")
     write_inventory_csv(month, f"{tmp_path}/export")
     options = "--series itemsku --windows 2 5 --cutoff 2024-11-20"
     scoring = (
-        f"--input {tmp_path}/export --csv --series itemsku "
+        f"--input {tmp_path}/export --csv "
         f"--model {tmp_path}/run/model --lists {tmp_path}/month/always_zero"
     )
 
     assert run(f"preprocess --input {tmp_path}/export --output {tmp_path}/month {options}") == 0
-    assert run(f"train --input {tmp_path}/month --output {tmp_path}/run --trees 2") == 0
+    training = "--trees 2 --categorical itemsku department"
+    assert run(f"train --input {tmp_path}/month --output {tmp_path}/run {training}") == 0
     assert run(f"forecast {scoring} --output {tmp_path}/forecasts --days 2024-11-30") == 0
     assert run(f"risk-dates {scoring} --output {tmp_path}/risk") == 0
 
     record = spark.read.parquet(f"{tmp_path}/run/run_record").first()
     assert record.hyperparams.n_estimators == 2
     assert record.training_period == "2024-11-01 → 2024-11-20"
-    assert record.numeric_features[-1] == "boh_std_5"
+    assert record.numeric_features[-1] == "boh_std_5" and "dayofweek" in record.numeric_features
+    assert record.categorical_features == ["itemsku", "department"]
+    gains = spark.read.parquet(f"{tmp_path}/run/feature_gains").collect()
+    assert {row.feature for row in gains} == {*record.numeric_features, "itemsku", "department"}
+    assert sum(row.splits for row in gains) > 0
     assert spark.read.parquet(f"{tmp_path}/run/sku_errors").first().skus > 0
     assert list(tmp_path.glob("forecasts/daydate=2024-11-30/*.csv"))
 

@@ -1,26 +1,31 @@
 """The model on small tables whose rule is known: stock falls by the daily sales to 0."""
 
+import json
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfcast.config import BoostingSettings
+from shelfcast.config import BoostingSettings, PanelSettings
 from shelfcast.errors import IncompleteOutputError, MissingColumnsError, NotEnoughTrainingDataError
 from shelfcast.model import inspection, metrics
 from shelfcast.model.boosting import StockoutModel, fit_model
 from shelfcast.model.datasets import labelled_splits
+from shelfcast.model.encoding import learn_encodings
 from shelfcast.model.features import FeatureSet, select_features
 from shelfcast.model.risk import stockout_risk
 from shelfcast.model.validation import CrossValidation, FoldResult, cross_validate
+from shelfcast.operators.snapshots import snapshots_to_score
 from shelfcast.operators.splits import prepare_panel
 from shelfcast.plans import departments, end_to_end
 from shelfcast.plans.experiments import backtest
 from shelfcast.plans.forecast import Forecaster, forecast_days, update_risk_dates
 from shelfcast.plans.publish import publish_manifests
 from shelfcast.plans.retrain import retrain_latest
-from shelfcast.sources import schemas
+from shelfcast.sources import schemas, storage
 from shelfcast.sources.csv_export import write_inventory_csv
 from shelfcast.sources.tables import Tables, small_table
 from shelfcast.sources.versioned import AppendTable
@@ -88,9 +93,84 @@ def test_a_reloaded_model_predicts_the_same(spark, model, saved, splits):
     assert rows_of(again.score(splits.holdout)) == rows_of(model.score(splits.holdout))
 
 
-def test_the_sku_is_split_as_an_unordered_category(splits):
-    by_sku_alone = fit_model(splits.train, TINY, FeatureSet(numeric=()))
-    assert "feature 0 in {" in by_sku_alone.trees.toDebugString
+def test_a_saved_model_brings_its_calendar_and_lacks_no_setting(spark, month, saved, tmp_path):
+    own = PanelSettings(cutoff=nov(20), holidays=(nov(11),), windows=(2,))
+    fitted = fit_model(labelled_splits(prepare_panel(month, own), own).train, TINY, panel=own)
+    fitted.save(spark, str(tmp_path))
+    forecaster = Forecaster.load(spark, str(tmp_path), saved[1])
+    assert forecaster.model.panel == own
+    flags = forecaster.predict_days(month, [nov(11), nov(28)]).select("daydate", "is_holiday")
+    assert rows_of(flags.distinct()) == [(nov(11), 1), (nov(28), 0)]
+
+    recipe = json.loads((tmp_path / "model.json").read_text())
+    del recipe["panel"]["holidays"]
+    storage.write_document(spark, f"{tmp_path}/model.json", recipe)
+    with pytest.raises(IncompleteOutputError, match="holidays"):
+        StockoutModel.load(spark, str(tmp_path))
+
+
+def test_encodings_leave_out_a_training_rows_own_series(spark):
+    rows = [(1, 7, 8), (1, 7, 7), (2, 7, 3), (1, 8, 2)]
+    train = small_table(spark, rows, "storeid long, itemsku long, days_to_oos int")
+    encodings = learn_encodings(train, ["itemsku"])
+    assert_same_rows(
+        encodings.encode_training(train, ["storeid", "itemsku"]).drop("days_to_oos").distinct(),
+        [(1, 7, 1, 53 / 11), (2, 7, 2, 65 / 12), (1, 8, 0, 5.0)],
+    )
+    later = encodings.encode(small_table(spark, [("7",), ("9",), (None,)], "itemsku string"))
+    assert_same_rows(later, [("7", 3, 68 / 13), ("9", 0, 5.0), (None, 0, 5.0)])
+
+
+@pytest.fixture(scope="module")
+def assortment(spark):
+    """36,000 rows of 1,200 SKUs in 30 stores. Nothing but the SKU tells the label."""
+    return spark.range(36_000).selectExpr(
+        "id AS row_id",
+        "id % 1200 AS itemsku",
+        "id DIV 1200 AS storeid",
+        "pmod(xxhash64(id), 5000) AS mdq",
+        "CAST(pmod(xxhash64(id % 1200, 1), 21) AS INT) AS days_to_oos",
+    )
+
+
+def test_each_of_many_skus_has_its_own_effect_and_unseen_ones_get_the_mean(assortment):
+    settings = BoostingSettings(trees=3, learning_rate=0.5, max_depth=4)
+    fitted = fit_model(assortment.where("storeid > 0"), settings, FeatureSet(("mdq",)))
+    new_store = assortment.where("storeid = 0")
+    assert metrics.mean_error(fitted.score(new_store)).first().mae < 0.5
+    unseen = fitted.score(new_store.withColumn("itemsku", F.col("itemsku") + 5000))
+    assert unseen.where("pred BETWEEN 8.5 AND 11.5").count() == 1200
+
+
+def test_a_fit_depends_on_neither_the_cores_nor_the_layout_of_its_input(assortment, monkeypatch):
+    rows = assortment.withColumn("days_to_oos", F.expr("days_to_oos + CAST(mdq / 300 AS INT)"))
+
+    def predictions(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        fitted = fit_model(rows.repartition(cores), TINY)
+        return fitted.score(rows.where("storeid < 3")).select("row_id", "pred")
+
+    assert_same_rows(predictions(2), predictions(8))
+
+
+def test_the_full_model_learns_a_rule_that_a_single_tree_cannot(spark):
+    rows = spark.range(2000).selectExpr(
+        "id AS itemsku",
+        "1L AS storeid",
+        "pmod(xxhash64(id), 60) AS dailyboh",
+        "pmod(xxhash64(id, 1), 60) AS shippedquantity",
+        "2 + pmod(xxhash64(id, 2), 4) AS avg_sales_last7",
+        "CAST((dailyboh + shippedquantity) / avg_sales_last7 AS INT) AS days_to_oos",
+    )
+
+    def held_out_error(settings):
+        fitted = fit_model(rows.where("itemsku >= 400"), settings)
+        assert fitted.trees.getNumTrees == settings.trees
+        return metrics.mean_error(fitted.score(rows.where("itemsku < 400"))).first().mae
+
+    full = BoostingSettings()
+    assert full.trees == 500
+    assert held_out_error(full) < 0.8 < 2 < held_out_error(replace(full, trees=1))
 
 
 def test_a_single_row_is_enough_to_fit(splits):
@@ -131,6 +211,12 @@ def test_effects_lead_from_the_mean_label_to_the_prediction(saved, splits):
     assert empty_shelves.agg(F.max("effect_days")).first()[0] < 0
 
 
+def test_a_forecast_without_any_effect_is_still_explained(spark, splits, tmp_path):
+    fit_model(splits.train.withColumn("days_to_oos", F.lit(3)), TINY).save(spark, str(tmp_path))
+    explained = inspection.explain_predictions(str(tmp_path), splits.holdout, ["row_id"])
+    assert rows_of(explained.select("pred", "feature")) == [(3.0, None)] * splits.holdout.count()
+
+
 def test_the_error_curve_ends_at_the_errors_of_the_model(model, splits):
     curve = inspection.error_curve(model, *splits).orderBy("trees").collect()
     squared = F.pow(F.col("pred") - F.col("days_to_oos"), 2)
@@ -177,6 +263,14 @@ def test_daily_files_have_headers_and_ignore_later_days(month, saved, tmp_path):
         forecast_days(month.drop("mdq"), *saved, [nov(27)], str(tmp_path))
 
 
+def test_scoring_days_scans_each_input_once(spark, small_dir, saved, capsys):
+    tables, days = Tables(spark, small_dir), [nov(33)]
+    snapshots = snapshots_to_score(tables.inventory, tables.feed, days)
+    Forecaster.load(spark, *saved).predict_days(snapshots, days).explain("formatted")
+    plan = capsys.readouterr().out
+    assert (plan.count("inventory_daily.parquet"), plan.count("inventory_feed.parquet")) == (1, 1)
+
+
 def test_the_risk_table_changes_only_with_its_input(spark, month, saved, tmp_path):
     first = rows_of(update_risk_dates(month, *saved, str(tmp_path)))
     assert rows_of(update_risk_dates(month, *saved, str(tmp_path))) == first
@@ -232,11 +326,11 @@ def test_only_unfinished_departments_are_trained(spark, tmp_path, monkeypatch):
     table = panel(spark, *selling_off(), series(999, [2, 0], start=27, department="new"))
     fitted = []
 
-    def fit(train, settings):
+    def fit(train, settings, panel):
         fitted.append(train.first().department)
         if fitted.count("ice/cold") == 1 and train.first().department == "ice/cold":
             raise InterruptedError
-        return fit_model(train, settings)
+        return fit_model(train, settings, panel=panel)
 
     monkeypatch.setattr(departments, "fit_model", fit)
     with pytest.raises(InterruptedError):
