@@ -47,14 +47,17 @@ class UrlModel:
 
     def block_probability(self) -> Column:
         """The model's answer for columns ``host`` and ``path``."""
+
+        def margin(weights: Column) -> Column:
+            return F.aggregate(
+                _hashed_grams(self.gram_sizes),
+                F.lit(self.intercept),
+                lambda total, gram: total + weights[F.pmod(F.hash(gram), F.size(weights))],
+            )
+
         # One text that Spark folds into a constant array is far cheaper than a literal per weight.
-        weights = F.split(F.lit(",".join(map(repr, self.weights))), ",").cast("array<double>")
-        margin = F.aggregate(
-            _hashed_grams(self.gram_sizes),
-            F.lit(self.intercept),
-            lambda total, gram: total + weights[F.pmod(F.hash(gram), F.lit(len(self.weights)))],
-        )
-        return 1 / (1 + F.exp(-margin))
+        table = F.split(F.lit(",".join(map(repr, self.weights))), ",").cast("array<double>")
+        return 1 / (1 + F.exp(-let(table, margin)))
 
 
 def split_urls(pages: DataFrame) -> DataFrame:
