@@ -8,8 +8,10 @@ WITH needed AS (
     WHERE feature <> 'is_holiday' AND NOT regexp_matches(feature, '^boh_(mean|std)_')
 ),
 files AS (
-    SELECT file_name, coalesce(columns_named, []) AS found, (SELECT wanted FROM needed) AS wanted
-    FROM (SELECT DISTINCT file_name FROM export_lines) LEFT JOIN headers USING (file_name)
+    SELECT file_name, coalesce([lower(f) FOR f IN fields], []) AS found,
+        (SELECT wanted FROM needed) AS wanted
+    FROM (SELECT DISTINCT file_name FROM export_lines)
+    LEFT JOIN (SELECT * FROM split_lines WHERE line_no = 1) USING (file_name)
 )
 SELECT file_name,
     list_sort([c FOR c IN wanted IF NOT list_contains(found, c)]) AS missing_columns,

@@ -69,7 +69,10 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 
 def check_model_columns(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per file, the columns it lacks or has in excess of the newest model's raw features."""
+    """Per file, the columns it lacks or has in excess of the newest model's raw features.
+
+    A file whose first line is absent, or broken in its quoting, has no columns.
+    """
     features = F.array_compact(F.concat("numeric_features", "categorical_features"))
     tidy = F.transform(features, lambda name: F.lower(F.trim(name)))
     raw = newest_run(runs).select(F.filter(tidy, lambda name: ~name.rlike(_DERIVED_FEATURE)))
@@ -81,10 +84,11 @@ def check_model_columns(lines: DataFrame, runs: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(F.count_if(export_lines.is_data_line()).alias("data_lines"))
     )
+    names = F.coalesce(text.csv_fields(F.lower("header")), F.array())
     missing = F.sort_array(F.array_except("needed", "names"))
     return (
         line_counts.join(headers, "file_name", "left")
-        .withColumns({"names": F.coalesce("names", F.array()), "needed": needed})
+        .withColumns({"names": names, "needed": needed})
         .select(
             "file_name",
             missing.alias("missing_columns"),
