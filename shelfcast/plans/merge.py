@@ -5,6 +5,8 @@ newer one. So deliveries can come in any order and any number of times, and a jo
 simply applies its last delivery again.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from shelfcast.config import SERIES, SNAPSHOT, PanelSettings
 from shelfcast.operators import snapshots
 from shelfcast.operators.snapshots import VERSION_ORDER
 from shelfcast.operators.splits import prepare_snapshots
+from shelfcast.sources.daily import DailyTable
+from shelfcast.sources.sinks import scratch_tables
 from shelfcast.sources.tables import nan_to_null
 from shelfcast.sources.versioned import AppendTable, UpsertTable
 
@@ -43,17 +47,20 @@ class InventoryStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = UpsertTable(spark, f"{folder}/inventory", SNAPSHOT, partition_by="daydate")
+        self.table = DailyTable(spark, f"{folder}/inventory")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", ["message_id"])
 
     def initialise(self, panel: DataFrame) -> None:
         """Start the table from an export, unless it has been started before."""
         if not self.table.exists():
             rows = snapshots.export_versions(snapshots.latest_snapshots(panel))
-            self.table.upsert(nan_to_null(rows).withColumn("action", F.lit("kept")))
+            self.table.replace_days(nan_to_null(rows).withColumn("action", F.lit("kept")))
 
     def apply(self, delivery: DataFrame) -> None:
-        """Merge a delivery of messages, all of it or none. The winner replaces the whole row."""
+        """Merge a delivery of messages, all of it or none. The winner replaces the whole row.
+
+        Only the days on which a snapshot changes are rewritten.
+        """
         run_concurrently(
             delivery.sparkSession,
             [lambda: self._merge(delivery), lambda: quarantine_unusable(delivery, self.quarantine)],
@@ -61,7 +68,7 @@ class InventoryStore:
 
     def _merge(self, delivery: DataFrame) -> None:
         offered = snapshots.feed_versions(delivery)
-        stored = self.table.read(matching=offered.select(*SNAPSHOT)).select(
+        stored = self.table.read_days(_days_of(offered)).select(
             *SNAPSHOT,
             F.struct(*VERSION_ORDER).alias("_stored"),
             (F.col("action") != "inserted").alias("_exported"),
@@ -73,7 +80,16 @@ class InventoryStore:
             .withColumn("action", F.when(F.col("_exported"), "updated").otherwise("inserted"))
             .drop("_stored", "_exported")
         )
-        self.table.upsert(nan_to_null(newer))
+        with scratch_tables(delivery.sparkSession, "delivery") as store:
+            changes = store(nan_to_null(newer))
+            if days := _days_of(changes):
+                stored = self.table.read_days(days)
+                unchanged = stored.join(changes, list(SNAPSHOT), "left_anti").select(stored["*"])
+                self.table.replace_days(unchanged.unionByName(changes, allowMissingColumns=True))
+
+
+def _days_of(rows: DataFrame) -> list[date]:
+    return rows.agg(F.collect_set("daydate")).first()[0]
 
 
 class FeatureStore:
@@ -86,7 +102,7 @@ class FeatureStore:
     def __init__(
         self, spark: SparkSession, path: str, settings: PanelSettings = PanelSettings()
     ) -> None:
-        self.table = UpsertTable(spark, path, SNAPSHOT)
+        self.table = UpsertTable(spark, path, SNAPSHOT, cluster_by=SERIES)
         self.settings = settings
 
     def initialise(self, panel: DataFrame) -> None:
@@ -103,8 +119,7 @@ class FeatureStore:
         One correction can create, move or withdraw a stock-out, and so relabel earlier days.
         """
         offered = snapshots.newest_versions(snapshots.feed_versions(delivery).select(*_BALANCES))
-        touched = delivery.select(*SERIES).distinct()
-        stored = self.table.history().join(touched, list(SERIES), "left_semi")
+        stored = self.table.history(matching=delivery.select(*SERIES))
         content = F.struct(*stored.drop(*SNAPSHOT, "_version").columns)
 
         # Each side holds a bounded number of rows per snapshot, so whole series can go to one task

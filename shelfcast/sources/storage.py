@@ -6,7 +6,7 @@ Paths go through Hadoop's file system layer, so they can be local, HDFS or objec
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -45,6 +45,25 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+class OwnFolders:
+    """The folders that one writer has made, so that it can remove those it no longer needs."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: set[str] = set()
+
+    def add(self, folders: Iterable[str]) -> None:
+        """Note folders that the writer has just made."""
+        self._folders.update(folders)
+
+    def keep_only(self, needed: Iterable[str]) -> None:
+        """Remove the noted folders that aren't among these."""
+        for folder in self._folders - set(needed):
+            file_system, location = _resolve(self._spark, folder)
+            file_system.delete(location, True)
+            self._folders.remove(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into shared storage, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -65,6 +84,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def list_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The numbers that follow the prefix in a folder's names, in ascending order."""
+    names = list_names(spark, folder)
+    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+
+
 def fingerprint(spark: SparkSession, path: str) -> int | None:
     """A number that changes with the names, sizes or times of the files at a path."""
     files = spark.read.format("binaryFile").load(path)

@@ -21,6 +21,7 @@ from shelfcast.sources import storage
 # few versions to read, and each row is rewritten only a few times, however long a job runs.
 VERSIONS_PER_MERGE = 8
 _PREFIX = "version="
+_BUCKET, _BUCKETS = "_bucket", 1024
 
 
 @dataclass(frozen=True)
@@ -34,15 +35,27 @@ class Version:
 
 
 class VersionedTable:
-    """The versions of a table whose rows are identified by ``keys``."""
+    """The versions of a table whose rows are identified by ``keys``.
+
+    With ``cluster_by``, the files are sorted by a hash bucket of those columns, so that a search
+    for a few of their values skips most of every file. Versions that this object wrote and later
+    merged away are removed at its next write.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        partition_by: str | None = None,
+        cluster_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.partition_by = partition_by
+        self.cluster_by = list(cluster_by)
+        self._own = storage.OwnFolders(spark)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -50,10 +63,8 @@ class VersionedTable:
 
     def live_versions(self) -> list[Version]:
         """The versions that make up the table, oldest first. Other folders are no longer read."""
-        names = storage.list_names(self.spark, self.path)
-        numbers = [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
         live = []
-        for number in sorted(numbers, reverse=True):
+        for number in reversed(storage.list_numbers(self.spark, self.path, _PREFIX)):
             if live and number >= live[-1].first:
                 continue
             commit = storage.read_document(self.spark, f"{self._folder(number)}/_commit.json")
@@ -62,9 +73,9 @@ class VersionedTable:
                 live.append(Version(number, commit["first"], commit["writes"], schema))
         return live[::-1]
 
-    def history(self) -> DataFrame:
-        """Every stored row with its ``_version``, replaced ones included. It needs no shuffle."""
-        return self._stack(self.live_versions())
+    def history(self, matching: DataFrame) -> DataFrame:
+        """Like ``read``, but with each row's ``_version``, and replaced rows included."""
+        return self._match(self._stack(self.live_versions()), matching).drop(_BUCKET)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match a table of some of the key columns.
@@ -73,7 +84,7 @@ class VersionedTable:
         """
         live = self.live_versions()
         rows = self._stack(live) if matching is None else self._match(self._stack(live), matching)
-        return (self._current(rows) if len(live) > 1 else rows).drop("_version")
+        return (self._current(rows) if len(live) > 1 else rows).drop("_version", _BUCKET)
 
     def compact(self) -> str:
         """Merge all versions into one, and return its folder, which is a plain Parquet table."""
@@ -86,9 +97,12 @@ class VersionedTable:
     def _add(self, rows: DataFrame) -> DataFrame:
         """Write the next version and return its rows. No rows make no version, except the first."""
         live = self.live_versions()
+        self._own.keep_only(self._folder(one.number) for one in live)
+        if self.cluster_by:
+            rows = rows.withColumn(_BUCKET, self._bucket())
         number = live[-1].number + 1 if live else 0
         version = Version(number, first=number, writes=1, schema=rows.schema)
-        written = self._write(rows, version)
+        written = self._write(rows, version).drop(_BUCKET)
         if live and written.isEmpty():
             return written
         self._commit(version)
@@ -109,12 +123,15 @@ class VersionedTable:
     def _write(self, rows: DataFrame, version: Version) -> DataFrame:
         partitions = [self.partition_by] if self.partition_by else []
         arranged = rows.hint("rebalance", *partitions) if partitions else rows
+        if self.cluster_by:
+            arranged = arranged.sortWithinPartitions(*partitions, _BUCKET)
         (
             arranged.write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy(*partitions)
             .parquet(self._folder(version.number))
         )
+        self._own.add([self._folder(version.number)])
         return self._load(version)
 
     def _commit(self, version: Version) -> None:
@@ -124,6 +141,10 @@ class VersionedTable:
     def _folder(self, number: int) -> str:
         return f"{self.path}/{_PREFIX}{number}"
 
+    def _bucket(self) -> Column:
+        as_text = (F.col(name).cast("string") for name in self.cluster_by)
+        return F.pmod(F.xxhash64(*as_text), F.lit(_BUCKETS)).cast("int")
+
     def _load(self, version: Version) -> DataFrame:
         rows = self.spark.read.schema(version.schema).parquet(self._folder(version.number))
         return rows.selectExpr(*map(quoted, version.schema.names))
@@ -139,6 +160,9 @@ class VersionedTable:
         if self.partition_by in matching.columns:
             partitions = [row[0] for row in matching.select(self.partition_by).distinct().collect()]
             rows = rows.where(F.col(self.partition_by).isin(partitions))
+        if self.cluster_by and set(self.cluster_by) <= set(matching.columns):
+            buckets = matching.agg(F.collect_set(self._bucket())).first()[0]
+            rows = rows.where(f"{_BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})")
         # As a struct, the key lets Spark split a hot group; see ``operators.joins.look_up``.
         packed = F.struct(*matching.columns)
         wanted = matching.distinct().select(packed.alias("_wanted"))

@@ -65,7 +65,7 @@ def track_alert_outcomes(
     stockouts = zero_stock_rows(feed.where(names_a_snapshot())).select(*SNAPSHOT, "dailyboh")
     events = alerts.unionByName(stockouts, allowMissingColumns=True).where(F.col("daydate") > after)
 
-    facts = AppendTable(spark, f"{target.folder}/facts", SERIES)
+    facts = AppendTable(spark, f"{target.folder}/facts", SERIES, cluster_by=SERIES)
     result = UpsertTable(spark, f"{target.folder}/result", ["forecast_id"])
 
     def settle(batch: DataFrame, _: int) -> None:

@@ -73,6 +73,7 @@ class GroupSummary:
         summarise: Turns all facts of some groups into their rows. After a stop, the facts of a
             batch can be there twice, which must make no difference.
         day: A date in the scope to store the facts by, so that a batch reads only its own days.
+            Without one, they are clustered by the scope.
         name: The table's folder within the target's.
     """
 
@@ -88,7 +89,8 @@ class GroupSummary:
     ) -> None:
         self.rows, self.target = rows, target
         self.digest, self.summarise = digest, summarise
-        self.facts = AppendTable(rows.sparkSession, f"{target.folder}/facts", scope, day)
+        clusters = () if day else scope
+        self.facts = AppendTable(rows.sparkSession, f"{target.folder}/facts", scope, day, clusters)
         self.table = UpsertTable(rows.sparkSession, f"{target.folder}/{name}", scope)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> DataFrame:

@@ -89,13 +89,14 @@ def track_rolling_features(
     the export's own days, also revises the rows that follow it.
     """
     spark = feed.sparkSession
-    facts = AppendTable(spark, f"{target.folder}/facts", SERIES)
+    facts = AppendTable(spark, f"{target.folder}/facts", SERIES, cluster_by=SERIES)
     result = UpsertTable(spark, f"{target.folder}/result", SNAPSHOT)
 
     def revise(arrived: DataFrame) -> None:
         touched = arrived.groupBy(*SERIES).agg(F.min("daydate").alias("since"))
         # Each batch stored a snapshot at most once, so a whole series can go to one task.
-        versions = facts.read().join(touched, list(SERIES)).repartition(*SERIES)
+        known = facts.read(matching=arrived.select(*SERIES))
+        versions = known.join(touched, list(SERIES)).repartition(*SERIES)
         result.upsert(
             roll_snapshots(newest_versions(versions), windows)
             .where((F.col("daydate") > after) & (F.col("daydate") >= F.col("since")))

@@ -132,6 +132,26 @@ def test_recent_versions_merge_and_older_ones_stay(spark, pairs, tmp_path, monke
         assert len(table.live_versions()) == 1
 
 
+def test_a_writer_retires_its_own_merged_versions_and_no_others(spark, pairs, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "VERSIONS_PER_MERGE", 2)
+    AppendTable(spark, str(tmp_path), ["key"]).append(pairs((0, "earlier run")))
+    table = AppendTable(spark, str(tmp_path), ["key"])
+    for key in (1, 2):
+        table.append(pairs((key, "this run")))
+    assert sorted(path.name[-1] for path in tmp_path.glob("version=*")) == ["0", "2", "3"]
+    assert table.read().count() == 3
+
+
+def test_a_search_for_one_series_skips_most_of_a_clustered_table(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    table = AppendTable(spark, str(tmp_path), SERIES, cluster_by=SERIES)
+    table.append(spark.range(0, 600_000, 1, 1).selectExpr("1L AS storeid", "id % 20000 AS itemsku"))
+    found = table.read(matching=small_table(spark, [(1, 77)], "storeid long, itemsku long"))
+    assert found.collect() == [(1, 77)] * 30
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 30 <= scan.metrics().apply("numOutputRows").value() <= 60_000
+
+
 def test_a_fingerprint_changes_with_the_files(spark, tmp_path):
     (tmp_path / "export.csv").write_text("a")
     before = storage.fingerprint(spark, str(tmp_path))
