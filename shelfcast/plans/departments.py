@@ -31,8 +31,9 @@ def train_departments(
     """Fit a model on each department's rows alone, and return the labelled hold-out rows scored.
 
     Every fit is a distributed job of its own, so one large department holds up no task.
-    Departments that finished before a stop are not trained again. ``baseline_pred`` is the
-    department's mean training label; it and ``pred`` are null where nothing could be trained.
+    A department that has finished is trained again only if one of its rows or a setting changed.
+    ``baseline_pred`` is the department's mean training label; it and ``pred`` are null where
+    nothing could be trained.
     """
     spark = panel.sparkSession
     prepared = prepare_labelled_rows(panel.withColumn("department", department_name()), settings)
@@ -41,6 +42,8 @@ def train_departments(
         department: TrainingSummary(*figures)
         for department, *figures in train.groupBy("department").agg(*training_figures()).collect()
     }
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20, 0)")
+    contents = dict(train.union(holdout).groupBy("department").agg(F.sum(row_hash)).collect())
 
     def train_department(department: str) -> str:
         folder = f"{output_folder}/department={quote(department, safe='')}"
@@ -53,7 +56,7 @@ def train_departments(
             stored = write_output(scored, folder, "predictions")
             write_output(run_record(spark, model, training, stored), folder, "run_record")
 
-        inputs = {"training": asdict(training), **asdict(settings), **asdict(boosting)}
+        inputs = {"rows": contents[department], **asdict(settings), **asdict(boosting)}
         run_stages(spark, folder, inputs, {"train": fit_and_record})
         return f"{folder}/predictions"
 

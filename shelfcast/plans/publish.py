@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import week_start
 from shelfcast.operators.forecasts import evaluable_forecasts
 from shelfcast.operators.labels import series_status
 from shelfcast.operators.snapshots import latest_snapshots
@@ -30,19 +31,22 @@ def publish_availability(
 ) -> DataFrame:
     """Write the availability per store for the given days, or for all; other days stay."""
     snapshots = latest_snapshots(_on_days(panel, days))
-    return replace_days(availability.availability(snapshots, ["storeid", "daydate"]), path)
+    shares = availability.availability(snapshots, ["storeid", "daydate"])
+    return replace_days(shares, path, days=days or ())
 
 
 def publish_stockout_summaries(
     panel: DataFrame, path: str, days: Sequence[date] | None = None
 ) -> DataFrame:
     """Write the stock-out sketch per store for the given days, or for all; other days stay."""
-    return replace_days(sketches.daily_stockout_summaries(_on_days(panel, days)), path)
+    summaries = sketches.daily_stockout_summaries(_on_days(panel, days))
+    return replace_days(summaries, path, days=days or ())
 
 
 def publish_alerts(log: DataFrame, overrides: DataFrame, path: str) -> DataFrame:
     """Write the current alerts under their ``as_of`` day, in place of any for that same day."""
-    return replace_days(replenishment.alerts(log, overrides), path, day="as_of")
+    as_of = [row[0] for row in log.agg(F.max("daydate")).dropna().collect()]
+    return replace_days(replenishment.alerts(log, overrides), path, day="as_of", days=as_of)
 
 
 def publish_risk_history(log: DataFrame, path: str) -> DataFrame:
@@ -51,10 +55,19 @@ def publish_risk_history(log: DataFrame, path: str) -> DataFrame:
 
 
 def publish_weekly_errors(log: DataFrame, panel: DataFrame, path: str) -> DataFrame:
-    """Upsert each run's weekly error, so that outcomes known later revise earlier weeks."""
-    table = UpsertTable(log.sparkSession, path, ["run_id", "week_start"])
-    table.upsert_changed(accuracy.weekly_errors(evaluable_forecasts(log, panel)))
-    return table.read()
+    """Upsert each run's weekly error, so that outcomes known later revise earlier weeks.
+
+    A stored week that the log covers, but that has no evaluable forecast left, is withdrawn: the
+    table then holds it with 0 forecasts, and it isn't returned.
+    """
+    keys = ["run_id", "week_start"]
+    table = UpsertTable(log.sparkSession, path, keys)
+    errors = accuracy.weekly_errors(evaluable_forecasts(log, panel))
+    if table.exists():
+        covered = table.read(matching=log.select("run_id", week_start().alias("week_start")))
+        errors = covered.select(*keys).join(errors, keys, "full").fillna({"forecasts": 0})
+    table.upsert_changed(errors)
+    return table.read().where(F.col("forecasts") > 0)
 
 
 def publish_retraining_advice(

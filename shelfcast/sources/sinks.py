@@ -1,12 +1,13 @@
 """Plain output tables that a rerun replaces, whole or day by day."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources.storage import new_folder, temporary_folder
+from shelfcast.sources.storage import list_names, new_folder, temporary_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -50,14 +51,20 @@ def write_output(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def replace_days(
-    rows: DataFrame, path: str, day: str = "daydate", file_format: str = "parquet"
+    rows: DataFrame,
+    path: str,
+    day: str = "daydate",
+    file_format: str = "parquet",
+    days: Sequence[date] = (),
 ) -> DataFrame:
     """Write one folder per value of ``day``, and return the whole table.
 
-    Days that the rows don't hold are left as they are. Rebalancing gives each day few files of
-    even size, and spreads a large day over many tasks.
+    The listed ``days`` are replaced even if no row has them. Other days that the rows don't hold
+    are left as they are. Rebalancing gives each day few files of even size, and spreads a large
+    day over many tasks.
     """
-    options = CSV_OPTIONS if file_format == "csv" else {}
+    spark, options = rows.sparkSession, CSV_OPTIONS if file_format == "csv" else {}
+    earlier = {folder: list_names(spark, folder) for folder in (f"{path}/{day}={d}" for d in days)}
     (
         rows.hint("rebalance", day)
         .write.mode("overwrite")
@@ -65,5 +72,9 @@ def replace_days(
         .partitionBy(day)
         .save(path, file_format)
     )
-    stored = rows.sparkSession.read.load(path, file_format, rows.schema, **options)
+    for folder, files in earlier.items():
+        # Every write names its files anew, so the same names mean that the day got no rows.
+        if files and files == list_names(spark, folder):
+            rows.drop(day).limit(0).write.save(folder, file_format, "overwrite", **options)
+    stored = spark.read.load(path, file_format, rows.schema, **options)
     return stored.select(*rows.columns)

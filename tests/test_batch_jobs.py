@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.config import SNAPSHOT, PanelSettings
 from shelfcast.errors import MissingColumnsError, UnreadableExportError
@@ -17,11 +18,13 @@ from shelfcast.plans.stages import run_stages
 from shelfcast.sources import schemas, storage
 from shelfcast.sources.csv_export import write_inventory_csv
 from shelfcast.sources.manifests import listed_series, read_manifests
-from shelfcast.sources.tables import Tables
+from shelfcast.sources.tables import Tables, small_table
 from tests.awkward_tables import LINE_STATUSES
 from tests.builders import WORKED_EXAMPLE, forecast, frame, message, nov, panel, series
 from tests.comparison import assert_matches_sql, rows_of
 
+HEADER = "storeid,itemsku,daydate,dailyboh"
+
 
 def files_in(folder) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("part-*")}
@@ -55,6 +58,8 @@ def test_preprocessing_writes_both_splits_and_a_rerun_replaces_them(spark, tmp_p
         ("storeid,itemsku,daydate,dailyboh\n1,1,2024-11-31,4", UnreadableExportError, "2024-11-31"),
         ("storeid,itemsku,daydate,dailyboh\n1,1,,4", UnreadableExportError, "daydate"),
         ("storeid,itemsku,daydate,dailyboh\n1,1,2024-11-01,few", UnreadableExportError, "few"),
+        (f"{HEADER},ooscount\n1,1,2024-11-01,4,2.7", UnreadableExportError, r"ooscount \[2.7\]"),
+        (f"{HEADER},aisle\n1,1,2024-11-01,4,{2**63}", UnreadableExportError, "aisle"),
     ],
 )
 def test_a_faulty_export_stops_before_any_output(spark, tmp_path, text, error, hint):
@@ -98,6 +103,15 @@ def test_exports_load_once_with_all_columns_and_a_quarantine(spark, awkward_dir,
     assert rows_of(headless) == [("headless.csv", 2, "10,3,2024-10-01,1", "bad_header")]
 
 
+def test_files_without_a_header_add_no_column_and_are_quarantined(spark, tmp_path):
+    rows = [(f"{n}.csv", line, f"{line},{n},2024-10-01,0.{n}") for n in range(100) for line in (1, 2)]
+    rows += [("good.csv", 1, f"{HEADER},mdq"), ("good.csv", 2, "1,1,2024-10-01,4,2")]
+    store = ExportStore(spark, str(tmp_path))
+    store.load(small_table(spark, rows, "file_name string, line_no long, raw_text string"))
+    assert store.records.read().columns == ["file_name", "line_no", *HEADER.split(","), "mdq"]
+    assert rows_of(store.quarantine.read().select("reason")) == [("bad_header",)] * 100
+
+
 def overlapping_deliveries(feed):
     """The feed out of order, with some messages in two deliveries."""
     return [feed.where("message_id >= 150"), feed.limit(0), feed.where("message_id < 250")]
@@ -122,6 +136,25 @@ def test_merging_ignores_order_repeats_and_stops(spark, awkward_dir, tmp_path, m
     assert sorted(row.message_id for row in store.quarantine.read().collect()) == sorted(unusable)
 
 
+def test_small_deliveries_rewrite_only_their_day_and_retire_its_old_files(spark, tmp_path, capsys):
+    store = InventoryStore(spark, str(tmp_path))
+    store.initialise(panel(spark, *WORKED_EXAMPLE))
+
+    def files(touched):
+        stored = files_in(tmp_path / "inventory").items()
+        return {file: time for file, time in stored if ("2024-11-26" in str(file)) == touched}
+
+    untouched = files(touched=False)
+    for number in range(10):
+        store.apply(frame(spark, [message(number, number, 1, day=26, boh=number)], schemas.FEED))
+    assert files(touched=False) == untouched and len(files(touched=True)) == 2
+    table = store.table.read()
+    assert table.count() == 39
+    assert rows_of(table.where("action = 'updated'").select("itemsku", "dailyboh")) == [(1, 9.0)]
+    table.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_refreshed_features_equal_a_rebuild(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
     store = FeatureStore(spark, str(tmp_path))
@@ -182,6 +215,23 @@ def test_later_outcomes_revise_earlier_weeks(spark, tmp_path):
     assert len(list(tmp_path.rglob("_commit.json"))) == 2
 
 
+def test_a_week_whose_only_stockout_is_corrected_away_is_withdrawn(spark, tmp_path):
+    log = frame(spark, [forecast(1, 1, 23, 2.0), forecast(2, 2, 25, 4.0)], schemas.FORECASTS)
+    early = panel(spark, series(1, [3, 0]), series(2, [5, 5, 5, 0]))
+    corrected = early.withColumn("dailyboh", F.expr("IF(itemsku = 1, 3, dailyboh)"))
+    assert publish.publish_weekly_errors(log, early, str(tmp_path)).count() == 2
+    rerun = publish.publish_weekly_errors(log, corrected, str(tmp_path))
+    assert rows_of(rerun) == [(1, nov(25), 1, 3.0, None)]
+
+
+def test_a_rescore_withdraws_the_days_only_alert(spark, tmp_path):
+    nothing_listed = small_table(spark, [], "storeid long, itemsku string")
+    issued = [forecast(1, 1, 23, 1.0), forecast(2, 1, 23, 20.0, hour=1)]
+    for known, expected in ((1, 1), (2, 0)):
+        log = frame(spark, issued[:known], schemas.FORECASTS)
+        assert publish.publish_alerts(log, nothing_listed, str(tmp_path)).count() == expected
+
+
 def test_alerts_and_decisions_are_not_recorded_twice(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
 

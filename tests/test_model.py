@@ -347,6 +347,16 @@ def test_only_unfinished_departments_are_trained(spark, tmp_path, monkeypatch):
     ]
 
 
+def test_a_department_with_new_holdout_rows_is_scored_again(month, tmp_path):
+    def run(rows, folder):
+        return departments.train_departments(rows, f"{tmp_path}/{folder}", boosting=TINY)
+
+    dairy = month.where("itemsku % 2 = 1")
+    fewer = run(dairy.where("daydate <> '2024-11-27' OR dailyboh = 0"), "rerun").count()
+    fresh = rows_of(run(dairy, "fresh"))
+    assert rows_of(run(dairy, "rerun")) == fresh and len(fresh) > fewer
+
+
 def test_each_window_is_retrained_and_recorded_once(spark, month, small_dir, tmp_path):
     earlier = Tables(spark, small_dir).runs
     last_id = earlier.agg(F.max("run_id")).first()[0]
