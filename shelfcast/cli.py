@@ -16,9 +16,12 @@ from shelfcast.model.boosting import read_recipe
 from shelfcast.model.features import CATEGORICAL
 from shelfcast.operators.snapshots import latest_snapshots, snapshots_to_score
 from shelfcast.operators.splits import HOLDOUT, TRAIN
+from shelfcast.plans.cycle import run_cycle
 from shelfcast.plans.end_to_end import predict_holdout_from_export
 from shelfcast.plans.forecast import forecast_days, update_risk_dates
+from shelfcast.plans.months import train_on_months
 from shelfcast.plans.preprocess import PreparedMonth, preprocess_export
+from shelfcast.plans.saved_runs import refit_run, score_from_run
 from shelfcast.plans.train import train_from_splits
 from shelfcast.queries.catalogue import all_queries
 from shelfcast.session import build_session
@@ -78,6 +81,23 @@ def _train(spark: SparkSession, args: Arguments) -> None:
     record.show(vertical=True, truncate=False)
 
 
+def _train_months(spark: SparkSession, args: Arguments) -> None:
+    """Train one model on several Parquet tables, each of inventory rows or of raw export lines."""
+    months = [spark.read.parquet(path) for path in (args.input, *args.earlier)]
+    record = train_on_months(months, args.output, _panel_settings(args), _boosting_settings(args))
+    record.show(vertical=True, truncate=False)
+
+
+def _score(spark: SparkSession, args: Arguments) -> None:
+    """Score the rows after a saved run's cut-off, with that run's own settings."""
+    score_from_run(args.saved_run, _read_panel(spark, args), args.output).show()
+
+
+def _refit(spark: SparkSession, args: Arguments) -> None:
+    """Train a saved run's model again, with that run's own settings."""
+    refit_run(args.saved_run, _read_panel(spark, args), args.output).show()
+
+
 def _end_to_end(spark: SparkSession, args: Arguments) -> None:
     """Go from a CSV export to hold-out predictions, resuming after a stop."""
     settings = _panel_settings(args), _boosting_settings(args), _csv_layout(args)
@@ -90,6 +110,12 @@ def _forecast(spark: SparkSession, args: Arguments) -> None:
     forecast_days(snapshots, args.model, args.lists, args.days, args.output).show()
 
 
+def _cycle(spark: SparkSession, args: Arguments) -> None:
+    """Log the forecasts of some days, raise their alerts and revise the weekly errors."""
+    saved = args.model, args.lists, args.run_id
+    run_cycle(_read_snapshots(spark, args), *saved, args.days, args.output).weekly_errors.show()
+
+
 def _risk_dates(spark: SparkSession, args: Arguments) -> None:
     """Update the table of expected stock-out dates from an inventory table."""
     update_risk_dates(_read_panel(spark, args), args.model, args.lists, args.output).show()
@@ -123,10 +149,19 @@ def _parser() -> argparse.ArgumentParser:
     for one in fields(BoostingSettings):
         boosting.add_argument(f"--{one.name.replace('_', '-')}", type=one.type, default=one.default)
 
+    table = argparse.ArgumentParser(add_help=False, parents=[export])
+    table.add_argument("--csv", action="store_true", help="the input is CSV instead of Parquet")
+
     saved = argparse.ArgumentParser(add_help=False)
     saved.add_argument("--model", required=True, help="folder of a saved model")
     saved.add_argument("--lists", required=True, help="folder of saved always-zero lists")
-    saved.add_argument("--csv", action="store_true", help="the input is CSV instead of Parquet")
+
+    saved_run = argparse.ArgumentParser(add_help=False)
+    saved_run.add_argument("--saved-run", required=True, help="folder that training wrote")
+
+    days = argparse.ArgumentParser(add_help=False)
+    days.add_argument("--feed", help="Parquet table of later snapshots and corrections")
+    days.add_argument("--days", nargs="+", type=day, required=True)
 
     parser = argparse.ArgumentParser(prog="shelfcast", description="Stock-out forecasting on Spark")
     parser.add_argument("--master", help="for example local[8]; leave out under spark-submit")
@@ -145,10 +180,13 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--categorical", nargs="*", default=CATEGORICAL, help="unordered columns")
     train.add_argument("--validate", action=argparse.BooleanOptionalAction, default=True)
     add("end-to-end", _end_to_end, export, panel, boosting)
-    forecast = add("forecast", _forecast, saved, export)
-    forecast.add_argument("--feed", help="Parquet table of later snapshots and corrections")
-    forecast.add_argument("--days", nargs="+", type=day, required=True)
-    add("risk-dates", _risk_dates, saved, export)
+    months = add("train-months", _train_months, panel, boosting)
+    months.add_argument("--earlier", nargs="*", default=[], help="tables of further months")
+    add("score", _score, saved_run, table)
+    add("refit", _refit, saved_run, table)
+    add("forecast", _forecast, saved, table, days)
+    add("cycle", _cycle, saved, table, days).add_argument("--run-id", type=int, required=True)
+    add("risk-dates", _risk_dates, saved, table)
     add("query", _query).add_argument("name", choices=sorted(all_queries()), metavar="name")
     return parser
 

@@ -39,9 +39,17 @@ def prepare_labelled_rows(panel: DataFrame, settings: PanelSettings = PanelSetti
     return rolling.roll_series(labelled, settings.series, settings.windows, long)
 
 
-def prepare_snapshots(snapshots: DataFrame, settings: PanelSettings = PanelSettings()) -> DataFrame:
-    """Like ``prepare_panel`` for a table with one row per series and day."""
-    return _prepare_short_series(snapshots, settings, ("daydate",))
+def prepare_snapshots(
+    snapshots: DataFrame, settings: PanelSettings = PanelSettings(), monthly: bool = False
+) -> DataFrame:
+    """Like ``prepare_panel`` for a table with one row per series and day.
+
+    If ``monthly``, each calendar month has its own first stock-out and always-zero flag.
+    """
+    if not monthly:
+        return _prepare_short_series(snapshots, settings, ("daydate",))
+    by_series = snapshots.repartition(*settings.series)
+    return _prepare_short_series(by_series, settings, ("daydate",), F.trunc("daydate", "month"))
 
 
 def _label(panel: DataFrame, settings: PanelSettings) -> DataFrame:
@@ -51,10 +59,10 @@ def _label(panel: DataFrame, settings: PanelSettings) -> DataFrame:
 
 
 def _prepare_short_series(
-    rows: DataFrame, settings: PanelSettings, order: tuple[str, ...]
+    rows: DataFrame, settings: PanelSettings, order: tuple[str, ...], *period: Column
 ) -> DataFrame:
     whole_series = (
-        Window.partitionBy(*settings.series)
+        Window.partitionBy(*settings.series, *period)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )

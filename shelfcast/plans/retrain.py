@@ -5,7 +5,8 @@ and ``always_zero`` lists.
 """
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,25 @@ WINDOW_DAYS = 30
 HOLDOUT_DAYS = 5
 
 
+class TrainingWindow(NamedTuple):
+    """The snapshots of a window, its last day, and settings that hold out its last days."""
+
+    snapshots: DataFrame
+    end: date
+    settings: PanelSettings
+
+
+def latest_window(panel: DataFrame, feed: DataFrame, settings: PanelSettings) -> TrainingWindow:
+    """The window that ends on the latest day of either table, corrections included."""
+    days = panel.select("daydate").union(feed.where(names_a_snapshot()).select("daydate"))
+    end = days.agg(F.max("daydate")).first()[0]
+    if end is None:
+        raise NotEnoughTrainingDataError("There are no snapshots to retrain on")
+    in_window = F.col("daydate") > end - timedelta(days=WINDOW_DAYS)
+    settings = replace(settings, cutoff=end - timedelta(days=HOLDOUT_DAYS))
+    return TrainingWindow(merged_snapshots(panel, feed).where(in_window), end, settings)
+
+
 def retrain_latest(
     panel: DataFrame,
     feed: DataFrame,
@@ -44,10 +64,7 @@ def retrain_latest(
     history = AppendTable(spark, f"{output_folder}/history", ["run_id"])
     history.append_new(earlier_runs.withColumn("window_end", F.lit(None).cast("date")))
 
-    days = panel.select("daydate").union(feed.where(names_a_snapshot()).select("daydate"))
-    window_end = days.agg(F.max("daydate")).first()[0]
-    if window_end is None:
-        raise NotEnoughTrainingDataError("There are no snapshots to retrain on")
+    window, window_end, settings = latest_window(panel, feed, settings)
     this_window = F.col("window_end") == window_end
     last_id, recorded = history.read().agg(F.max("run_id"), F.bool_or(this_window)).first()
     if recorded:
@@ -55,10 +72,6 @@ def retrain_latest(
 
     run_id = (last_id or 0) + 1
     run_folder = f"{output_folder}/runs/{run_id}"
-    settings = replace(settings, cutoff=window_end - timedelta(days=HOLDOUT_DAYS))
-    in_window = F.col("daydate") > window_end - timedelta(days=WINDOW_DAYS)
-    window = merged_snapshots(panel, feed).where(in_window)
-
     train, holdout = labelled_splits(prepare_snapshots(window, settings), settings)
     model = fit_model(train, boosting, panel=settings)
     model.save(spark, f"{run_folder}/model")
