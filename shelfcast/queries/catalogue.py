@@ -5,16 +5,27 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.queries import loading, modelling, monitoring, planning, preparation, stock, streams
+from shelfcast.queries import (
+    lifecycle,
+    loading,
+    modelling,
+    monitoring,
+    planning,
+    preparation,
+    stock,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = (loading, preparation, stock, modelling, lifecycle, planning, monitoring, streams)
+
 
 def all_queries() -> dict[str, Query]:
     """The public functions of the query modules."""
     return {
         name: function
-        for module in (loading, preparation, stock, modelling, planning, monitoring, streams)
+        for module in _MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

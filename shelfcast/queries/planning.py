@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 from shelfcast.concurrency import run_concurrently
 from shelfcast.config import MONTH_END, SNAPSHOT
+from shelfcast.functions.dates import week_start
 from shelfcast.operators.forecasts import distinct_forecasts
+from shelfcast.operators.joins import flag_members, look_up
+from shelfcast.operators.labels import attach_labels, series_status
 from shelfcast.operators.overrides import postprocess
 from shelfcast.operators.snapshots import snapshots_to_score
 from shelfcast.plans import publish
+from shelfcast.plans.cycle import run_cycle
 from shelfcast.plans.forecast import forecast_days, update_risk_dates
 from shelfcast.queries.prerequisites import save_quick_model
 from shelfcast.reports import replenishment
 from shelfcast.sources.manifests import listed_series, manifests_path
+from shelfcast.sources.sinks import working_table
 from shelfcast.sources.storage import new_folder
 from shelfcast.sources.tables import Tables
 
@@ -46,6 +51,29 @@ def batch_forecast_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.select(*SNAPSHOT, "boh_mean_7", "overridden", "pred_days_to_oos")
 
 
+def forecast_alert_monitor_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log the later days' forecasts in two runs, and show each with its alert and week's error."""
+    tables, folder = Tables(spark, data_dir), new_folder(spark, "cycle")
+    days, deployed = _new_days(tables), _deploy(tables)
+    snapshots = working_table(snapshots_to_score(tables.inventory, tables.feed, days), "snapshots")
+    earlier, later = days[: len(days) // 2], days[len(days) // 2 :]
+    run_cycle(snapshots.where(~F.col("daydate").isin(later)), *deployed, 1, earlier, folder)
+    log, alerts, errors = run_cycle(snapshots, *deployed, 1, later, folder)
+
+    labelled = attach_labels(log, series_status(snapshots)).withColumn("week_start", week_start())
+    alerted = flag_members(labelled, alerts, ["forecast_id"], "alert")
+    return look_up(alerted, errors, ["run_id", "week_start"]).selectExpr(
+        *SNAPSHOT,
+        "forecast_id",
+        "pred",
+        "overridden",
+        "alert",
+        "days_to_oos AS actual",
+        "week_start",
+        "mae AS week_mae",
+    )
+
+
 def daily_risk_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the month, then give every series an expected stock-out date from its latest row."""
     tables = Tables(spark, data_dir)

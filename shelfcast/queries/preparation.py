@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import BACKTEST_CUTOFFS, SERIES, SNAPSHOT, TRAINING_CUTOFF, PanelSettings
 from shelfcast.functions.stock import balance
-from shelfcast.operators import calendar, labels, overrides, rolling, splits
+from shelfcast.model.encoding import CategoryEncodings, learn_encodings
+from shelfcast.operators import calendar, history, labels, overrides, rolling, splits
 from shelfcast.operators.folds import sku_folds
 from shelfcast.operators.joins import exclude_members
 from shelfcast.operators.sku_codes import build_sku_dictionary
@@ -14,7 +15,7 @@ from shelfcast.plans.preprocess import PreparedMonth, preprocess_export
 from shelfcast.plans.publish import publish_manifests
 from shelfcast.queries.prerequisites import EXPORT_LAYOUT, export_as_csv
 from shelfcast.sources.manifests import listed_series
-from shelfcast.sources.sinks import write_table
+from shelfcast.sources.sinks import working_table, write_table
 from shelfcast.sources.storage import new_folder
 from shelfcast.sources.tables import Tables
 
@@ -90,6 +91,12 @@ def rolling_balance_by_calendar_day(spark: SparkSession, data_dir: str) -> DataF
     return rolled.select(*SNAPSHOT, *rolling.rolling_feature_names(), "days_used_7")
 
 
+def derive_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every snapshot's sales history and stock flags, derived from sales and balances alone."""
+    snapshots = latest_snapshots(Tables(spark, data_dir).inventory)
+    return history.add_history_features(snapshots).select(*SNAPSHOT, *history.HISTORY_FEATURES)
+
+
 def training_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the training rows as a matrix of features and target, with missing values left in."""
     train = splits.training_rows(splits.prepare_labelled_rows(Tables(spark, data_dir).inventory))
@@ -102,6 +109,25 @@ def sku_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(dictionary, new_folder(spark, "sku-codes"))
 
 
+def category_label_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save every SKU's and store's smoothed mean label, and encode the rows of both splits."""
+    labelled = splits.assign_splits(labels.add_labels(Tables(spark, data_dir).inventory))
+    rows = working_table(labelled.select("row_id", "split", *SERIES, "days_to_oos"), "labelled")
+    train, holdout = (rows.where(rows.split == split) for split in (splits.TRAIN, splits.HOLDOUT))
+    folder = new_folder(spark, "encodings")
+    learn_encodings(train, ["itemsku", "storeid"]).save(folder)
+    saved = CategoryEncodings.load(spark, folder)
+    encoded = saved.encode_training(train, SERIES).unionByName(saved.encode(holdout))
+    return encoded.selectExpr(
+        "row_id",
+        "split",
+        "itemsku_rows AS sku_rows",
+        "itemsku_encoding AS sku_encoding",
+        "storeid_rows AS store_rows",
+        "storeid_encoding AS store_encoding",
+    )
+
+
 def assign_group_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the SKUs with training rows into five folds of similar size."""
     return sku_folds(splits.training_rows(labels.add_labels(Tables(spark, data_dir).inventory)))

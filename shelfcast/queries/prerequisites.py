@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from shelfcast.config import QUICK_BOOSTING
+from shelfcast.config import QUICK_BOOSTING, PanelSettings
 from shelfcast.model.boosting import fit_model
 from shelfcast.model.datasets import LabelledSplits, drop_text, labelled_splits
 from shelfcast.operators.splits import prepare_labelled_rows
@@ -30,10 +30,10 @@ def labelled_month(tables: Tables) -> LabelledSplits:
     return labelled_splits(prepare_labelled_rows(tables.inventory))
 
 
-def prepared_month(tables: Tables) -> PreparedMonth:
+def prepared_month(tables: Tables, settings: PanelSettings = PanelSettings()) -> PreparedMonth:
     """Write the month's training and hold-out tables, without their text columns."""
     month = PreparedMonth(tables.spark, new_folder(tables.spark, "month"))
-    month.write_splits(drop_text(tables.inventory))
+    month.write_splits(drop_text(tables.inventory), settings)
     return month
 
 

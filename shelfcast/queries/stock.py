@@ -6,7 +6,7 @@ from shelfcast.operators.labels import add_labels
 from shelfcast.operators.snapshots import latest_snapshots
 from shelfcast.operators.splits import training_rows
 from shelfcast.plans import publish
-from shelfcast.reports import availability, quality, sketches, stockouts
+from shelfcast.reports import availability, movements, quality, sketches, stockouts
 from shelfcast.sources.sinks import write_table
 from shelfcast.sources.storage import new_folder
 from shelfcast.sources.tables import Tables
@@ -17,6 +17,11 @@ def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.profile_panel(Tables(spark, data_dir).inventory)
 
 
+def reconcile_stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each balance against the day before, and the labels that rest on an unexplained stock-out."""
+    return movements.reconcile(latest_snapshots(Tables(spark, data_dir).inventory))
+
+
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw feature described per store, to find empty, constant or odd columns."""
     return quality.profile_features(Tables(spark, data_dir).inventory)

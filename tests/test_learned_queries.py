@@ -1,15 +1,17 @@
 """Queries that fit a model: their exact columns against SQL, their predictions against baselines.
 
 The full model's 500 trees take minutes, so they run only with ``--full-models``. Otherwise the
-same checks apply to its first trees.
+same checks apply to its first trees; one whole fit is tested with the model itself.
 """
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from shelfcast.config import BoostingSettings
-from shelfcast.queries import modelling, planning, streams
+from shelfcast.queries import lifecycle, modelling, planning, streams
 from shelfcast.sources.schemas import RAW_FEATURES
 from tests.comparison import assert_same_rows, ground_truth, rows_of
 
@@ -115,8 +117,10 @@ def test_prune_features_by_gain(spark, medium_dir, month):
     assert (rows.holdout_mae < 0.9 * month.holdout_mae).all()
 
 
-def test_tune_model_settings(spark, medium_dir, month):
-    rows = sorted(modelling.tune_model_settings(spark, medium_dir).collect())
+def test_tune_model_settings(spark, medium_dir, month, request):
+    tuning = modelling.TUNING_BOOSTING
+    settings = tuning if request.config.option.full_models else replace(tuning, trees=10)
+    rows = sorted(modelling.tune_model_settings(spark, medium_dir, settings).collect())
     assert [row[:2] for row in rows] == [(3, 0.05), (3, 0.1), (6, 0.05), (6, 0.1)]
     for row in rows:
         assert (row.training_rows, len(row.fold_maes)) == (month.training_rows, 5)
@@ -183,3 +187,66 @@ def test_daily_risk_dates(spark, medium_dir):
 def test_stream_score_requests(spark, medium_dir):
     result = streams.stream_score_requests(spark, medium_dir)
     assert_follows_cover(result, ground_truth(medium_dir, "request_inputs"))
+
+
+def test_category_cold_start(spark, medium_dir, month, boosting):
+    result = modelling.category_cold_start(spark, medium_dir, boosting)
+    assert_same_rows(result.select(result.columns[:4]), ground_truth(medium_dir, "seen_categories"))
+    rows = result.toPandas()
+    for seen, as_new in ((rows.sku_seen, rows.new_sku_pred), (rows.store_seen, rows.new_store_pred)):
+        assert (as_new == rows.pred)[~seen].all() and (as_new != rows.pred).any()
+    assert mae(rows) < 0.9 * month.holdout_mae
+
+
+def test_feature_response_curves(spark, medium_dir):
+    result = modelling.feature_response_curves(spark, medium_dir).cache()
+    raw = result.where(result.feature.isin(*RAW_FEATURES)).drop("mean_pred")
+    assert_same_rows(raw, ground_truth(medium_dir, "training_deciles"))
+    rows = result.toPandas()
+    result.unpersist()
+    assert sorted(rows.feature) == sorted(NUMERIC * 9)
+    assert (rows.groupby(["feature", "feature_value"]).mean_pred.nunique() == 1).all()
+    curve = rows[rows.feature == "dailyboh"].set_index("decile").mean_pred
+    assert curve[9] > curve[1]
+
+
+def test_train_across_months(spark, medium_dir, boosting):
+    rows = lifecycle.train_across_months(spark, medium_dir, boosting).toPandas()
+    train, holdout = (rows[rows.split == split] for split in ("train", "holdout"))
+    assert not rows.duplicated(["storeid", "itemsku", "daydate"]).any()
+    assert {day.month for day in train.daydate} == {10, 11}
+    assert mae(holdout) < 0.9 * mae(holdout.assign(pred=train.days_to_oos.mean()))
+
+
+def test_reproduce_saved_run(spark, medium_dir):
+    result = lifecycle.reproduce_saved_run(spark, medium_dir)
+    exact = ground_truth(medium_dir, "pooled_holdout_features")
+    assert_same_rows(result.select(result.columns[:3]), exact.drop_columns("boh"))
+    rows = result.toPandas().merge(exact.select(["row_id", "boh"]).to_pandas())
+    assert np.allclose(rows.reloaded_pred, rows.pred) and np.allclose(rows.refit_pred, rows.pred)
+    assert rows.pred[rows.boh == 0].mean() < rows.pred[rows.boh > 0].mean()
+
+
+def test_promote_retrained_model(spark, medium_dir):
+    result = lifecycle.promote_retrained_model(spark, medium_dir)
+    exact = ground_truth(medium_dir, "latest_window_labels")
+    assert_same_rows(result.select(result.columns[:4]), exact)
+    rows = result.toPandas()
+    old, new = mae(rows, "champion_pred"), mae(rows, "challenger_pred")
+    assert np.allclose(rows[["champion_mae", "challenger_mae"]], [old, new])
+    assert (rows.promoted == (new < old)).all()
+    assert (rows.served_pred == (rows.challenger_pred if new < old else rows.champion_pred)).all()
+    baseline = ground_truth(medium_dir, "latest_window_figures")["baseline_mae"][0].as_py()
+    assert min(old, new) < 0.9 * baseline
+
+
+def test_forecast_alert_monitor_cycle(spark, medium_dir, month):
+    result = planning.forecast_alert_monitor_cycle(spark, medium_dir)
+    exact = ground_truth(medium_dir, "new_day_outcomes")
+    assert_same_rows(result.select(*exact.column_names), exact)
+    rows = result.toPandas().rename(columns={"actual": "days_to_oos"})
+    assert rows.forecast_id.is_unique
+    assert (rows.alert == (rows.overridden | (rows.pred.round() <= 3))).all()
+    for _, week in rows.groupby("week_start"):
+        assert np.allclose(week.week_mae, mae(week), equal_nan=True)
+    assert mae(rows) < 0.9 * mae(rows.assign(pred=month.mean_label))
