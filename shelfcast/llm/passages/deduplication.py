@@ -58,15 +58,17 @@ def _matches(texts: DataFrame, lengths: Lengths, store: Store) -> DataFrame:
 
     Inside a repeated passage, a suffix's match with its neighbour extends left and right as far as
     its windows reach, which settles them all at once. Near a passage's ends it stops sooner, and
-    the longest match may be with a suffix that isn't the neighbour. There the suffixes with one
-    head are extended word by word and compared again, together with the first of each settled run.
+    the longest match may be with a suffix that isn't the neighbour. So where the suffixes with one
+    head differ, each variant is extended word by word and compared again.
     """
     suffixes = texts.select("doc", F.inline(sparse_suffixes(F.col("text"), lengths)))
     compared = compare_neighbours(suffixes, ["head", "right", "left"], store)
     settled = F.col("before") == 3
 
+    varied = store(compared.where("before IN (1, 2)").select("head").distinct())
     unsettled = store(
         compared.where(~settled)
+        .join(varied, "head", "left_semi")
         .groupBy("doc")
         .agg(F.collect_list(F.struct("head", "start", "end")).alias("suffixes"))
     )
