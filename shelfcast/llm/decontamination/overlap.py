@@ -51,12 +51,12 @@ def measure_contamination(
             )
         )
         items = (
-            matches.select("doc", "phrase", exact.alias("exact"))
-            .distinct()
+            matches.groupBy("doc", "phrase")
+            .agg(F.min("drift").alias("drift"))
             .join(sources, "phrase")
             .groupBy("doc")
             .agg(
-                F.sort_array(F.collect_set(F.when(F.col("exact"), F.col("item_id")))).alias("items"),
+                F.sort_array(F.collect_set(F.when(exact, F.col("item_id")))).alias("items"),
                 F.sort_array(F.collect_set("item_id")).alias("matched"),
             )
         )

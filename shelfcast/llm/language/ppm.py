@@ -50,12 +50,14 @@ class ContextTree:
     """One language's frozen counts of the bytes that follow each context."""
 
     def __init__(self, counts_by_order: Sequence[tuple[np.ndarray, np.ndarray]]) -> None:
-        """Takes sorted grams and their counts from order 0 up; each gram's shorter ones included."""
+        """Takes sorted grams and counts from order 0 up, with every gram's shorter ones."""
         self.levels: list[_Level] = []
         for order, (grams, counts) in enumerate(counts_by_order):
             contexts, distinct = np.unique(grams >> 8, return_counts=True)
-            below = self.levels[-1] if order else None
-            same = below.counts[find(below.grams, grams & gram_mask(order - 1))] if below else counts
+            same = counts
+            if order:
+                below = self.levels[-1]
+                same = below.counts[find(below.grams, grams & gram_mask(order - 1))]
             total, shorter = (group_sums(values, offsets(distinct)) for values in (counts, same))
             self.levels.append(_Level(grams, counts, contexts, total, distinct, shorter))
 

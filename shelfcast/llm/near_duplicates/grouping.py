@@ -17,7 +17,7 @@ from shelfcast.sources.sinks import Store, scratch_tables, working_table
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """A row for each row of ``docs``: ``doc``, ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
+    """Each row's ``doc``, ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     Words lie between ASCII white space, with A to Z lower-cased, and a text of fewer words than a
     shingle is one shingle. The component is the smallest id that links lead to, and the document
@@ -86,7 +86,8 @@ def _components(
     by_bucket = store(pivot_pairs(nodes, store))
     pairs = store(by_bucket.select("node", "pivot").distinct())
     compared = pairs.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
-    sets = store(_sets(store(nodes.select("node", "doc").join(compared, "node")), texts, similarity))
+    chosen = store(nodes.select("node", "doc").join(compared, "node"))
+    sets = store(_sets(chosen, texts, similarity))
     first = connected_components(store(confirm(pairs, sets, similarity)), store)
 
     unsettled = store(unsettled_nodes(by_bucket, first, store))

@@ -78,7 +78,8 @@ def superminhash(elements: np.ndarray, bounds: np.ndarray, size: int) -> np.ndar
     as all its slots hold less than the next rank.
     """
     signatures = np.full((len(bounds) - 1, size), size << FRACTION_BITS, np.int64)
-    owners, slot_numbers = expand(np.diff(bounds))[0], np.arange(size, dtype=np.min_scalar_type(size))
+    owners, _ = expand(np.diff(bounds))
+    slot_numbers = np.arange(size, dtype=np.min_scalar_type(size))
     for first in range(0, len(elements), _ELEMENTS_AT_ONCE):
         state = elements[first : first + _ELEMENTS_AT_ONCE]
         owner = owners[first : first + _ELEMENTS_AT_ONCE]
@@ -106,8 +107,8 @@ def _shingle_sets(batch: TextBatch, length: int) -> tuple[np.ndarray, np.ndarray
     hashes = batch.hashes(words.start, words.end)
     shingles, whole = window_hashes(hashes, length), words.remaining() >= length
     short = np.flatnonzero((words.counts > 0) & (words.counts < length))
-    shingles[words.bounds[short]] = sequence_hashes(hashes, words.bounds[short], words.counts[short])
-    whole[words.bounds[short]] = True
+    firsts = words.bounds[short]
+    shingles[firsts], whole[firsts] = sequence_hashes(hashes, firsts, words.counts[short]), True
     starts = np.flatnonzero(whole)
     return distinct_by_group(shingles[starts], np.searchsorted(starts, words.bounds))
 

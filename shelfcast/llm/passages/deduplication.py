@@ -63,11 +63,10 @@ def _matches(texts: DataFrame, lengths: Lengths, store: Store) -> DataFrame:
     """
     suffixes = texts.select("doc", F.inline(sparse_suffixes(F.col("text"), lengths)))
     compared = compare_neighbours(suffixes, ["head", "right", "left"], store)
-    settled = F.col("before") == 3
 
     varied = store(compared.where("before IN (1, 2)").select("head").distinct())
     unsettled = store(
-        compared.where(~settled)
+        compared.where("before < 3")
         .join(varied, "head", "left_semi")
         .groupBy("doc")
         .agg(F.collect_list(F.struct("head", "start", "end")).alias("suffixes"))
@@ -76,12 +75,13 @@ def _matches(texts: DataFrame, lengths: Lengths, store: Store) -> DataFrame:
     windows = with_texts.select(
         "doc", F.inline(extensions(F.col("text"), F.col("suffixes"), lengths))
     )
-    extended = compare_neighbours(windows, ["head", "words"], store).where("before = 2 OR after = 2")
-    return (
-        compared.where("before = 3 OR after = 3")
-        .select("doc", "start", "end", settled.alias("later"))
-        .union(extended.select("doc", "start", "end", F.col("before") == 2))
-    )
+    extended = compare_neighbours(windows, ["head", "words"], store)
+    return _whole_matches(compared, 3).union(_whole_matches(extended, 2))
+
+
+def _whole_matches(compared: DataFrame, keys: int) -> DataFrame:
+    later, earlier = F.col("before") == keys, F.col("after") == keys
+    return compared.where(later | earlier).select("doc", "start", "end", later.alias("later"))
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -83,14 +83,15 @@ def _sparse_suffixes(lengths: Lengths, batch: TextBatch) -> pa.Array:
 
 def _extensions(lengths: Lengths, batch: TextBatch, chosen: pa.Array) -> pa.Array:
     words = batch.words(SPACED)
-    head, start, end = (chosen.flatten().field(name).to_numpy() for name in ("head", "start", "end"))
+    suffixes = chosen.flatten()
+    head, start, end = (suffixes.field(name).to_numpy() for name in ("head", "start", "end"))
     suffix, step = expand(end - start - lengths.window + 1)
     text = expand(chosen.value_lengths().to_numpy())[0][suffix]
     first = (start[suffix] + step).astype(np.int32)
-    hashes = batch.hashes(words.start, words.end)
+    hashes, sizes = batch.hashes(words.start, words.end), np.full(len(first), lengths.window)
     windows = records(
         head=head[suffix],
-        words=sequence_hashes(hashes, words.bounds[text] + first, np.full(len(first), lengths.window)),
+        words=sequence_hashes(hashes, words.bounds[text] + first, sizes),
         start=first,
         end=first + np.int32(lengths.window),
     )

@@ -142,6 +142,7 @@ def _patterns(before: Column, after: Column) -> Column:
     def pattern(words_before: int, words_after: int) -> Column:
         leading = F.regexp_substr(left, F.lit(rf"(?<!\p{{L}}){(_WORD + _GAP) * words_before}\z"))
         trailing = F.regexp_substr(right, F.lit(rf"\A{(_GAP + _WORD) * words_after}"))
-        return F.concat(*[leading] * bool(words_before), F.lit("<>"), *[trailing] * bool(words_after))
+        slot = F.concat(leading, F.lit("<>")) if words_before else F.lit("<>")
+        return F.concat(slot, trailing) if words_after else slot
 
     return F.array_compact(F.array(pattern(1, 0), pattern(2, 0), pattern(1, 1), pattern(0, 2)))

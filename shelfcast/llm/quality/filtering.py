@@ -52,7 +52,8 @@ def fit_quality_model(
         passed = statistics.where(~F.col("base_failed")).select("doc_id", _ratios().alias("point"))
         examples = store(passed.join(verdicts, "doc_id"))
         good = examples.where("good").select("point").distinct()
-        points = np.array([row.point for row in bounded_sample(good, max_examples, "point").collect()])
+        sample = bounded_sample(good, max_examples, "point").collect()
+        points = np.array([row.point for row in sample])
         if not len(points):
             return QualityModel(None, 1.0)
         forest = grow_forest(points, trees, points_per_tree, seed)

@@ -49,7 +49,7 @@ class IsolationForest:
         return total / trees
 
     def anomaly_score(self, features: Column) -> Column:
-        """From 0 to 1 for an array of features: about 0.5 for a usual point, more for an odd one."""
+        """From 0 to 1 for an array of features: up to about 0.5 if it is usual, more if odd."""
         usual = max(average_path(self.points_per_tree), 1.0)
 
         def score(vectors: pa.Array) -> pa.Array:

@@ -39,7 +39,9 @@ _PUNCTUATION = byte_class(string.punctuation)
 _WORD_CHARACTERS = bytes(SPACED[code] and not 0x80 <= code < 0xC0 for code in range(256))
 
 
-def rule_statistics(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
+def rule_statistics(
+    docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50
+) -> DataFrame:
     """Add the ``COUNTS`` of each whole text, and ``base_failed`` if it is too short or repetitive.
 
     Words lie between ASCII white space, and ``word_chars`` counts their code points.
@@ -81,7 +83,8 @@ def _count_repeated_lines(batch: TextBatch, words: Words) -> np.ndarray:
 def _count_repeated_words(batch: TextBatch, words: Words) -> np.ndarray:
     starts = np.flatnonzero(words.remaining() >= _REPEAT_WINDOW)
     of_text = np.repeat(mix(np.arange(len(batch))), words.counts)
-    windows = (window_hashes(batch.hashes(words.start, words.end), _REPEAT_WINDOW) ^ of_text)[starts]
+    hashes = batch.hashes(words.start, words.end)
+    windows = (window_hashes(hashes, _REPEAT_WINDOW) ^ of_text)[starts]
     ordered = np.sort(windows)
     repeated = starts[find(ordered[1:][ordered[1:] == ordered[:-1]], windows) >= 0]
     covered = np.zeros(len(words.start), bool)

@@ -87,7 +87,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's personal data: counts and a digest of the well-formed kinds, and all spans."""
+    """Each document's personal data: counts and a digest of the seeds, and all spans."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -158,4 +158,5 @@ def _in_fold(fold: int, of: int) -> Column:
 
 def _joined(spans: Column, *fields: str) -> Column:
     """The spans as text, with colons between the fields of one and commas between them."""
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", *(s[f] for f in fields))), ",")
+    texts = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+    return F.array_join(texts, ",")

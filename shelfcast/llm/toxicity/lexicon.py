@@ -51,11 +51,11 @@ def learn_lexicon(
         .groupBy("token")
         .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
     )
-    vocabulary, all_toxic, all_clean = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
+    toxic, clean = F.col("toxic"), F.col("clean")
+    vocabulary, all_toxic, all_clean = counts.agg(F.count("*"), F.sum(toxic), F.sum(clean)).first()
     if not all_toxic or not all_clean:
         return Lexicon(np.zeros(0, np.uint64), np.zeros(0, np.int64), -1)
 
-    toxic, clean = F.col("toxic"), F.col("clean")
     share = (toxic + clean) / (all_toxic + all_clean)
 
     def log_odds(count: Column, total: int) -> Column:

@@ -14,12 +14,13 @@ _SCAN = "n_words long, segments array<struct<start: long, end: long, log_odds: d
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, int]]:
-    """The start, exclusive end and sum of the best stretch, of the best on either side, and so on."""
+    """The start, exclusive end and sum of the best stretch, the best on either side, and so on."""
     sums = offsets(scores)
     positive = np.flatnonzero(scores > 0)
+    rises = np.column_stack([positive, sums[positive], sums[positive + 1]])
     # Start, end, the running sum at both, and the nearest earlier segment that starts lower.
     stack: list[tuple[int, int, int, int, int]] = []
-    for start, low, high in np.column_stack([positive, sums[positive], sums[positive + 1]]).tolist():
+    for start, low, high in rises.tolist():
         end, earlier = start + 1, len(stack) - 1
         while earlier >= 0:
             its_start, _, its_low, its_high, its_earlier = stack[earlier]

@@ -34,7 +34,9 @@ def prose(count: int, seed: int, vocabulary: int = 5000) -> list[str]:
     """That many random words without digits."""
     draw = random.Random(seed)
     numbers = (str(draw.randrange(vocabulary)) for _ in range(count))
-    return ["w" + number.translate(str.maketrans(string.digits, "abcdefghij")) for number in numbers]
+    return [
+        "w" + number.translate(str.maketrans(string.digits, "abcdefghij")) for number in numbers
+    ]
 
 
 def text_of(*parts: Iterable[str]) -> str:

@@ -74,7 +74,9 @@ def test_the_share_at_its_limit_near_matches_and_a_very_long_text(spark):
 
 def test_odd_rows_on_both_sides(spark):
     leak = corpus.text_of(ITEM)
-    rows = [*enumerate(corpus.ODD_TEXTS), (9, leak), (9, leak), (9, "clean"), (None, "nameless item")]
+    rows = [
+        *enumerate(corpus.ODD_TEXTS), (9, leak), (9, leak), (9, "clean"), (None, "nameless item")
+    ]
     items = benchmark(spark, [(1, leak), (1, leak), (2, None), (3, "?!"), (None, "Nameless, item")])
     docs = corpus.with_clashes(corpus.identified(spark, rows), "contaminated", "_contaminated")
     measured = measure_contamination(docs, items)

@@ -62,7 +62,9 @@ def test_related_licences_are_told_apart(spark):
 
 def test_odd_rows(spark):
     twice = "MIT-License and mit\nlicense"
-    rows = [*enumerate([*corpus.ODD_TEXTS, "an apache", "license"]), *[(20, twice)] * 2, (None, twice)]
+    rows = [
+        *enumerate([*corpus.ODD_TEXTS, "an apache", "license"]), *[(20, twice)] * 2, (None, twice)
+    ]
     docs = corpus.with_clashes(corpus.identified(spark, rows), "labels", "found").coalesce(1)
     result = scan_licenses(docs).collect()
     found = [(row.doc_id, [m.position for m in row.mentions]) for row in result if row.labels]

@@ -103,5 +103,7 @@ def test_the_query_meets_every_target(spark, medium_dir):
     targets = reshared_targets(sizes)
     assert taken_by_source(rows.values()) == pytest.approx(targets, abs=0.5)
     for row in rows.values():
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(targets[row.source])
+        )
         assert 0 <= row.taken <= 3 * row["size"]

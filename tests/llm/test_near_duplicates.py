@@ -127,7 +127,9 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     words, others = corpus.prose(22, seed=6), corpus.prose(22, seed=7)
     texts = [corpus.text_of(part) for part in (words, words[:19], others, others[:18])]
     rows = group_near_duplicates(corpus.documents(spark, texts), STRICT)
-    assert_same_rows(rows.select("n_shingles", "component_id"), [(20, 0), (17, 0), (20, 2), (16, 3)])
+    assert_same_rows(
+        rows.select("n_shingles", "component_id"), [(20, 0), (17, 0), (20, 2), (16, 3)]
+    )
 
 
 def test_components_across_many_tasks(spark, store):
@@ -142,7 +144,9 @@ def test_odd_rows(spark):
     long = corpus.prose(250_000, seed=8)
     rows = [(0, None), (1, None), (2, ""), (2, ""), (3, "One TWO"), (3, "One TWO"), (4, "one\ntwo")]
     rows += [(4, "other"), (None, "one two"), (5, "É"), (6, "é")]
-    rows += [(7, corpus.text_of(long)), (8, corpus.text_of(long[1000:])), (9, corpus.text_of(long[:9000]))]
+    rows += [
+        (7, corpus.text_of(long)), (8, corpus.text_of(long[1000:])), (9, corpus.text_of(long[:9000]))
+    ]
     docs = corpus.with_clashes(corpus.identified(spark, rows), "kept", "_kept", "_rank")
     groups = group_near_duplicates(docs)
     assert groups.count() == len(rows)

@@ -69,7 +69,9 @@ def test_a_repeat_at_the_end_of_a_very_long_text(spark):
 
 def test_odd_rows(spark, tiny_batches):
     own, shared = (corpus.text_of(corpus.prose(60, seed)) for seed in (1, 2))
-    rows = [*enumerate(corpus.ODD_TEXTS), (20, own), (20, own), (None, shared), (21, f" x\n{shared}")]
+    rows = [
+        *enumerate(corpus.ODD_TEXTS), (20, own), (20, own), (None, shared), (21, f" x\n{shared}")
+    ]
     docs = corpus.with_clashes(corpus.identified(spark, rows), "removed", "n_chars")
     result = remove_repeated_passages(docs)
     expected = [*rows[:-1], (21, " x\n")]
@@ -82,7 +84,9 @@ def test_odd_rows(spark, tiny_batches):
 
 
 def test_the_query_finds_exactly_the_repeated_words(spark, medium_dir):
-    texts = dict(queries.read_table(spark, medium_dir, "documents").select("doc_id", "text").collect())
+    texts = dict(
+        queries.read_table(spark, medium_dir, "documents").select("doc_id", "text").collect()
+    )
     repeated, removed = words_by_brute_force(texts, 50)
     rows = queries.repeated_passages(spark, medium_dir).collect()
     assert len(rows) == len(texts) and len(removed) > 50

@@ -38,7 +38,9 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tables
     }
     rows = [(n, text, "en", "ab"[n % 2], text and len(text)) for n, text in texts.items()]
     rows += [rows[2], (None, clean[7], None, None, None)]
-    docs = corpus.with_clashes(small_table(spark, rows, DOCUMENTS), "score", "kept", "spans", "size")
+    docs = corpus.with_clashes(
+        small_table(spark, rows, DOCUMENTS), "score", "kept", "spans", "size"
+    )
     *filtered, mixed = apply_stages(spark, docs, tables, store).values()
 
     ids = Counter(row[0] for row in rows)

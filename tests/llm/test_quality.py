@@ -35,13 +35,17 @@ def test_the_base_rules_at_their_limits(spark):
     words = [f"w{number}" for number in range(100)]
     texts = [words[:49], words[:50], words[:75] + words[:25], words[:74] + words[:25]]
     rows = rule_statistics(corpus.documents(spark, [" ".join(text) for text in texts]))
-    assert [row.base_failed for row in rows.orderBy("doc_id").collect()] == [True, False, False, True]
+    assert [row.base_failed for row in rows.orderBy("doc_id").collect()] == [
+        True, False, False, True
+    ]
 
 
 def test_paths_are_shorter_the_further_a_point_lies_outside():
     points = np.random.default_rng(0).uniform(size=(2000, 2))
     forest = grow_forest(points, trees=100, points_per_tree=256, seed=0)
-    centre, corner, near, far = forest.path_lengths(np.array([[0.5, 0.5], [1, 1], [2, 2], [50, 50]]))
+    centre, corner, near, far = forest.path_lengths(
+        np.array([[0.5, 0.5], [1, 1], [2, 2], [50, 50]])
+    )
     assert centre > corner > near > far >= 1
     assert forest.path_lengths(points).mean() == pytest.approx(average_path(256), rel=0.1)
 
@@ -64,9 +68,13 @@ def test_held_out_documents_are_judged_like_their_labels(spark, medium_dir):
 @pytest.mark.parametrize("labels", [[], [(8, None), (None, 1)], [(8, 0), (8, 1)], [(8, 1), (8, 1)]])
 def test_without_telling_labels_only_the_base_rules_decide(spark, labels):
     good = corpus.text_of(corpus.prose(80, seed=1))
-    docs = corpus.identified(spark, [*enumerate(corpus.ODD_TEXTS), (8, good), (8, good), (None, good)])
+    docs = corpus.identified(
+        spark, [*enumerate(corpus.ODD_TEXTS), (8, good), (8, good), (None, good)]
+    )
     statistics = rule_statistics(corpus.with_clashes(docs, "n_words", "kept", "good", "point"))
-    judged = judge_quality(statistics, fit_quality_model(statistics, small_table(spark, labels, LABELS)))
+    judged = judge_quality(
+        statistics, fit_quality_model(statistics, small_table(spark, labels, LABELS))
+    )
     assert [row.text for row in judged.where("kept").collect()] == [good] * 3
     corpus.assert_clashes_survive(judged)
 

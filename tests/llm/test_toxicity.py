@@ -23,7 +23,9 @@ def segments_by_definition(scores, first=0):
     a, b = max(stretches, key=lambda s: (sum(scores[s[0] : s[1]]), s[0] - s[1]), default=(0, 0))
     if sum(scores[a:b]) <= 0:
         return []
-    left, right = segments_by_definition(scores[:a], first), segments_by_definition(scores[b:], first + b)
+    left, right = segments_by_definition(scores[:a], first), segments_by_definition(
+        scores[b:], first + b
+    )
     return [*left, (first + a, first + b, sum(scores[a:b])), *right]
 
 
@@ -64,7 +66,9 @@ def test_copies_of_a_toxic_text_do_not_taint_its_other_words(spark, model):
 
 def test_odd_rows(spark, model):
     toxic = corpus.text_of(INSULTS)
-    docs = corpus.identified(spark, [*enumerate(corpus.ODD_TEXTS), *[(9, toxic)] * 2, (None, toxic)])
+    docs = corpus.identified(
+        spark, [*enumerate(corpus.ODD_TEXTS), *[(9, toxic)] * 2, (None, toxic)]
+    )
     scored = score_toxicity(corpus.with_clashes(docs, "score", "passages", "_scan"), model)
     for row in scored.collect():
         assert row.score > 0.9 if row.text == toxic else (row.p_value, row.passages) == (1, [])

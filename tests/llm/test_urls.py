@@ -72,7 +72,9 @@ def test_odd_rows(spark, model):
 
 @pytest.mark.parametrize(
     ("labelled", "verdict"),
-    [([], "allow"), ([("x://a", None)], "allow"), ([("x://a", "allow"), ("x://a", "block")], "block")],
+    [
+        ([], "allow"), ([("x://a", None)], "allow"), ([("x://a", "allow"), ("x://a", "block")], "block")
+    ],
 )
 def test_a_model_without_both_verdicts_is_constant(spark, labelled, verdict):
     constant = fit_url_model(small_table(spark, labelled, LABELLED))
@@ -82,6 +84,8 @@ def test_a_model_without_both_verdicts_is_constant(spark, labelled, verdict):
 def test_the_query_follows_the_rules_as_stated_and_judges_the_rest(spark, medium_dir):
     result = queries.url_verdicts(spark, medium_dir)
     corpus.assert_no_python(result)
-    ruled = result.selectExpr("page_id", "host", "path", "rule", "nvl2(rule, verdict, NULL) verdict")
+    ruled = result.selectExpr(
+        "page_id", "host", "path", "rule", "nvl2(rule, verdict, NULL) verdict"
+    )
     corpus.assert_as_stated(ruled, medium_dir, "url_rules")
     assert {row.verdict for row in result.where("rule IS NULL").collect()} == {"allow", "block"}
