@@ -94,7 +94,7 @@ def promote_if_better(registry: ModelRegistry, panel: DataFrame, feed: DataFrame
     """Retrain the serving model on the latest window, and switch if the new one errs strictly less.
 
     Returns the window's labelled hold-out snapshots with ``champion_pred`` and ``challenger_pred``,
-    both errors, ``promoted``, and the ``served_pred`` of whichever version is in service afterwards.
+    both errors, ``promoted``, and the ``served_pred`` of the version in service afterwards.
 
     The decision is recorded before the switch, once per window. A rerun completes a switch that a
     stop cut off, but never undoes a rollback.
@@ -118,7 +118,8 @@ def promote_if_better(registry: ModelRegistry, panel: DataFrame, feed: DataFrame
     decision = decisions.read().where(this_window).first()
     if decision.promoted and challenger not in registry.served():
         registry.put_into_service(challenger)
-    errors = {name: F.lit(decision[name]).cast("double") for name in ("champion_mae", "challenger_mae")}
+    names = ("champion_mae", "challenger_mae")
+    errors = {name: F.lit(decision[name]).cast("double") for name in names}
     trial = spark.read.parquet(f"{folder}/trial").withColumns(errors)
     served = registry.load(registry.in_service()).model
     return served.score(trial.withColumn("promoted", F.lit(decision.promoted)), "served_pred")

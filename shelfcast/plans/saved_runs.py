@@ -29,7 +29,7 @@ def score_from_run(run_folder: str, panel: DataFrame, output_folder: str) -> Dat
 
 
 def refit_run(run_folder: str, panel: DataFrame, output_folder: str) -> DataFrame:
-    """Train the run's model from the start into a new run, and write its hold-out ``predictions``."""
+    """Train the run's model from the start into a new run, with its hold-out ``predictions``."""
     if output_folder.rstrip("/") == run_folder.rstrip("/"):
         raise InputError("The new run needs a folder of its own")
     recipe = read_recipe(panel.sparkSession, model_path(run_folder))

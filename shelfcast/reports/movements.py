@@ -29,7 +29,7 @@ def reconcile(snapshots: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
         .otherwise("balanced")
     )
     first_out = F.min(F.when(is_zero(), F.struct("daydate", "status"))).over(whole_series)
-    suspect = (F.col("first_out.status") == "short") & (F.col("daydate") <= F.col("first_out.daydate"))
+    suspect = F.expr("first_out.status = 'short' AND daydate <= first_out.daydate")
     return (
         snapshots.withColumn("expected_boh", F.when(follows, carried))
         .withColumn("gap", balance() - F.col("expected_boh"))

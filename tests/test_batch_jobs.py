@@ -104,7 +104,9 @@ def test_exports_load_once_with_all_columns_and_a_quarantine(spark, awkward_dir,
 
 
 def test_files_without_a_header_add_no_column_and_are_quarantined(spark, tmp_path):
-    rows = [(f"{n}.csv", line, f"{line},{n},2024-10-01,0.{n}") for n in range(100) for line in (1, 2)]
+    rows = [
+        (f"{n}.csv", line, f"{line},{n},2024-10-01,0.{n}") for n in range(100) for line in (1, 2)
+    ]
     rows += [("good.csv", 1, f"{HEADER},mdq"), ("good.csv", 2, "1,1,2024-10-01,4,2")]
     store = ExportStore(spark, str(tmp_path))
     store.load(small_table(spark, rows, "file_name string, line_no long, raw_text string"))

@@ -193,7 +193,9 @@ def test_category_cold_start(spark, medium_dir, month, boosting):
     result = modelling.category_cold_start(spark, medium_dir, boosting)
     assert_same_rows(result.select(result.columns[:4]), ground_truth(medium_dir, "seen_categories"))
     rows = result.toPandas()
-    for seen, as_new in ((rows.sku_seen, rows.new_sku_pred), (rows.store_seen, rows.new_store_pred)):
+    for seen, as_new in (
+        (rows.sku_seen, rows.new_sku_pred), (rows.store_seen, rows.new_store_pred)
+    ):
         assert (as_new == rows.pred)[~seen].all() and (as_new != rows.pred).any()
     assert mae(rows) < 0.9 * month.holdout_mae
 

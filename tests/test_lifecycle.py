@@ -33,7 +33,9 @@ def stop(*_):
 def test_each_month_has_its_own_labels_while_features_run_on(spark, tmp_path):
     # The last line of the first file is made up to be unreadable.
     files = {
-        "a.csv": ["storeid,itemsku,daydate,dailyboh", "1,7,2024-10-30,4", "1,7,2024-10-31,9", "1,x"],
+        "a.csv": [
+            "storeid,itemsku,daydate,dailyboh", "1,7,2024-10-30,4", "1,7,2024-10-31,9", "1,x"
+        ],
         "b.csv": [
             "DayOfWeek,storeid,itemsku,daydate,dailyboh",
             "NA,1,7,2024-10-31,0",
@@ -48,7 +50,8 @@ def test_each_month_has_its_own_labels_while_features_run_on(spark, tmp_path):
     record = train_on_months([lines, november], str(tmp_path), boosting=TINY).first()
     assert (record.training_rows, record.period_start) == (6, date(2024, 10, 30))
     train = PreparedMonth(spark, str(tmp_path)).read("train")
-    assert rows_of(train.select("itemsku", "daydate", "dayofweek", "boh_mean_7", "days_to_oos")) == [
+    columns = ["itemsku", "daydate", "dayofweek", "boh_mean_7", "days_to_oos"]
+    assert rows_of(train.select(*columns)) == [
         (7, nov(-1), 2, 4.0, 1),
         (7, nov(0), None, 2.0, 0),
         (7, nov(1), None, 2.0, 1),
@@ -78,7 +81,9 @@ def test_a_cycle_rerun_after_corrections_equals_a_fresh_one(spark, month, tmp_pa
     assert cycle(recounted, "rerun") == fresh
 
 
-def test_a_better_model_is_promoted_once_and_can_be_rolled_back(spark, month, tmp_path, monkeypatch):
+def test_a_better_model_is_promoted_once_and_can_be_rolled_back(
+    spark, month, tmp_path, monkeypatch
+):
     registry, splits = ModelRegistry(spark, str(tmp_path)), labelled_splits(prepare_panel(month))
     misled = splits._replace(train=splits.train.withColumn("days_to_oos", F.lit(25)))
     registry.train("poor", month, misled, TINY)

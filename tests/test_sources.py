@@ -132,7 +132,9 @@ def test_recent_versions_merge_and_older_ones_stay(spark, pairs, tmp_path, monke
         assert len(table.live_versions()) == 1
 
 
-def test_a_writer_retires_its_own_merged_versions_and_no_others(spark, pairs, tmp_path, monkeypatch):
+def test_a_writer_retires_its_own_merged_versions_and_no_others(
+    spark, pairs, tmp_path, monkeypatch
+):
     monkeypatch.setattr(versioned, "VERSIONS_PER_MERGE", 2)
     AppendTable(spark, str(tmp_path), ["key"]).append(pairs((0, "earlier run")))
     table = AppendTable(spark, str(tmp_path), ["key"])
