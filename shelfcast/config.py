@@ -68,7 +68,7 @@ class BoostingSettings:
 
     trees: int = 500
     learning_rate: float = 0.05
-    max_depth: int = 3
+    max_depth: int = 5
     feature_share: float = 0.8
     min_leaf_rows: int = 20
     max_bins: int = 255
