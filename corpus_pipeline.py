@@ -8,6 +8,7 @@ given. An empty table passes through all of them.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.common.batches import prefer_small_batches
 from shelfcast.llm.common.expressions import word_count
 from shelfcast.llm.decontamination import drop_contaminated
 from shelfcast.llm.language import fit_language_model, identify_language
@@ -23,6 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null texts and those without a letter go. A null ``lang`` only keeps a row out of training.
     """
+    prefer_small_batches(spark)
     packed = docs.select(F.struct("*").alias("row"), "text")
     return identify_language(packed, fit_language_model(docs)).where("accepted").select("row.*")
 
@@ -32,6 +34,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Repeated rows become one. Rows without words or without an id stay.
     """
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 

@@ -7,13 +7,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.common.arrays import expand, group_sums, mix, offsets
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
@@ -95,19 +96,25 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     cuts = np.flatnonzero(np.diff(offsets(lengths + 1)[:-1] // size)) + 1
     for start, end in zip([0, *cuts], [*cuts, len(texts)], strict=True):
         yield texts[start:end]
+    # A worker outlives its task, and would keep the freed buffers through all later stages.
+    pa.default_memory_pool().release_unused()
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark pass texts to Python a few slices at a time, unless the session says otherwise.
+
+    Its default of 64 MB is held several times over, outside the heap, by every running task.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(2 * SLICE_BYTES)))
 
 
 def text_function(
-    compute: Callable[[TextBatch], pa.Array],
-    returns: str,
-    lower: bool = False,
-    slice_bytes: int = SLICE_BYTES,
+    compute: Callable[[TextBatch], pa.Array], returns: str, lower: bool = False
 ) -> Callable[[Column | str], Column]:
     """A column function with a value for each text, optionally with A to Z lower-cased first."""
 
     def over_texts(texts: pa.Array) -> pa.Array:
-        parts = slices(texts, slice_bytes)
-        return pa.concat_arrays([compute(TextBatch(part, lower)) for part in parts])
+        return pa.concat_arrays([compute(TextBatch(part, lower)) for part in slices(texts)])
 
     # The results are deterministic. The mark stops Spark from repeating the call in each filter.
     return F.arrow_udf(over_texts, returns).asNondeterministic()

@@ -12,16 +12,14 @@ from shelfcast.llm.common.batches import TextBatch, lists, text_function
 from shelfcast.llm.common.expressions import let
 from shelfcast.llm.common.frames import unused_name, with_fields
 from shelfcast.llm.language.ppm import byte_grams
-from shelfcast.llm.language.training import GRAM_SLICE_BYTES, LanguageModel
+from shelfcast.llm.language.training import LanguageModel
 
 UNDETERMINED = "und"
 
 
 def code_lengths(text: Column, model: LanguageModel) -> Column:
     """The bits that each of the model's trees needs for the whole text and a closing line feed."""
-    return text_function(
-        partial(_code_lengths, model), "array<double>", lower=True, slice_bytes=GRAM_SLICE_BYTES
-    )(text)
+    return text_function(partial(_code_lengths, model), "array<double>", lower=True)(text)
 
 
 def identify_language(

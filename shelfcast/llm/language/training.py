@@ -15,9 +15,6 @@ from shelfcast.llm.common.batches import TextBatch, slices
 from shelfcast.llm.language.ppm import MAX_ORDER, ContextTree, byte_grams, gram_mask
 from shelfcast.sources.sinks import scratch_tables
 
-# Larger than other slices, since the work per slice grows only with its distinct grams.
-GRAM_SLICE_BYTES = 1 << 22
-
 _STEPS_PER_DOUBLING = 16
 
 
@@ -29,7 +26,9 @@ class LanguageModel:
     order: int
 
 
-def fit_language_model(docs: DataFrame, order: int = 4, max_grams: int = 1_000_000) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, order: int = 4, max_grams: int = 1_000_000
+) -> LanguageModel:
     """Learn from the whole ``text``, with A to Z lower-cased, of every row that has a ``lang``.
 
     All grams are counted. The trees keep at most ``max_grams`` of them together, those that are
@@ -69,7 +68,7 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     for batch in batches:
         languages, texts = batch.columns
         for language in languages.unique():
-            for part in slices(texts.filter(pc.equal(languages, language)), GRAM_SLICE_BYTES):
+            for part in slices(texts.filter(pc.equal(languages, language))):
                 grams = pa.array(byte_grams(TextBatch(part, lower=True), order))
                 distinct, counts = grams.value_counts().flatten()
                 columns = [pa.repeat(language, len(distinct)), distinct, counts]
