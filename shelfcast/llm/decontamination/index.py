@@ -1,5 +1,7 @@
 """A positional inverted index as a table, and phrase search as joins of its posting lists."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from shelfcast.sources.sinks import Store
 # No word is empty, so this term can mark where each text ends.
 END_OF_TEXT = ""
 
+_BLOCK_WORDS = 64
+
 
 def index_postings(docs: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
     """The ``term``, ``doc`` and ``position`` of every word, from 0, and of each ``END_OF_TEXT``.
@@ -37,7 +41,6 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, store: Store, slop: in
     the few places that remain.
     """
     ranked = store(_terms_by_rarity(postings, phrases, store))
-    shift = F.explode(F.lit(list(range(-slop, slop + 1))))
     match = ["phrase", "length", "doc", "start"]
 
     def starts(rarity: int) -> DataFrame:
@@ -45,21 +48,16 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, store: Store, slop: in
         hits = KeyFilter(chosen, "term").passing(postings).join(chosen, "term")
         return hits.withColumn("start", F.col("position") - F.col("offset")).select(*match)
 
-    candidates = store(
-        starts(1)
-        .withColumn("shift", shift)
-        .withColumn("near", F.col("start") + F.col("shift"))
-        .join(starts(2).withColumnRenamed("start", "near"), ["phrase", "doc", "near"], "left_semi")
-        .select(*match)
-        .distinct()
+    rarest = starts(1).withColumn("expected", F.col("start"))
+    second = starts(2).select("phrase", "doc", F.col("start").alias("position"))
+    candidates = store(_near(rarest, second, ["phrase", "doc"], slop).select(*match).distinct())
+    wanted = candidates.join(ranked.select("phrase", "offset", "term"), "phrase").withColumn(
+        "expected", F.col("start") + F.col("offset")
     )
     return (
-        candidates.join(ranked.select("phrase", "offset", "term"), "phrase")
-        .withColumn("shift", shift)
-        .withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
-        .join(KeyFilter(candidates, "doc").passing(postings), ["doc", "position", "term"], "left_semi")
+        _near(wanted, KeyFilter(candidates, "doc").passing(postings), ["doc", "term"], slop)
         .groupBy(*match, "offset")
-        .agg(F.min(F.abs("shift")).alias("drift"))
+        .agg(F.min("drift").alias("drift"))
         .groupBy(*match)
         .agg(F.count("*").alias("found"), F.max("drift").alias("drift"))
         .where(F.col("found") == F.col("length"))
@@ -67,6 +65,18 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, store: Store, slop: in
     )
 
 
+def _near(wanted: DataFrame, found: DataFrame, keys: Sequence[str], slop: int) -> DataFrame:
+    """Join each ``expected`` place to the ``position`` values within ``slop``, block by block."""
+    first, last = (F.floor((F.col("expected") + by) / _BLOCK_WORDS) for by in (-slop, slop))
+    by_block = found.withColumn("block", F.floor(F.col("position") / _BLOCK_WORDS))
+    return (
+        wanted.withColumn("block", F.explode(F.sequence(first, last)))
+        .join(by_block, [*keys, "block"])
+        .withColumn("drift", F.abs(F.col("position") - F.col("expected")))
+        .where(F.col("drift") <= slop)
+    )
+
+
 def _terms_by_rarity(postings: DataFrame, phrases: DataFrame, store: Store) -> DataFrame:
     """The terms of the phrases that can occur at all, numbered from the rarest in the corpus.
 
