@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common.frames import KeyFilter
 from shelfcast.llm.near_duplicates.signatures import Similarity
 from shelfcast.sources.sinks import Store
 
@@ -18,12 +17,8 @@ def pivot_pairs(nodes: DataFrame, store: Store) -> DataFrame:
     """
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = store(entries.groupBy("bucket").count().where("count > 1"))
-    members = store(
-        KeyFilter(shared, "bucket")
-        .passing(entries)
-        .join(shared, "bucket")
-        .select("bucket", "node", F.sum("count").over(Window.partitionBy("node")).alias("company"))
-    )
+    company = F.sum("count").over(Window.partitionBy("node")).alias("company")
+    members = store(entries.join(shared, "bucket").select("bucket", "node", company))
     pivots = store(
         members.groupBy("bucket").agg(F.max(F.struct("company", "node")).node.alias("pivot"))
     )
@@ -49,7 +44,9 @@ def unsettled_nodes(pairs: DataFrame, components: DataFrame, store: Store) -> Da
     return members.join(mixed, "bucket", "left_semi").select("node", "component").distinct()
 
 
-def prefix_pairs(nodes: DataFrame, sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+def prefix_pairs(
+    nodes: DataFrame, sets: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
     """All pairs of these stored nodes, from different components, that may be linked.
 
     This is exact (Xiao and others, 2008). With every set ordered from its rarest shingle, the first
