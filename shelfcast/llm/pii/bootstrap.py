@@ -7,45 +7,78 @@ holds, and an instance as reliable as the best pattern that holds it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.pii.mentions import DISCOVERED
+from shelfcast.llm.pii.mentions import DISCOVERED, instance_of
 from shelfcast.sources.sinks import Store
 
 # Decimals add up alike in any order, so a pattern right at the threshold fares the same every run.
 _CONFIDENCE = "decimal(5, 4)"
+# In a large corpus every common date or number strays into some trusted pattern once.
+_MIN_VOUCHED_SHARE = 0.5
 
 
-def trusted_instances(
-    mentions: DataFrame, store: Store, min_confidence: float, max_iterations: int
+def trusted_mentions(
+    mentions: DataFrame,
+    known: DataFrame | None,
+    store: Store,
+    min_confidence: float,
+    max_iterations: int,
 ) -> DataFrame:
-    """The ``confidence`` of every ``instance`` that is a seed, 1, or that a trusted pattern holds.
+    """The stored mentions that are personal data, each with its ``confidence``.
+
+    A context is *vouched for* if it is labelled or has a trusted pattern. An instance is *trusted*,
+    wherever it stands, if it is well-formed, is a ``value`` of ``known``, or is vouched for in at
+    least half of its distinct contexts.
 
     A pattern's confidence is the mean over its distinct instances and one imagined stranger, so it
     needs several to be trusted. What trusted patterns find vouches for further ones in the next
     iteration, until nothing new is found.
     """
+    seeds = mentions.where(F.col("kind") != DISCOVERED).select("instance")
+    if known is not None:
+        seeds = seeds.union(known.select(instance_of(F.col("value").cast("string"))))
+    pattern = F.explode_outer("patterns").alias("pattern")
     # Both sides of each join are stored tables, which lets Spark split a very common key.
-    edges = store(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
-    seeds = store(
-        mentions.where(F.col("kind") != DISCOVERED)
-        .select("instance", F.lit(1).cast(_CONFIDENCE).alias("confidence"))
-        .distinct()
-    )
-    known, count = seeds, seeds.count()
+    places = store(mentions.select("instance", "context", "labelled", pattern).distinct())
+    edges = store(places.select("instance", "pattern").dropna().distinct())
+
+    contexts = _score_contexts(places.withColumn("confidence", F.lit(None).cast(_CONFIDENCE)))
+    trusted = store(_trusted_instances(contexts, seeds))
+    count = trusted.count()
     for _ in range(max_iterations):
         patterns = store(
-            edges.join(known, "instance", "left")
+            edges.join(trusted, "instance", "left")
             .groupBy("pattern")
             .agg((F.sum("confidence") / (F.count("*") + 1)).cast(_CONFIDENCE).alias("confidence"))
             .where(F.col("confidence") >= min_confidence)
         )
-        known = store(
-            edges.join(patterns, "pattern")
-            .select("instance", "confidence")
-            .union(seeds)
-            .groupBy("instance")
-            .agg(F.max("confidence").alias("confidence"))
-        )
-        before, count = count, known.count()
+        contexts = _score_contexts(places.join(patterns, "pattern", "left"))
+        trusted = store(_trusted_instances(contexts, seeds))
+        before, count = count, trusted.count()
         if count == before:
             break
-    return known
+
+    vouched = store(contexts.select("context", F.col("confidence").alias("in_context")).dropna())
+    return (
+        mentions.join(vouched, "context", "left")
+        .join(trusted, "instance", "left")
+        .withColumn("confidence", F.greatest("confidence", "in_context"))
+        .where(F.isnotnull("confidence"))
+        .select("doc", "kind", "start", "end", "confidence")
+    )
+
+
+def _score_contexts(places: DataFrame) -> DataFrame:
+    """Each context's best pattern, 1 if it is labelled, and null if nothing vouches for it."""
+    confidence = F.when(F.col("labelled"), 1).otherwise(F.col("confidence")).cast(_CONFIDENCE)
+    return places.groupBy("instance", "context").agg(F.max(confidence).alias("confidence"))
+
+
+def _trusted_instances(contexts: DataFrame, seeds: DataFrame) -> DataFrame:
+    mostly_vouched = F.count("confidence") >= _MIN_VOUCHED_SHARE * F.count("*")
+    confidence = F.when(F.bool_or("seed"), 1).when(mostly_vouched, F.max("confidence"))
+    return (
+        contexts.unionByName(seeds.withColumn("seed", F.lit(True)), allowMissingColumns=True)
+        .groupBy("instance")
+        .agg(confidence.cast(_CONFIDENCE).alias("confidence"))
+        .dropna()
+    )

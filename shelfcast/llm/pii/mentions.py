@@ -15,6 +15,25 @@ _CONTEXT_CHARACTERS = 64
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _WORD, _GAP = r"\p{L}++", r"\P{L}{0,6}+"
 
+# Names of the fields that hold a credential or a personal number, in whatever form.
+_LABELS = (
+    "password",
+    "passwd",
+    "passphrase",
+    "secret",
+    "token",
+    "(?:api|access|private|secret)[ _-]?key",
+    "passport",
+    "ssn",
+    "iban",
+)
+_ASSIGNMENT = rf"""(?i)(?<!\p{{L}})(?:{"|".join(_LABELS)})["']?\h*+[:=]\h*+["']?\z"""
+
+
+def instance_of(value: Column) -> Column:
+    """The hash that stands for the text of an identifier."""
+    return F.xxhash64(value).alias("instance")
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -80,10 +99,12 @@ SEED_KINDS = tuple(form.kind for form in _FORMS if form.kind != DISCOVERED)
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """A row for every valid seed, and for every other possible identifier that touches no seed.
+    """A row for every valid seed, and for other identifiers that are labelled or touch no seed.
 
     Each has its ``doc``, its ``kind``, its ``start`` and exclusive ``end`` in code points, a hash
-    of its text as ``instance``, and the ``patterns`` of words that it stands in.
+    of its text as ``instance``, the ``patterns`` of words that it stands in, and whether it is
+    ``labelled``, as in ``password = ...``. Mentions that agree in the last three share a
+    ``context``.
     """
     text = F.col("text")
     matches = docs.where(text.rlike("[0-9@]")).select(
@@ -102,10 +123,11 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     last_seed_end = F.max(F.when(seed, F.col("end"))).over(of_document.orderBy("start"))
     next_seed_start = F.min(F.when(seed, F.col("start"))).over(of_document.orderBy(F.desc("start")))
     touches = (last_seed_end > F.col("start")) | (next_seed_start < F.col("end"))
+    setting = ["instance", "patterns", "labelled"]
     return (
         placed.withColumn("touches", F.coalesce(touches, F.lit(False)))
-        .where(seed | ~F.col("touches"))
-        .select("doc", "kind", "start", "end", "instance", "patterns")
+        .where(seed | F.col("labelled") | ~F.col("touches"))
+        .select("doc", "kind", "start", "end", *setting, F.xxhash64(*setting).alias("context"))
     )
 
 
@@ -121,8 +143,9 @@ def _matches(text: Column, form: _Form) -> Column:
                 F.length(gaps[ordinal]).alias("skipped"),
                 F.length(value).alias("length"),
                 form.is_valid(value).alias("valid"),
-                F.xxhash64(value).alias("instance"),
+                instance_of(value),
                 _patterns(gaps[ordinal], gaps[ordinal + 1]).alias("patterns"),
+                _lead_in(gaps[ordinal]).rlike(_ASSIGNMENT).alias("labelled"),
             ),
         )
 
@@ -134,9 +157,13 @@ def _matches(text: Column, form: _Form) -> Column:
     return let(F.regexp_extract_all(searched, F.lit(form.pattern), 0), with_gaps)
 
 
+def _lead_in(before: Column) -> Column:
+    return F.right(before, F.lit(_CONTEXT_CHARACTERS))
+
+
 def _patterns(before: Column, after: Column) -> Column:
     """The one and two words before a match, the two after, and one on either side, with ``<>``."""
-    left = F.lower(F.right(before, F.lit(_CONTEXT_CHARACTERS)))
+    left = F.lower(_lead_in(before))
     right = F.lower(F.left(after, F.lit(_CONTEXT_CHARACTERS)))
 
     def pattern(words_before: int, words_after: int) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.common.expressions import let
 from shelfcast.llm.common.frames import attach, unused_name, with_text
-from shelfcast.llm.pii.bootstrap import trusted_instances
+from shelfcast.llm.pii.bootstrap import trusted_mentions
 from shelfcast.llm.pii.mentions import DISCOVERED, SEED_KINDS, find_mentions
 from shelfcast.sources.sinks import scratch_tables, working_table
 
@@ -16,23 +16,29 @@ MAX_ITERATIONS = 4
 
 
 def find_personal_data(
-    docs: DataFrame, min_confidence: float = MIN_CONFIDENCE, max_iterations: int = MAX_ITERATIONS
+    docs: DataFrame,
+    min_confidence: float = MIN_CONFIDENCE,
+    max_iterations: int = MAX_ITERATIONS,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``spans``: the ``kind``, ``start``, ``end`` and ``confidence`` of all personal data.
 
     The seeds are the valid e-mail addresses, IPv4 addresses, card numbers and international phone
-    numbers; spans of different kinds can overlap. Any other identifier that stands in a pattern
-    with at least ``min_confidence`` anywhere in the corpus is of kind ``id`` wherever it occurs.
+    numbers; spans of different kinds can overlap. Other identifiers, of six or more characters
+    with two digits or an at sign, are of kind ``id``. They are seeds too if they follow a label
+    such as ``password:`` or are a ``value`` of the table ``known``, and are discovered where they
+    stand in a pattern with at least ``min_confidence``. One that is labelled or discovered in at
+    least half of its distinct contexts is marked in the others too.
     Spans count code points, end exclusive, and are ordered by start and then by kind, as listed.
 
     Whole texts are searched. Null and empty ones have no spans. Repeated rows get the same spans
-    and count once as evidence, and ids may be null.
+    and count once as evidence. Ids may be null, and a null ``value`` matches nothing.
     """
     kinds = F.lit([*SEED_KINDS, DISCOVERED])
     span = F.struct("kind", "start", "end", F.col("confidence").cast("double").alias("confidence"))
     ordered = F.struct("start", F.array_position(kinds, F.col("kind")), span.alias("span"))
     by_document = (
-        _spans(docs, min_confidence, max_iterations)
+        _spans(docs, known, min_confidence, max_iterations)
         .groupBy("doc")
         .agg(F.sort_array(F.collect_list(ordered))["span"].alias("spans"))
     )
@@ -41,7 +47,10 @@ def find_personal_data(
 
 
 def redact_personal_data(
-    docs: DataFrame, min_confidence: float = MIN_CONFIDENCE, max_iterations: int = MAX_ITERATIONS
+    docs: DataFrame,
+    min_confidence: float = MIN_CONFIDENCE,
+    max_iterations: int = MAX_ITERATIONS,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Replace what ``find_personal_data`` finds by its kind, such as ``[EMAIL]``.
 
@@ -54,7 +63,7 @@ def redact_personal_data(
     opening = F.when(F.col("start") >= F.col("resume"), F.struct("resume", "start", "kind"))
     cuts = F.struct(F.sort_array(F.collect_list(opening)).alias("gaps"), F.max("end").alias("tail"))
     by_document = (
-        _spans(docs, min_confidence, max_iterations)
+        _spans(docs, known, min_confidence, max_iterations)
         .withColumn("resume", F.coalesce(reached, F.lit(0)))
         .groupBy("doc")
         .agg(cuts.alias(name))
@@ -64,11 +73,12 @@ def redact_personal_data(
     return with_text(marked, text).drop(name)
 
 
-def _spans(docs: DataFrame, min_confidence: float, max_iterations: int) -> DataFrame:
+def _spans(
+    docs: DataFrame, known: DataFrame | None, min_confidence: float, max_iterations: int
+) -> DataFrame:
     with scratch_tables(docs.sparkSession, "identifiers") as store:
         mentions = store(find_mentions(docs))
-        trusted = trusted_instances(mentions, store, min_confidence, max_iterations)
-        spans = mentions.join(trusted, "instance").drop("instance", "patterns")
+        spans = trusted_mentions(mentions, known, store, min_confidence, max_iterations)
         return working_table(spans, "identifier-spans")
 
 

@@ -75,6 +75,36 @@ def test_one_seed_in_many_copies_makes_no_pattern_trusted(spark):
     assert discovered(find_personal_data(corpus.documents(spark, texts))) == set()
 
 
+def test_labelled_credentials_are_seeds_and_lead_to_unlabelled_ones(spark, many_tasks):
+    keys = [f"fake{n:02}key" for n in range(20)]
+    texts = [f'API_KEY = "{key}"' for key in keys] + [f"signed in with {key}" for key in keys]
+    texts += ["signed in with other99key", "a token 2024-11-30", "mytoken: 1234567", "token: none"]
+    result = find_personal_data(corpus.documents(spark, texts))
+    assert discovered(result) == {*keys, "other99key"}
+
+
+def test_a_credential_that_holds_a_card_number_is_redacted_whole(spark):
+    docs = corpus.documents(spark, ["{'secret': 'ab4111111111111111cd'}"])
+    assert redact_personal_data(docs).first().text == "{'secret': '[ID]'}"
+
+
+def test_known_identifiers_lead_to_others_of_their_kind(spark):
+    docs = corpus.documents(spark, [f"patient number P-{n:04}" for n in range(10)])
+    values = [(f"P-{n:04}",) for n in range(9)] * 2 + [(None,), ("absent-01",)]
+    known = spark.createDataFrame(values, "value string")
+    assert discovered(find_personal_data(docs)) == set()
+    assert discovered(find_personal_data(docs, known=known)) == {f"P-{n:04}" for n in range(10)}
+
+
+def test_a_common_value_is_marked_only_where_its_context_vouches_for_it(spark):
+    marked = ["Reach me at 2024-11-30", "password: 2024-11-30"]
+    clean = [f"{word} on 2024-11-30" for word in ("Shipped", "Sold", "Counted")]
+    texts = [f"Reach me at user{n}@example.org" for n in range(30)] + marked * 5 + clean
+    result = find_personal_data(corpus.documents(spark, texts))
+    with_date = result.where("text LIKE '%2024%' AND size(spans) > 0")
+    assert {row.text for row in with_date.collect()} == set(marked)
+
+
 def test_redaction_replaces_overlapping_spans_once_and_keeps_the_rest(spark):
     cases = {
         f"\ufeff😀 a@b.org\ufeff, {CARD}.": "\ufeff😀 [EMAIL]\ufeff, [CARD].",
