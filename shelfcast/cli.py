@@ -154,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
 
     saved = argparse.ArgumentParser(add_help=False)
     saved.add_argument("--model", required=True, help="folder of a saved model")
-    saved.add_argument("--lists", required=True, help="folder of saved always-zero lists")
+    saved.add_argument("--lists", required=True, help="always-zero key table or JSON lists")
 
     saved_run = argparse.ArgumentParser(add_help=False)
     saved_run.add_argument("--saved-run", required=True, help="folder that training wrote")

@@ -30,7 +30,7 @@ class CycleTables(NamedTuple):
 def run_cycle(
     snapshots: DataFrame,
     model_path: str,
-    manifests_path: str,
+    overrides_path: str,
     run_id: int,
     days: Sequence[date],
     output_folder: str,
@@ -46,7 +46,7 @@ def run_cycle(
     again logs nothing twice and withdraws what no longer holds.
     """
     spark, answer = snapshots.sparkSession, ["overridden", "pred_days_to_oos"]
-    scored = Forecaster.load(spark, model_path, manifests_path).predict_days(snapshots, days)
+    scored = Forecaster.load(spark, model_path, overrides_path).predict_days(snapshots, days)
     numbered = number_rows(scored.select(*SNAPSHOT, "pred", *answer), ["daydate"], SERIES, "place")
     entries = numbered.withColumns(
         {

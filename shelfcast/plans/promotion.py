@@ -55,14 +55,13 @@ class ModelRegistry:
             return
         folder, series = self.path(version), settings.series
         save_run(fit_model(splits.train, boosting, features, settings), *splits, folder)
-        lists = manifests.build_manifests(series_status(rows, series), series)
-        manifests.write_manifests(lists, folder)
+        manifests.save_always_zero(storage.materialize(series_status(rows, series)), folder, series)
         storage.write_document(self.spark, f"{folder}/_finished.json", {"version": version})
 
     def load(self, version: str) -> Forecaster:
         """The model and lists of a version."""
         folder = self.path(version)
-        return Forecaster.load(self.spark, model_path(folder), manifests.manifests_path(folder))
+        return Forecaster.load(self.spark, model_path(folder), manifests.overrides_path(folder))
 
     def served(self) -> list[str]:
         """The versions that were put into service, in that order."""

@@ -20,7 +20,8 @@ from shelfcast.model.runs import run_record, summarise_training
 from shelfcast.operators.labels import series_status
 from shelfcast.operators.snapshots import merged_snapshots, names_a_snapshot
 from shelfcast.operators.splits import prepare_snapshots
-from shelfcast.sources.manifests import build_manifests, write_manifests
+from shelfcast.sources.manifests import save_always_zero
+from shelfcast.sources.storage import materialize
 from shelfcast.sources.versioned import AppendTable
 
 WINDOW_DAYS = 30
@@ -75,7 +76,8 @@ def retrain_latest(
     train, holdout = labelled_splits(prepare_snapshots(window, settings), settings)
     model = fit_model(train, boosting, panel=settings)
     model.save(spark, f"{run_folder}/model")
-    write_manifests(build_manifests(series_status(window)), run_folder)
+    status = materialize(series_status(window, settings.series))
+    save_always_zero(status, run_folder, settings.series)
 
     training = summarise_training(train)
     record = run_record(spark, model, training, model.score(holdout)).withColumns(

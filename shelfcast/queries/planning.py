@@ -11,6 +11,7 @@ from shelfcast.functions.dates import week_start
 from shelfcast.operators.forecasts import distinct_forecasts
 from shelfcast.operators.joins import flag_members, look_up
 from shelfcast.operators.labels import attach_labels, series_status
+from shelfcast.operators.labels import series_status
 from shelfcast.operators.overrides import postprocess
 from shelfcast.operators.snapshots import snapshots_to_score
 from shelfcast.plans import publish
@@ -18,9 +19,9 @@ from shelfcast.plans.cycle import run_cycle
 from shelfcast.plans.forecast import forecast_days, update_risk_dates
 from shelfcast.queries.prerequisites import save_quick_model
 from shelfcast.reports import replenishment
-from shelfcast.sources.manifests import listed_series, manifests_path
+from shelfcast.sources.manifests import listed_series, overrides_path, save_always_zero
 from shelfcast.sources.sinks import working_table
-from shelfcast.sources.storage import new_folder
+from shelfcast.sources.storage import materialize, new_folder
 from shelfcast.sources.tables import Tables
 
 
@@ -31,10 +32,10 @@ def _deploy(tables: Tables) -> tuple[str, str]:
         tables.spark,
         [
             lambda: save_quick_model(tables),
-            lambda: publish.publish_manifests(tables.inventory, folder),
+            lambda: save_always_zero(materialize(series_status(tables.inventory)), folder),
         ],
     )
-    return model_path, manifests_path(folder)
+    return model_path, overrides_path(folder)
 
 
 def _new_days(tables: Tables) -> list[date]:

@@ -1,4 +1,4 @@
-"""Manifests: JSON lists of the SKUs that are never in stock, one document per store."""
+"""The SKUs that are never in stock: a table of keys, and a JSON list or *manifest* per store."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import SERIES
+from shelfcast.sources.sinks import write_output
+from shelfcast.sources.storage import list_names
+
+_KEY_TABLE = "always_zero_keys"
 
 
 def build_manifests(
@@ -57,3 +61,24 @@ def listed_series(manifests: DataFrame, series: Sequence[str] = SERIES) -> DataF
     """One row per entry of any manifest, with ``itemsku`` as the text that was listed."""
     owners = [key for key in series if key != "itemsku"]
     return manifests.select(*owners, F.explode("itemsku").alias("itemsku"))
+
+
+def overrides_path(folder: str) -> str:
+    """Where the key table lies in a job's output folder."""
+    return f"{folder}/{_KEY_TABLE}"
+
+
+def save_always_zero(status: DataFrame, folder: str, series: Sequence[str] = SERIES) -> None:
+    """Write the always-zero series of a stored ``status`` as a key table and as manifests.
+
+    Scoring takes the key table, which is written and read without gathering any store's list.
+    """
+    write_output(status.where("always_zero").select(*series), folder, _KEY_TABLE)
+    write_manifests(build_manifests(status, series), folder)
+
+
+def read_overrides(spark: SparkSession, path: str, series: Sequence[str] = SERIES) -> DataFrame:
+    """The series of the Parquet key table at the path, or else those that its manifests list."""
+    if any(name.endswith(".parquet") for name in list_names(spark, path)):
+        return spark.read.parquet(path).select(*series)
+    return listed_series(read_manifests(spark, path, series), series)

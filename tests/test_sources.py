@@ -65,6 +65,19 @@ def test_manifests_are_json_documents_in_numeric_order(spark, tmp_path):
         assert rows_of(exclude_members(rows, listed, SERIES).select("storeid")) == [(2,)]
 
 
+@pytest.mark.parametrize(
+    ("key", "balance", "left"),
+    [(SERIES, 0, [(2, 9)]), (("itemsku",), 0, [(1, 9), (2, 9)]), (SERIES, 1, None)],
+)
+def test_the_key_table_and_the_lists_name_the_same_series(spark, tmp_path, key, balance, left):
+    table = panel(spark, series(8, [balance]), series(9, [balance]), series(9, [1], store=2))
+    folder = str(tmp_path)
+    manifests.save_always_zero(series_status(table, key), folder, key)
+    for path in (manifests.overrides_path(folder), manifests.manifests_path(folder)):
+        unlisted = exclude_members(table, manifests.read_overrides(spark, path, key), key)
+        assert_same_rows(unlisted.select(*SERIES), left or table.select(*SERIES))
+
+
 def test_working_folders_lie_in_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in storage.new_folder(spark, "anything")
 
