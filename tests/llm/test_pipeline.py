@@ -1,5 +1,6 @@
 """The five stages together. The e-mail address here is made up for the test."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -66,9 +67,10 @@ def test_an_empty_table_passes_through(spark, tables, store):
     assert [result.count() for result in results.values()] == [0] * 5
 
 
-def test_a_run_keeps_no_copy_and_no_address(spark, small_dir):
+def test_a_run_keeps_no_copy_no_address_and_no_credential(spark, small_dir):
     rows = corpus_pipeline.run(spark, small_dir).collect()
     whole = [row.text for row in rows if row.epoch == 0 and row.taken == row["size"]]
     assert len(set(whole)) == len(whole) > 100
     assert max(row.epoch for row in rows) in (1, 2)
     assert not any("@mail" in row.text for row in rows)
+    assert not any(re.search('token = "[0-9a-f]', row.text) for row in rows)
