@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.common.expressions import plain_words
@@ -12,6 +12,7 @@ from shelfcast.sources.sinks import Store
 # No word is empty, so this term can mark where each text ends.
 END_OF_TEXT = ""
 
+# As many as a bigint has bits.
 _BLOCK_WORDS = 64
 
 
@@ -42,15 +43,7 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, store: Store, slop: in
     """
     ranked = store(_terms_by_rarity(postings, phrases, store))
     match = ["phrase", "length", "doc", "start"]
-
-    def starts(rarity: int) -> DataFrame:
-        chosen = ranked.where(F.col("rarity") == rarity)
-        hits = KeyFilter(chosen, "term").passing(postings).join(chosen, "term")
-        return hits.withColumn("start", F.col("position") - F.col("offset")).select(*match)
-
-    rarest = starts(1).withColumn("expected", F.col("start"))
-    second = starts(2).select("phrase", "doc", F.col("start").alias("position"))
-    candidates = store(_near(rarest, second, ["phrase", "doc"], slop).select(*match).distinct())
+    candidates = store(_candidates(postings, ranked.where("rarity <= 2"), slop))
     wanted = candidates.join(ranked.select("phrase", "offset", "term"), "phrase").withColumn(
         "expected", F.col("start") + F.col("offset")
     )
@@ -65,14 +58,52 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, store: Store, slop: in
     )
 
 
+def _candidates(postings: DataFrame, rarest: DataFrame, slop: int) -> DataFrame:
+    """Each ``start`` that a phrase's rarest term implies and its second rarest allows, once.
+
+    Both lists become a bitmap of starts for each block of a document. Bitmaps merge before the
+    shuffle, so the postings of repeated rows are never paired with each other.
+    """
+    start, origin = F.col("position") - F.col("offset"), F.col("block") * _BLOCK_WORDS
+    leeway = F.when(F.col("rarity") == 1, 0).otherwise(slop)
+    first, last = start - leeway, start + leeway
+    bits = _bits_between(first - origin, last - origin)
+    implied, allowed = (F.bit_or(F.when(F.col("rarity") == rarity, bits)) for rarity in (1, 2))
+    return (
+        KeyFilter(rarest, "term")
+        .passing(postings)
+        .join(rarest, "term")
+        .withColumn("block", _blocks_between(first, last))
+        .groupBy("phrase", "length", "doc", "block")
+        .agg(implied.bitwiseAND(allowed).alias("starts"))
+        .where("starts != 0")
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_WORDS - 1))))
+        .where(F.getbit("starts", "bit") == 1)
+        .select("phrase", "length", "doc", (origin + F.col("bit")).cast("int").alias("start"))
+    )
+
+
+def _blocks_between(first: Column, last: Column) -> Column:
+    """A row for each block that holds any of the positions from ``first`` to ``last``."""
+    return F.explode(F.sequence(F.floor(first / _BLOCK_WORDS), F.floor(last / _BLOCK_WORDS)))
+
+
+def _bits_between(first: Column, last: Column) -> Column:
+    """A block's bitmap with the bits from ``first`` to ``last`` set, as far as it has them."""
+    ones = F.lit(-1).cast("long")
+    below, above = (F.greatest(n, F.lit(0)).cast("int") for n in (first, _BLOCK_WORDS - 1 - last))
+    from_first = F.call_function("shiftleft", ones, below)
+    return from_first.bitwiseAND(F.call_function("shiftrightunsigned", ones, above))
+
+
 def _near(wanted: DataFrame, found: DataFrame, keys: Sequence[str], slop: int) -> DataFrame:
     """Join each ``expected`` place to the ``position`` values within ``slop``, block by block."""
-    first, last = (F.floor((F.col("expected") + by) / _BLOCK_WORDS) for by in (-slop, slop))
+    expected = F.col("expected")
     by_block = found.withColumn("block", F.floor(F.col("position") / _BLOCK_WORDS))
     return (
-        wanted.withColumn("block", F.explode(F.sequence(first, last)))
+        wanted.withColumn("block", _blocks_between(expected - slop, expected + slop))
         .join(by_block, [*keys, "block"])
-        .withColumn("drift", F.abs(F.col("position") - F.col("expected")))
+        .withColumn("drift", F.abs(F.col("position") - expected))
         .where(F.col("drift") <= slop)
     )
 

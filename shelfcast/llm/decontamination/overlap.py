@@ -7,7 +7,7 @@ from shelfcast.llm.common.expressions import let, plain_words
 from shelfcast.llm.common.frames import attach, unused_name
 from shelfcast.llm.common.intervals import merge_intervals
 from shelfcast.llm.decontamination.index import END_OF_TEXT, find_phrases, index_postings
-from shelfcast.sources.sinks import scratch_tables, working_table
+from shelfcast.sources.sinks import Store, scratch_tables, working_table
 
 WINDOW_WORDS = 13
 MIN_PERCENT = 5
@@ -32,50 +32,7 @@ def measure_contamination(
     null, and a repeated item counts once. An item without an id causes hits but isn't listed.
     """
     with scratch_tables(docs.sparkSession, "benchmark-index") as store:
-        windows = store(_windows(benchmark, window))
-        phrases = store(
-            windows.select("terms").distinct().withColumn("phrase", F.monotonically_increasing_id())
-        )
-        sources = store(windows.join(phrases, "terms").drop("terms"))
-        postings = store(index_postings(docs, phrases.select(F.explode("terms").alias("term"))))
-        matches = store(find_phrases(postings, phrases, store, slop))
-        exact = F.col("drift") == 0
-
-        stretches = matches.where(exact).withColumn("end", F.col("start") + F.col("length"))
-        hits = (
-            merge_intervals(stretches, "doc")
-            .groupBy("doc")
-            .agg(
-                F.sum(F.col("end") - F.col("start")).alias("n_hit"),
-                F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
-            )
-        )
-        items = (
-            matches.groupBy("doc", "phrase")
-            .agg(F.min("drift").alias("drift"))
-            .join(sources, "phrase")
-            .groupBy("doc")
-            .agg(
-                F.sort_array(F.collect_set(F.when(exact, F.col("item_id")))).alias("items"),
-                F.sort_array(F.collect_set("item_id")).alias("matched"),
-            )
-        )
-        words, hit = F.col("position").cast("long"), F.zeroifnull("n_hit")
-        measured = (
-            postings.where(F.col("term") == END_OF_TEXT)
-            .join(hits, "doc", "left")
-            .join(items, "doc", "left")
-            .select(
-                "doc",
-                F.col("doc.id").alias("doc_id"),
-                words.alias("n_words"),
-                hit.alias("n_hit"),
-                F.coalesce("spans", F.array()).alias("spans"),
-                F.coalesce("items", F.array()).alias("items"),
-                F.coalesce(F.array_except("matched", "items"), F.array()).alias("near_items"),
-                ((hit > 0) & (100 * hit >= min_percent * words)).alias("contaminated"),
-            )
-        )
+        measured = _measured(docs, benchmark, window, min_percent, slop, store)
         return working_table(measured, "contamination")
 
 
@@ -87,11 +44,63 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that ``measure_contamination`` doesn't find contaminated, with all their columns."""
     name = unused_name(docs, "contaminated")
-    measured = measure_contamination(docs, benchmark, window, min_percent, slop=0)
-    marks = measured.where("contaminated").select("doc", F.lit(True).alias(name))
+    with scratch_tables(docs.sparkSession, "benchmark-index") as store:
+        measured = _measured(docs, benchmark, window, min_percent, slop=0, store=store)
+        contaminated = measured.where("contaminated").select("doc").distinct()
+        marks = working_table(contaminated.withColumn(name, F.lit(True)), "contaminated")
     return attach(docs, marks).where(F.isnull(name)).drop(name)
 
 
+def _measured(
+    docs: DataFrame, benchmark: DataFrame, window: int, min_percent: int, slop: int, store: Store
+) -> DataFrame:
+    """The measurements as a plan, so that only the columns that a caller reads are computed."""
+    windows = store(_windows(benchmark, window))
+    phrases = store(
+        windows.select("terms").distinct().withColumn("phrase", F.monotonically_increasing_id())
+    )
+    sources = windows.join(phrases, "terms").drop("terms")
+    postings = store(index_postings(docs, phrases.select(F.explode("terms").alias("term"))))
+    matches = store(find_phrases(postings, phrases, store, slop))
+    exact = F.col("drift") == 0
+
+    stretches = matches.where(exact).withColumn("end", F.col("start") + F.col("length"))
+    hits = (
+        merge_intervals(stretches, "doc")
+        .groupBy("doc")
+        .agg(
+            F.sum(F.col("end") - F.col("start")).alias("n_hit"),
+            F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
+        )
+    )
+    items = (
+        matches.groupBy("doc", "phrase")
+        .agg(F.min("drift").alias("drift"))
+        .join(sources, "phrase")
+        .groupBy("doc")
+        .agg(
+            F.sort_array(F.collect_set(F.when(exact, F.col("item_id")))).alias("items"),
+            F.sort_array(F.collect_set("item_id")).alias("matched"),
+        )
+    )
+    words, hit = F.col("position").cast("long"), F.zeroifnull("n_hit")
+    return (
+        postings.where(F.col("term") == END_OF_TEXT)
+        .join(hits, "doc", "left")
+        .join(items, "doc", "left")
+        .select(
+            "doc",
+            F.col("doc.id").alias("doc_id"),
+            words.alias("n_words"),
+            hit.alias("n_hit"),
+            F.coalesce("spans", F.array()).alias("spans"),
+            F.coalesce("items", F.array()).alias("items"),
+            F.coalesce(F.array_except("matched", "items"), F.array()).alias("near_items"),
+            ((hit > 0) & (100 * hit >= min_percent * words)).alias("contaminated"),
+        )
+    )
+
+
 def _windows(benchmark: DataFrame, length: int) -> DataFrame:
     def runs(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)))

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from shelfcast.llm import queries
 from shelfcast.llm.decontamination import (
     drop_contaminated,
@@ -58,6 +60,29 @@ def test_a_stored_index_answers_exact_and_proximity_searches(spark, store):
     assert_same_rows(near, [(0, 1, 0), (1, 0, 1), (2, 0, 1)])
 
 
+@pytest.mark.parametrize("slop", [0, 3, 70])
+def test_proximity_across_blocks_matches_a_brute_force_search(spark, store, slop):
+    draw, phrase = random.Random(slop), ["c", "b", "rare"]
+    texts = [draw.choices([*phrase, "x"], [8, 4, 2, 9], k=200) for _ in range(80)]
+
+    def drift(words, start):
+        return max(
+            min(abs(at - start - offset) for at, word in enumerate(words) if word == term)
+            for offset, term in enumerate(phrase)
+        )
+
+    places = [
+        (doc_id, at - 2, drift(words, at - 2))
+        for doc_id, words in enumerate(texts)
+        for at, word in enumerate(words)
+        if word == "rare"
+    ]
+    postings = store(index_postings(corpus.documents(spark, list(map(corpus.text_of, texts)))))
+    phrases = small_table(spark, [(0, phrase)], "phrase long, terms array<string>")
+    found = find_phrases(postings, phrases, store, slop).select("doc.id", "start", "drift")
+    assert_same_rows(found, [place for place in places if place[2] <= slop])
+
+
 def test_the_share_at_its_limit_near_matches_and_a_very_long_text(spark):
     texts = [corpus.text_of(["x"] * n, ITEM[:13]) for n in (247, 248, 300_000)]
     texts += [corpus.text_of(ITEM[:12]), corpus.text_of(ITEM[:7], ["x"], ITEM[7:])]
@@ -97,3 +122,13 @@ def test_the_query_is_as_stated(spark, medium_dir):
     result = queries.benchmark_overlap(spark, medium_dir)
     corpus.assert_as_stated(result, medium_dir, "benchmark_overlap")
     assert result.where("contaminated").count() > 0
+
+
+def test_a_row_that_is_repeated_very_often_is_not_paired_with_itself(spark):
+    item, clean = (corpus.text_of(corpus.prose(20, seed)) for seed in (41, 42))
+    items = benchmark(spark, [(0, item)])
+    copies = spark.range(50_000).selectExpr("CAST(NULL AS long) AS doc_id", f"'{item}' AS text")
+    docs = copies.union(corpus.identified(spark, [(1, clean)]))
+    measured = measure_contamination(docs, items).groupBy("n_hit", "contaminated").count()
+    assert sorted(measured.collect()) == [(0, False, 1), (20, True, 50_000)]
+    assert drop_contaminated(docs, items).collect() == [(1, clean)]
