@@ -32,32 +32,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     grouped independently.
     """
     with scratch_tables(docs.sparkSession, "near-duplicates") as store:
-        texts = docs.select(document_key(), "text")
-        sketched = texts.select("doc", sketch(F.col("text"), similarity).alias("sketch"))
-        sketches = store(sketched.select("doc", "sketch.*"))
-        linkable = (F.col("n_shingles") > 0) & F.col("doc.id").isNotNull()
-        # A node is a distinct set. Nodes are numbered in the order of their first documents.
-        nodes = store(
-            sketches.where(linkable)
-            .groupBy("set_hash")
-            .agg(F.min("doc").alias("doc"), F.first("buckets").alias("buckets"))
-            .orderBy("doc")
-            .withColumn("node", F.monotonically_increasing_id())
-        )
-        roots = nodes.select(F.col("node").alias("component"), F.col("doc.id").alias("root"))
-        merged = store(_components(nodes, texts, similarity, store).join(roots, "component"))
-        of_set = nodes.join(merged, "node", "left").select(
-            "set_hash", F.coalesce("root", "doc.id").alias("root")
-        )
-        component = F.when(linkable, F.col("root")).otherwise(F.col("doc.id"))
-        grouped = sketches.join(of_set, "set_hash", "left").select(
-            "doc",
-            F.col("doc.id").alias("doc_id"),
-            "n_shingles",
-            component.alias("component_id"),
-            component.eqNullSafe(F.col("doc.id")).alias("kept"),
-        )
-        return working_table(grouped, "duplicate-groups")
+        return working_table(_grouped(docs, similarity, store), "duplicate-groups")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -66,20 +41,49 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows that agree in both id and text, one stays.
     """
     key, kept, rank = (unused_name(docs, stem) for stem in ("doc", "kept", "rank"))
-    affected = working_table(
-        group_near_duplicates(docs, similarity)
-        .groupBy("doc", "kept")
-        .count()
-        .where("count > 1 OR NOT kept")
-        .select(F.col("doc").alias(key), F.col("kept").alias(kept)),
-        "duplicates",
-    )
+    with scratch_tables(docs.sparkSession, "near-duplicates") as store:
+        affected = working_table(
+            _grouped(docs, similarity, store)
+            .groupBy("doc", "kept")
+            .count()
+            .where("count > 1 OR NOT kept")
+            .select(F.col("doc").alias(key), F.col("kept").alias(kept)),
+            "duplicates",
+        )
     keyed, known = docs.withColumn(key, document_key()), KeyFilter(affected, key)
     staying = known.passing(keyed).join(affected.where(~F.col(kept)), key, "left_anti")
     once = top_rows(staying, [key], [F.xxhash64(F.to_json(F.struct("*")))], 1, rank)
     return once.drop(key, rank).union(known.failing(keyed).drop(key))
 
 
+def _grouped(docs: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    texts = docs.select(document_key(), "text")
+    sketched = texts.select("doc", sketch(F.col("text"), similarity).alias("sketch"))
+    sketches = store(sketched.select("doc", "sketch.*"))
+    linkable = (F.col("n_shingles") > 0) & F.col("doc.id").isNotNull()
+    # A node is a distinct set. Nodes are numbered in the order of their first documents.
+    nodes = store(
+        sketches.where(linkable)
+        .groupBy("set_hash")
+        .agg(F.min("doc").alias("doc"), F.first("buckets").alias("buckets"))
+        .orderBy("doc")
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    roots = nodes.select(F.col("node").alias("component"), F.col("doc.id").alias("root"))
+    merged = store(_components(nodes, texts, similarity, store).join(roots, "component"))
+    of_set = nodes.join(merged, "node", "left").select(
+        "set_hash", F.coalesce("root", "doc.id").alias("root")
+    )
+    component = F.when(linkable, F.col("root")).otherwise(F.col("doc.id"))
+    return sketches.join(of_set, "set_hash", "left").select(
+        "doc",
+        F.col("doc.id").alias("doc_id"),
+        "n_shingles",
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("doc.id")).alias("kept"),
+    )
+
+
 def _components(
     nodes: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
