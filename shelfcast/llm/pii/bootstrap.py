@@ -43,7 +43,7 @@ def trusted_mentions(
 
     contexts = _score_contexts(places.withColumn("confidence", F.lit(None).cast(_CONFIDENCE)))
     trusted = store(_trusted_instances(contexts, seeds))
-    count = trusted.count()
+    instance_count, pattern_count = trusted.count(), 0
     for _ in range(max_iterations):
         patterns = store(
             edges.join(trusted, "instance", "left")
@@ -51,10 +51,14 @@ def trusted_mentions(
             .agg((F.sum("confidence") / (F.count("*") + 1)).cast(_CONFIDENCE).alias("confidence"))
             .where(F.col("confidence") >= min_confidence)
         )
+        # Both sets only grow, so an equal count means that nothing new was found.
+        before, pattern_count = pattern_count, patterns.count()
+        if pattern_count == before:
+            break
         contexts = _score_contexts(places.join(patterns, "pattern", "left"))
         trusted = store(_trusted_instances(contexts, seeds))
-        before, count = count, trusted.count()
-        if count == before:
+        before, instance_count = instance_count, trusted.count()
+        if instance_count == before:
             break
 
     vouched = store(contexts.select("context", F.col("confidence").alias("in_context")).dropna())

@@ -1,6 +1,8 @@
 """Marking personal data in documents, and replacing it."""
 
 import codecs
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,12 +39,9 @@ def find_personal_data(
     kinds = F.lit([*SEED_KINDS, DISCOVERED])
     span = F.struct("kind", "start", "end", F.col("confidence").cast("double").alias("confidence"))
     ordered = F.struct("start", F.array_position(kinds, F.col("kind")), span.alias("span"))
-    by_document = (
-        _spans(docs, known, min_confidence, max_iterations)
-        .groupBy("doc")
-        .agg(F.sort_array(F.collect_list(ordered))["span"].alias("spans"))
-    )
-    marked = attach(docs, working_table(by_document, "personal-data"))
+    listed = F.sort_array(F.collect_list(ordered))["span"].alias("spans")
+    with _spans(docs, known, min_confidence, max_iterations) as spans:
+        marked = attach(docs, working_table(spans.groupBy("doc").agg(listed), "personal-data"))
     return marked.withColumn("spans", F.coalesce("spans", F.array()))
 
 
@@ -62,24 +61,21 @@ def redact_personal_data(
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(F.col("start") >= F.col("resume"), F.struct("resume", "start", "kind"))
     cuts = F.struct(F.sort_array(F.collect_list(opening)).alias("gaps"), F.max("end").alias("tail"))
-    by_document = (
-        _spans(docs, known, min_confidence, max_iterations)
-        .withColumn("resume", F.coalesce(reached, F.lit(0)))
-        .groupBy("doc")
-        .agg(cuts.alias(name))
-    )
-    marked = attach(docs, working_table(by_document, "redactions"))
+    with _spans(docs, known, min_confidence, max_iterations) as spans:
+        by_document = spans.withColumn("resume", F.coalesce(reached, F.lit(0))).groupBy("doc")
+        marked = attach(docs, working_table(by_document.agg(cuts.alias(name)), "redactions"))
     text = F.when(F.isnull(name), F.col("text")).otherwise(_redacted(F.col("text"), F.col(name)))
     return with_text(marked, text).drop(name)
 
 
+@contextmanager
 def _spans(
     docs: DataFrame, known: DataFrame | None, min_confidence: float, max_iterations: int
-) -> DataFrame:
+) -> Iterator[DataFrame]:
+    """Yield a row for each span, which can be read until the block is left."""
     with scratch_tables(docs.sparkSession, "identifiers") as store:
         mentions = store(find_mentions(docs))
-        spans = trusted_mentions(mentions, known, store, min_confidence, max_iterations)
-        return working_table(spans, "identifier-spans")
+        yield trusted_mentions(mentions, known, store, min_confidence, max_iterations)
 
 
 def _redacted(text: Column, cuts: Column) -> Column:
