@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.common.batches import prefer_small_batches
 from shelfcast.llm.common.expressions import word_count
 from shelfcast.llm.decontamination import drop_contaminated
-from shelfcast.llm.language import fit_language_model, identify_language
+from shelfcast.llm.language import drop_unknown_languages, fit_language_model
 from shelfcast.llm.mixing import cyclic_weights, mix_sources, mixed_corpus
 from shelfcast.llm.near_duplicates import drop_near_duplicates
 from shelfcast.llm.pii import redact_personal_data
@@ -25,8 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and those without a letter go. A null ``lang`` only keeps a row out of training.
     """
     prefer_small_batches(spark)
-    packed = docs.select(F.struct("*").alias("row"), "text")
-    return identify_language(packed, fit_language_model(docs)).where("accepted").select("row.*")
+    return drop_unknown_languages(docs, fit_language_model(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

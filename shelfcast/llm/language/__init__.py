@@ -1,6 +1,16 @@
 """Language identification: the language whose byte model compresses a text best."""
 
-from shelfcast.llm.language.identification import UNDETERMINED, identify_language
+from shelfcast.llm.language.identification import (
+    UNDETERMINED,
+    drop_unknown_languages,
+    identify_language,
+)
 from shelfcast.llm.language.training import LanguageModel, fit_language_model
 
-__all__ = ["UNDETERMINED", "LanguageModel", "fit_language_model", "identify_language"]
+__all__ = [
+    "UNDETERMINED",
+    "LanguageModel",
+    "drop_unknown_languages",
+    "fit_language_model",
+    "identify_language",
+]

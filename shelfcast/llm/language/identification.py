@@ -1,29 +1,27 @@
 """Choosing a language by the code lengths of a text."""
 
-from functools import partial
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common.arrays import group_sums
-from shelfcast.llm.common.batches import TextBatch, lists, text_function
 from shelfcast.llm.common.expressions import let
-from shelfcast.llm.common.frames import unused_name, with_fields
-from shelfcast.llm.language.ppm import byte_grams
+from shelfcast.llm.common.frames import KeyFilter, unpack, unused_name, with_fields
+from shelfcast.llm.language.coding import code_length_table, code_lengths
 from shelfcast.llm.language.training import LanguageModel
+from shelfcast.sources.sinks import scratch_tables, working_table
 
 UNDETERMINED = "und"
-
-
-def code_lengths(text: Column, model: LanguageModel) -> Column:
-    """The bits that each of the model's trees needs for the whole text and a closing line feed."""
-    return text_function(partial(_code_lengths, model), "array<double>", lower=True)(text)
+MIN_SCORE = 0.5
+MAX_BITS_PER_BYTE = 8.0
 
 
 def identify_language(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, max_bits_per_byte: float = 8.0
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = MIN_SCORE,
+    max_bits_per_byte: float = MAX_BITS_PER_BYTE,
 ) -> DataFrame:
     """Add ``lang_pred``, its ``score``, the text's ``bits_per_byte`` in it, and ``accepted``.
 
@@ -35,8 +33,62 @@ def identify_language(
     ``und``, with score 0, and isn't accepted. If no language was learned, all are ``und``, and
     those with a letter are accepted, as nothing speaks against them.
     """
-    name = unused_name(docs, "bits")
-    bits, has_letter = F.col(name), F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    if model.counts is None:
+        name = unused_name(docs, "bits")
+        coded = docs.withColumn(name, code_lengths(F.col("text"), model)) if model.trees else docs
+        judged = _verdict(F.col(name), _traits(), model, min_score, max_bits_per_byte)
+        return with_fields(coded, judged).drop(name)
+    key, name = unused_name(docs, "key"), unused_name(docs, "verdict")
+    with _verdicts(docs, model, min_score, max_bits_per_byte) as verdicts:
+        stored = working_table(verdicts, "languages").toDF(key, name)
+    return unpack(docs.withColumn(key, _digest()).join(stored, key, "left").drop(key), name)
+
+
+def drop_unknown_languages(
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = MIN_SCORE,
+    max_bits_per_byte: float = MAX_BITS_PER_BYTE,
+) -> DataFrame:
+    """The rows that ``identify_language`` accepts, unchanged. Few of them are shuffled, if any."""
+    if model.counts is None:
+        packed = docs.select(F.struct("*").alias("row"), "text")
+        judged = identify_language(packed, model, min_score, max_bits_per_byte)
+        return judged.where("accepted").select("row.*")
+    with _verdicts(docs, model, min_score, max_bits_per_byte) as verdicts:
+        rejected = working_table(verdicts.where("NOT verdict.accepted").select("digest"), "unknown")
+    key, listed = unused_name(docs, "key"), KeyFilter(rejected, "digest")
+    keyed = docs.withColumn(key, _digest())
+    spared = listed.passing(keyed, key).join(rejected.toDF(key), key, "left_anti")
+    return listed.failing(keyed, key).drop(key).union(spared.drop(key))
+
+
+@contextmanager
+def _verdicts(
+    docs: DataFrame, model: LanguageModel, min_score: float, max_bits_per_byte: float
+) -> Iterator[DataFrame]:
+    """Yield each distinct text's ``digest`` and ``verdict``, readable until the block is left."""
+    texts = docs.select(_traits().withField("digest", _digest()).alias("key"), "text")
+    judged = _verdict(F.col("bits"), F.col("key"), model, min_score, max_bits_per_byte)
+    with scratch_tables(docs.sparkSession, "code-lengths") as store:
+        yield code_length_table(texts, model, store).select("key.digest", judged.alias("verdict"))
+
+
+def _digest() -> Column:
+    """128 bits that stand for the text. Null counts as empty."""
+    return F.unhex(F.substring(F.sha2(F.coalesce("text", F.lit("")), 256), 1, 32))
+
+
+def _traits() -> Column:
+    """What a verdict needs to know of the text besides its code lengths."""
+    text = F.coalesce("text", F.lit(""))
+    return F.struct(F.octet_length(text).alias("size"), text.rlike(r"\p{L}").alias("has_letter"))
+
+
+def _verdict(
+    bits: Column, traits: Column, model: LanguageModel, min_score: float, max_bits_per_byte: float
+) -> Column:
+    has_letter = traits["has_letter"]
 
     def verdict(language: Column, score: Column, per_byte: Column, accepted: Column) -> Column:
         return F.struct(
@@ -49,25 +101,11 @@ def identify_language(
     def best(shortest: Column) -> Column:
         place = (F.array_position(bits, shortest) - 1).cast("int")
         score = 1 / F.aggregate(bits, F.lit(0.0), lambda odds, b: odds + F.pow(2.0, shortest - b))
-        per_byte = shortest / (F.octet_length("text") + 1)
+        per_byte = shortest / (traits["size"] + 1)
         accepted = (score >= min_score) & (per_byte <= max_bits_per_byte)
         return verdict(F.lit(list(model.trees))[place], score, per_byte, accepted)
 
     unknown = verdict(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None).cast("double"), has_letter)
     if not model.trees:
-        return with_fields(docs, unknown)
-    coded = docs.withColumn(name, code_lengths(F.col("text"), model))
-    judged = F.when(has_letter, let(F.array_min(bits), best)).otherwise(unknown)
-    return with_fields(coded, judged).drop(name)
-
-
-def _code_lengths(model: LanguageModel, batch: TextBatch) -> pa.Array:
-    """The statistics are frozen, so each distinct gram is coded once, however often it occurs."""
-    encoded = pa.array(byte_grams(batch, model.order)).dictionary_encode()
-    grams, sorted_place = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    occurrences = encoded.indices.to_numpy().astype(np.intp)
-    bits = [
-        group_sums(tree.code_lengths(grams)[sorted_place][occurrences], batch.bounds, np.float64)
-        for tree in model.trees.values()
-    ]
-    return lists(np.array(bits).T.ravel(), np.arange(len(batch) + 1) * len(bits))
+        return unknown
+    return F.when(has_letter, let(F.array_min(bits), best)).otherwise(unknown)

@@ -1,6 +1,6 @@
 """Counting the byte contexts of each language over a whole labelled corpus."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -8,22 +8,27 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.common.batches import TextBatch, slices
 from shelfcast.llm.language.ppm import MAX_ORDER, ContextTree, byte_grams, gram_mask
-from shelfcast.sources.sinks import scratch_tables
+from shelfcast.sources.sinks import working_table
 
 _STEPS_PER_DOUBLING = 16
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The context tree of each language, all with contexts of up to ``order`` bytes."""
+    """The context tree of each language, all with contexts of up to ``order`` bytes.
+
+    The trees hold a context with all its counts in all languages, or not at all. If they lack any,
+    ``counts`` is the stored table of every ``lang``, ``order``, ``gram`` and its count ``n``.
+    """
 
     trees: Mapping[str, ContextTree]
     order: int
+    counts: DataFrame | None = None
 
 
 def fit_language_model(
@@ -31,10 +36,10 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the whole ``text``, with A to Z lower-cased, of every row that has a ``lang``.
 
-    All grams are counted. The trees keep at most ``max_grams`` of them together, those that are
-    most frequent within their language, which bounds what is collected and sent to each task.
-    Rarer ones are coded through escapes. Rows with a null language or text are ignored, and
-    repeated rows count each time.
+    All grams are counted and kept. The trees, which are sent to each task, hold at most
+    ``max_grams`` of them together, those of the most frequent contexts. The others are looked up
+    in a table, so the number changes the cost but not the code lengths. Rows with a null language
+    or text are ignored, and repeated rows count each time.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be between 0 and {MAX_ORDER}")
@@ -44,24 +49,35 @@ def fit_language_model(
         .mapInArrow(partial(_count_grams, order), "lang string, gram long, n long")
     )
     suffixes = F.array(*(F.col("gram").bitwiseAND(gram_mask(k)) for k in range(order + 1)))
-    with scratch_tables(docs.sparkSession, "language-counts") as store:
-        counts = store(
-            counted.groupBy("lang", "gram")
-            .agg(F.sum("n").alias("n"))
-            .select("lang", "n", F.posexplode(suffixes).alias("order", "gram"))
-            .groupBy("lang", "order", "gram")
-            .agg(F.sum("n").alias("n"))
-        )
-        sizes = store(counts.where("order = 0").groupBy("lang").agg(F.sum("n").alias("size")))
-        kept = _most_frequent(counts.join(sizes, "lang"), max_grams).sort_by("gram")
+    in_context = F.sum("n").over(Window.partitionBy("order", F.shiftright("gram", 8)))
+    counts = working_table(
+        counted.groupBy("lang", "gram")
+        .agg(F.sum("n").alias("n"))
+        .select("lang", "n", F.posexplode(suffixes).alias("order", "gram"))
+        .groupBy("lang", "order", "gram")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("rarity", F.ceil(-F.log2(in_context) * _STEPS_PER_DOUBLING)),
+        "language-counts",
+    )
+    steps = sorted(counts.groupBy("rarity").agg(F.count("*"), F.collect_set("lang")).collect())
+    languages = sorted({name for _, _, names in steps for name in names})
+    # Split at a rarity, so a context's shorter ones, which are at least as frequent, stay with it.
+    totals = accumulate(grams for _, grams, _ in steps)
+    rare = [step.rarity for step, total in zip(steps, totals, strict=True) if total > max_grams]
+    frequent = counts.where(F.col("rarity") < rare[0]) if rare else counts
+    trees = context_trees(frequent.drop("rarity").toArrow(), languages, order)
+    return LanguageModel(trees, order, counts.drop("rarity") if rare else None)
+
+
+def context_trees(counts: pa.Table, languages: Iterable[str], order: int) -> dict[str, ContextTree]:
+    """Each language's tree, from the counts of whole contexts and of all their shorter ones."""
+    ordered = counts.sort_by("gram")
 
     def level(language: str, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        rows = kept.filter((pc.field("lang") == language) & (pc.field("order") == depth))
+        rows = ordered.filter((pc.field("lang") == language) & (pc.field("order") == depth))
         return rows["gram"].to_numpy(), rows["n"].to_numpy()
 
-    languages = sorted(kept["lang"].unique().to_pylist())
-    trees = {name: ContextTree([level(name, k) for k in range(order + 1)]) for name in languages}
-    return LanguageModel(trees, order)
+    return {name: ContextTree([level(name, k) for k in range(order + 1)]) for name in languages}
 
 
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,12 +89,3 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 distinct, counts = grams.value_counts().flatten()
                 columns = [pa.repeat(language, len(distinct)), distinct, counts]
                 yield pa.record_batch(columns, ["lang", "gram", "n"])
-
-
-def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """Cut at a rarity, so a gram's shorter ones, which are at least as frequent, stay with it."""
-    rarity = F.ceil(F.log2(F.col("size") / F.col("n")) * _STEPS_PER_DOUBLING)
-    histogram = sorted(counts.groupBy(rarity).count().collect())
-    totals = accumulate(grams for _, grams in histogram)
-    fitting = [step for (step, _), total in zip(histogram, totals, strict=True) if total <= limit]
-    return counts.where(rarity <= max(fitting, default=-1)).drop("size").toArrow()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import queries
-from shelfcast.llm.language import fit_language_model, identify_language
+from shelfcast.llm.language import drop_unknown_languages, fit_language_model, identify_language
 from shelfcast.llm.language.identification import code_lengths
 from shelfcast.sources.tables import small_table
 from tests.llm import corpus
@@ -69,6 +69,41 @@ def test_pruned_trees_keep_their_bound_and_remain_distributions(spark):
             assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize(("order", "max_grams"), [(0, 1), (2, 0), (2, 150), (4, 200), (6, 80)])
+def test_verdicts_are_exact_however_few_grams_the_trees_hold(
+    spark, tiny_batches, monkeypatch, order, max_grams
+):
+    monkeypatch.setattr("shelfcast.llm.language.coding._ROWS_PER_TASK", 100)
+    texts = ["the Bär runs", "die maus " * 9, corpus.ODD_TEXTS[5], *[EXAMPLES[0][1]] * 2]
+    model = fit(spark, EXAMPLES, order=order, max_grams=max_grams)
+    rows = identify_language(corpus.documents(spark, texts).select("text"), model).collect()
+    assert sorted(row.text for row in rows) == sorted(texts)
+    for row in rows:
+        bits = {
+            name: bits_by_definition([t for lang, t in EXAMPLES if lang == name], row.text, order)
+            for name in ("de", "en")
+        }
+        shortest = min(bits.values())
+        assert row.lang_pred == min(bits, key=bits.get)
+        assert row.bits_per_byte == pytest.approx(shortest / (len(row.text.encode()) + 1))
+        assert row.score == pytest.approx(1 / sum(2 ** (shortest - b) for b in bits.values()))
+
+
+@pytest.mark.parametrize("max_grams", [80, 10_000])
+def test_a_text_of_rare_grams_stays_and_unknown_ones_go(spark, many_tasks, max_grams):
+    rare = "Съешь же ещё этих мягких булок"
+    model = fit(spark, [("en", "the bear " * 500), ("en", rare)], max_grams=max_grams)
+    kept = [(0, rare), *[(None, "the bear")] * 2]
+    docs = corpus.identified(spark, [*kept, (1, None), (2, ""), (3, "12"), (0, "これは日本語")])
+    docs = corpus.with_clashes(docs, "_key", "_verdict", "digest", "accepted")
+    dropped = drop_unknown_languages(docs, model)
+    assert dropped.columns == docs.columns
+    for result in (dropped, identify_language(docs, model).where("accepted")):
+        assert Counter((row.doc_id, row.text) for row in result.collect()) == Counter(kept)
+        corpus.assert_clashes_survive(result)
+    assert drop_unknown_languages(corpus.documents(spark, []), model).count() == 0
+
+
 def test_the_whole_of_a_very_long_text_decides(spark):
     docs = corpus.documents(spark, ["die maus läuft " * 20_000 + "the mouse runs " * 300_000])
     assert identify_language(docs, fit(spark, EXAMPLES)).first().lang_pred == "en"
