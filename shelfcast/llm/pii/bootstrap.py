@@ -4,6 +4,9 @@ As in Snowball (Agichtein and Gravano, 2000), a pattern is as reliable as the in
 holds, and an instance as reliable as the best pattern that holds it.
 """
 
+from decimal import Decimal
+from itertools import count, islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +24,7 @@ def trusted_mentions(
     known: DataFrame | None,
     store: Store,
     min_confidence: float,
-    max_iterations: int,
+    max_iterations: int | None,
 ) -> DataFrame:
     """The stored mentions that are personal data, each with its ``confidence``.
 
@@ -31,7 +34,7 @@ def trusted_mentions(
 
     A pattern's confidence is the mean over its distinct instances and one imagined stranger, so it
     needs several to be trusted. What trusted patterns find vouches for further ones in the next
-    iteration, until nothing new is found.
+    iteration, until no confidence changes, or for ``max_iterations`` if that is given.
     """
     seeds = mentions.where(F.col("kind") != DISCOVERED).select("instance")
     if known is not None:
@@ -43,22 +46,23 @@ def trusted_mentions(
 
     contexts = _score_contexts(places.withColumn("confidence", F.lit(None).cast(_CONFIDENCE)))
     trusted = store(_trusted_instances(contexts, seeds))
-    instance_count, pattern_count = trusted.count(), 0
-    for _ in range(max_iterations):
+    instance_trust, pattern_trust = _total_trust(trusted), (0, None)
+    for _ in islice(count(), max_iterations):
         patterns = store(
             edges.join(trusted, "instance", "left")
             .groupBy("pattern")
             .agg((F.sum("confidence") / (F.count("*") + 1)).cast(_CONFIDENCE).alias("confidence"))
             .where(F.col("confidence") >= min_confidence)
         )
-        # Both sets only grow, so an equal count means that nothing new was found.
-        before, pattern_count = pattern_count, patterns.count()
-        if pattern_count == before:
+        # Both sets and their confidences only grow, in finite steps, so equal totals mean the end.
+        # Equal counts don't: a risen confidence can still lift another pattern over the threshold.
+        before, pattern_trust = pattern_trust, _total_trust(patterns)
+        if pattern_trust == before:
             break
         contexts = _score_contexts(places.join(patterns, "pattern", "left"))
         trusted = store(_trusted_instances(contexts, seeds))
-        before, instance_count = instance_count, trusted.count()
-        if instance_count == before:
+        before, instance_trust = instance_trust, _total_trust(trusted)
+        if instance_trust == before:
             break
 
     vouched = store(contexts.select("context", F.col("confidence").alias("in_context")).dropna())
@@ -71,6 +75,10 @@ def trusted_mentions(
     )
 
 
+def _total_trust(scored: DataFrame) -> tuple[int, Decimal | None]:
+    return tuple(scored.agg(F.count("*"), F.sum("confidence")).first())
+
+
 def _score_contexts(places: DataFrame) -> DataFrame:
     """Each context's best pattern, 1 if it is labelled, and null if nothing vouches for it."""
     confidence = F.when(F.col("labelled"), 1).otherwise(F.col("confidence")).cast(_CONFIDENCE)

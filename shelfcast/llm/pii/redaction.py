@@ -14,13 +14,12 @@ from shelfcast.llm.pii.mentions import DISCOVERED, SEED_KINDS, find_mentions
 from shelfcast.sources.sinks import scratch_tables, working_table
 
 MIN_CONFIDENCE = 0.8
-MAX_ITERATIONS = 4
 
 
 def find_personal_data(
     docs: DataFrame,
     min_confidence: float = MIN_CONFIDENCE,
-    max_iterations: int = MAX_ITERATIONS,
+    max_iterations: int | None = None,
     known: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``spans``: the ``kind``, ``start``, ``end`` and ``confidence`` of all personal data.
@@ -30,7 +29,8 @@ def find_personal_data(
     with two digits or an at sign, are of kind ``id``. They are seeds too if they follow a label
     such as ``password:`` or are a ``value`` of the table ``known``, and are discovered where they
     stand in a pattern with at least ``min_confidence``. One that is labelled or discovered in at
-    least half of its distinct contexts is marked in the others too.
+    least half of its distinct contexts is marked in the others too. The search goes on until
+    nothing changes, unless the caller limits its steps from the seeds to ``max_iterations``.
     Spans count code points, end exclusive, and are ordered by start and then by kind, as listed.
 
     Whole texts are searched. Null and empty ones have no spans. Repeated rows get the same spans
@@ -48,7 +48,7 @@ def find_personal_data(
 def redact_personal_data(
     docs: DataFrame,
     min_confidence: float = MIN_CONFIDENCE,
-    max_iterations: int = MAX_ITERATIONS,
+    max_iterations: int | None = None,
     known: DataFrame | None = None,
 ) -> DataFrame:
     """Replace what ``find_personal_data`` finds by its kind, such as ``[EMAIL]``.
@@ -70,7 +70,7 @@ def redact_personal_data(
 
 @contextmanager
 def _spans(
-    docs: DataFrame, known: DataFrame | None, min_confidence: float, max_iterations: int
+    docs: DataFrame, known: DataFrame | None, min_confidence: float, max_iterations: int | None
 ) -> Iterator[DataFrame]:
     """Yield a row for each span, which can be read until the block is left."""
     with scratch_tables(docs.sparkSession, "identifiers") as store:

@@ -70,6 +70,23 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers_step_by_step(spark, many
     assert result.where("text LIKE 'Thanks%'").first().spans[0].start == 8
 
 
+def test_identifiers_many_patterns_away_from_a_seed_are_redacted(spark):
+    steps = [[f"user{n}@example.org" for n in range(4**6)]]
+    steps += [[f"member-{step}-{n}" for n in range(4 ** (5 - step))] for step in range(6)]
+    leads = ["reach", "profile", "badge", "locker", "ticket", "desk"]
+    texts = [f"{lead} {value}" for n, lead in enumerate(leads) for value in steps[n] + steps[n + 1]]
+    rows = redact_personal_data(corpus.documents(spark, texts), 0.1).collect()
+    assert {row.text for row in rows} == {"reach [EMAIL]", *(f"{lead} [ID]" for lead in leads)}
+
+
+def test_the_search_goes_on_while_only_confidences_rise(spark):
+    texts = [f"Reach me at user{n}@example.org" for n in range(90)]
+    texts += [f"{lead} @handle_{n}" for lead in ("reach me at", "Profile:") for n in range(9)]
+    # The profile pattern has 0.736 while the handles have 0.9, and 0.803 once they have 0.981.
+    docs = corpus.documents(spark, [*texts, "profile: member-0042"])
+    assert "member-0042" in discovered(find_personal_data(docs))
+
+
 def test_one_seed_in_many_copies_makes_no_pattern_trusted(spark):
     texts = ["write to a@example.org"] * 50 + ["write to 2024-11-30"]
     assert discovered(find_personal_data(corpus.documents(spark, texts))) == set()
