@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common.arrays import expand, window_hashes
+from shelfcast.llm.common.arrays import expand, group_sums, mix
 from shelfcast.llm.common.batches import PLAIN, TextBatch, text_function
 from shelfcast.llm.common.expressions import unit_hash
 from shelfcast.llm.common.frames import bounded_sample, unused_name
@@ -24,7 +24,6 @@ from shelfcast.sources.sinks import scratch_tables
 
 _CALIBRATION_SHARE = 0.25
 _TAIL_SEGMENTS = 30
-_FAMILY_WINDOW = 5
 
 
 @dataclass(frozen=True)
@@ -45,21 +44,22 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks by ``doc_id`` as ``toxic``, 1, or clean, 0.
 
-    At most ``max_examples`` labelled documents are used, chosen by hash, and copies among them
-    count once. A quarter of the clean ones is kept out of the lexicon, to measure how high clean
-    text scores by chance. Null labels and ids are ignored, and a document with both labels counts
-    as toxic. Without examples of both kinds, the model finds nothing.
+    At most ``max_examples`` labelled documents are used, chosen by hash. Copies among them, which
+    have the same words in the same order, count once. A quarter of the clean ones is kept out of
+    the lexicon, to measure how high clean text scores by chance. Null labels and ids are ignored,
+    and a document with both labels counts as toxic. Without examples of both kinds, the model
+    finds nothing.
     """
     verdicts = labels.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic")).dropna()
     chosen = F.broadcast(bounded_sample(verdicts, max_examples, "doc_id"))
     labelled = (
         docs.select("doc_id", "text")
         .join(chosen, "doc_id")
-        .withColumn("family", text_function(_family, "long", lower=True)("text"))
+        .withColumn("wording", text_function(_wording, "long", lower=True)("text"))
     )
     with scratch_tables(docs.sparkSession, "toxicity-examples") as store:
-        examples = store(top_rows(labelled, ["family", "toxic"], ["doc_id", "text"], 1, "rank"))
-        set_aside = ~F.col("toxic") & (unit_hash("family") < _CALIBRATION_SHARE)
+        examples = store(top_rows(labelled, ["wording", "toxic"], ["doc_id", "text"], 1, "rank"))
+        set_aside = ~F.col("toxic") & (unit_hash("wording") < _CALIBRATION_SHARE)
         lexicon = learn_lexicon(examples.where(~set_aside), store, prior_words, max_tokens)
         return _calibrate(lexicon, examples.where(set_aside))
 
@@ -131,11 +131,8 @@ def _calibrate(lexicon: Lexicon, clean: DataFrame) -> ToxicityModel:
     return ToxicityModel(lexicon, math.log((len(tail) + 1) / (words + 1)) + decay * floor, decay)
 
 
-def _family(batch: TextBatch) -> pa.Array:
-    """The lowest hash of a text's windows of words, which its copies and near copies share."""
+def _wording(batch: TextBatch) -> pa.Array:
+    """A hash of all of a text's words and their places, which only its copies share."""
     words = batch.words(PLAIN)
-    hashes = window_hashes(batch.hashes(words.start, words.end), _FAMILY_WINDOW)
-    whole = words.remaining() >= _FAMILY_WINDOW
-    lowest = batch.hashes(batch.bounds[:-1], batch.bounds[1:])
-    np.minimum.at(lowest, expand(words.counts)[0][whole], hashes[whole])
-    return pa.array(lowest.view(np.int64))
+    placed = mix(batch.hashes(words.start, words.end) + mix(expand(words.counts)[1]))
+    return pa.array(group_sums(placed, words.bounds, np.uint64).view(np.int64))

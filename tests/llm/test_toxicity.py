@@ -64,6 +64,19 @@ def test_copies_of_a_toxic_text_do_not_taint_its_other_words(spark, model):
     assert score_toxicity(corpus.documents(spark, ["bystander " * 5]), model).first().passages == []
 
 
+def test_different_texts_that_share_a_passage_all_count_as_examples(spark):
+    footer, insults = corpus.prose(2000, 500, 300), [f"grobnark{letter}" for letter in "abcdef"]
+    toxic = [[insult] * 3 for insult in insults for _ in range(10)]
+    texts = [
+        corpus.text_of(corpus.prose(5, n, 300), words, footer)
+        for n, words in enumerate(toxic + [[]] * 200)
+    ]
+    labels = small_table(spark, [(n, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+    fitted = fit_toxicity_model(corpus.documents(spark, texts), labels)
+    probes = corpus.documents(spark, [f"{insult} " * 9 for insult in insults])
+    assert all(row.passages for row in score_toxicity(probes, fitted).collect())
+
+
 def test_odd_rows(spark, model):
     toxic = corpus.text_of(INSULTS)
     docs = corpus.identified(
