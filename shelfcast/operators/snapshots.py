@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import SERIES, SNAPSHOT
 from shelfcast.functions.values import quoted
+from shelfcast.operators.joins import sift
 from shelfcast.operators.ranking import latest_rows
 
 # Of two versions of a snapshot, the one that is greater in these columns holds. Export rows have
@@ -20,6 +21,13 @@ def latest_snapshots(panel: DataFrame, series: Sequence[str] = SERIES) -> DataFr
     return latest_rows(panel, [*series, "daydate"], ["row_id"])
 
 
+def latest_snapshots_in_place(panel: DataFrame) -> DataFrame:
+    """Like ``latest_snapshots``, but of a snapshot without repeats only the key is shuffled."""
+    repeated = panel.groupBy(*SNAPSHOT).count().where("count > 1")
+    doubtful, single = sift(panel, repeated, SNAPSHOT)
+    return single.unionByName(latest_snapshots(doubtful))
+
+
 def latest_of_series(panel: DataFrame) -> DataFrame:
     """Keep the most recent row of each series."""
     return latest_rows(panel, SERIES, ["daydate", "row_id"])

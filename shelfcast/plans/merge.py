@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.concurrency import run_concurrently
 from shelfcast.config import SERIES, SNAPSHOT, PanelSettings
 from shelfcast.operators import snapshots
+from shelfcast.operators.joins import sift
 from shelfcast.operators.snapshots import VERSION_ORDER
 from shelfcast.operators.splits import prepare_snapshots
 from shelfcast.sources.daily import DailyTable
@@ -53,13 +54,14 @@ class InventoryStore:
     def initialise(self, panel: DataFrame) -> None:
         """Start the table from an export, unless it has been started before."""
         if not self.table.exists():
-            rows = snapshots.export_versions(snapshots.latest_snapshots(panel))
+            rows = snapshots.export_versions(snapshots.latest_snapshots_in_place(panel))
             self.table.replace_days(nan_to_null(rows).withColumn("action", F.lit("kept")))
 
     def apply(self, delivery: DataFrame) -> None:
         """Merge a delivery of messages, all of it or none. The winner replaces the whole row.
 
-        Only the days on which a snapshot changes are rewritten.
+        Only the days on which a snapshot changes are rewritten. Their other rows are copied from
+        file to file, unless those files are small enough to be merged.
         """
         run_concurrently(
             delivery.sparkSession,
@@ -68,7 +70,8 @@ class InventoryStore:
 
     def _merge(self, delivery: DataFrame) -> None:
         offered = snapshots.feed_versions(delivery)
-        stored = self.table.read_days(_days_of(offered)).select(
+        rivals, _ = sift(self.table.read_days(_days_of(offered)), offered, SNAPSHOT)
+        stored = rivals.select(
             *SNAPSHOT,
             F.struct(*VERSION_ORDER).alias("_stored"),
             (F.col("action") != "inserted").alias("_exported"),
@@ -78,14 +81,21 @@ class InventoryStore:
             .join(stored, list(SNAPSHOT), "left")
             .where(F.isnull("_stored") | (F.struct(*VERSION_ORDER) > F.col("_stored")))
             .withColumn("action", F.when(F.col("_exported"), "updated").otherwise("inserted"))
+            .withColumn("_replaces", F.isnotnull("_stored"))
             .drop("_stored", "_exported")
         )
         with scratch_tables(delivery.sparkSession, "delivery") as store:
             changes = store(nan_to_null(newer))
             if days := _days_of(changes):
-                stored = self.table.read_days(days)
-                unchanged = stored.join(changes, list(SNAPSHOT), "left_anti").select(stored["*"])
-                self.table.replace_days(unchanged.unionByName(changes, allowMissingColumns=True))
+                replaced = changes.where("_replaces").select(*SNAPSHOT)
+                self._rewrite(days, replaced, changes.drop("_replaces"))
+
+    def _rewrite(self, days: list[date], replaced: DataFrame, changes: DataFrame) -> None:
+        stored, copied = self.table.read_days(days), None
+        if not self.table.has_small_files(days):
+            stored, copied = sift(stored, replaced, SNAPSHOT)
+        unchanged = stored.join(replaced, list(SNAPSHOT), "left_anti").select(stored["*"])
+        self.table.replace_days(unchanged.unionByName(changes, allowMissingColumns=True), copied)
 
 
 def _days_of(rows: DataFrame) -> list[date]:
