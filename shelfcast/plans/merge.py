@@ -129,7 +129,8 @@ class FeatureStore:
         One correction can create, move or withdraw a stock-out, and so relabel earlier days.
         """
         offered = snapshots.newest_versions(snapshots.feed_versions(delivery).select(*_BALANCES))
-        stored = self.table.history(matching=delivery.select(*SERIES))
+        touched = delivery.select(*SERIES)
+        stored, _ = sift(self.table.history(near=touched), touched, SERIES)
         content = F.struct(*stored.drop(*SNAPSHOT, "_version").columns)
 
         # Each side holds a bounded number of rows per snapshot, so whole series can go to one task
@@ -137,12 +138,15 @@ class FeatureStore:
         versions = stored.unionByName(offered, allowMissingColumns=True).repartition(*SERIES)
         by_age = Window.partitionBy(*SNAPSHOT).orderBy(*map(F.desc, [*VERSION_ORDER, "_version"]))
         same_snapshot = by_age.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        current = versions.select(
+        is_touched = F.bool_or(F.isnull("_version")).over(Window.partitionBy(*SERIES))
+        ranked = versions.select(
             *_BALANCES,
             F.coalesce(F.max("is_new").over(same_snapshot), F.lit(True)).alias("is_new"),
             F.max("old_days_to_oos").over(same_snapshot).alias("old_days_to_oos"),
             F.row_number().over(by_age).alias("_rank"),
             content.alias("_before"),
-        ).where("_rank = 1")
-        rebuilt = prepare_snapshots(current, self.settings)
+            "_version",
+        )
+        current = ranked.withColumn("_touched", is_touched).where("_touched AND _rank = 1")
+        rebuilt = prepare_snapshots(current.drop("_touched", "_version"), self.settings)
         self.table.upsert(rebuilt.where(content != F.col("_before")).drop("_rank", "_before"))

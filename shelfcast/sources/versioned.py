@@ -73,9 +73,13 @@ class VersionedTable:
                 live.append(Version(number, commit["first"], commit["writes"], schema))
         return live[::-1]
 
-    def history(self, matching: DataFrame) -> DataFrame:
-        """Like ``read``, but with each row's ``_version``, and replaced rows included."""
-        return self._match(self._stack(self.live_versions()), matching).drop(_BUCKET)
+    def history(self, near: DataFrame) -> DataFrame:
+        """The rows in the partitions and buckets of some keys, replaced ones included.
+
+        Each has its ``_version``. Rows of other keys are left for the caller to drop, so that
+        reading takes no shuffle.
+        """
+        return self._skip(self._stack(self.live_versions()), near).drop(_BUCKET)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match a table of some of the key columns.
@@ -156,17 +160,20 @@ class VersionedTable:
         parts = [self._load(one).withColumn("_version", F.lit(one.number)) for one in versions]
         return reduce(lambda old, new: old.unionByName(new, allowMissingColumns=True), parts)
 
-    def _match(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+    def _skip(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
         if self.partition_by in matching.columns:
             partitions = [row[0] for row in matching.select(self.partition_by).distinct().collect()]
             rows = rows.where(F.col(self.partition_by).isin(partitions))
         if self.cluster_by and set(self.cluster_by) <= set(matching.columns):
             buckets = matching.agg(F.collect_set(self._bucket())).first()[0]
             rows = rows.where(f"{_BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        return rows
+
+    def _match(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
         # As a struct, the key lets Spark split a hot group; see ``operators.joins.look_up``.
         packed = F.struct(*matching.columns)
         wanted = matching.distinct().select(packed.alias("_wanted"))
-        return rows.join(wanted, packed == F.col("_wanted"), "left_semi")
+        return self._skip(rows, matching).join(wanted, packed == F.col("_wanted"), "left_semi")
 
 
 class AppendTable(VersionedTable):
