@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.config import SERIES
+from shelfcast.operators import rolling
 from shelfcast.operators.labels import add_labels
 from shelfcast.operators.ranking import running_totals
 from shelfcast.operators.snapshots import latest_snapshots
 from shelfcast.operators.splits import prepare_panel
 from shelfcast.operators.statistics import describe
 from shelfcast.queries.monitoring import error_by_horizon
+from shelfcast.sources.storage import materialize
 from shelfcast.sources.tables import Tables, small_table
 from tests.comparison import assert_same_rows
 
@@ -55,6 +57,22 @@ def test_the_features_of_a_hot_series_are_built_in_many_tasks(hot_panel):
     assert rows[rows.itemsku == 0].task.value_counts(normalize=True).max() < 0.3
 
 
+@pytest.mark.parametrize("kept", ["itemsku > 0", "itemsku >= 0"], ids=["short", "with_hot_series"])
+def test_more_rows_are_prepared_by_more_tasks_rather_than_larger_ones(hot_panel, monkeypatch, kept):
+    stored = materialize(hot_panel.where(kept))
+    expected = prepare_panel(stored).toArrow().sort_by("row_id")
+    monkeypatch.setattr(rolling, "ROWS_PER_TASK", 3000, raising=False)
+    rows = prepare_panel(stored).withColumn("task", F.spark_partition_id()).toArrow()
+    assert np.bincount(rows["task"]).max() < 2 * 3000
+    assert rows.drop_columns("task").sort_by("row_id") == expected
+
+
+def test_spreading_series_over_more_tasks_adds_no_shuffle(hot_panel, monkeypatch, capsys):
+    monkeypatch.setattr(rolling, "ROWS_PER_TASK", 3000, raising=False)
+    plan = plan_of(prepare_panel(materialize(hot_panel.where("itemsku > 0"))), capsys)
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan) == ["20"]
+
+
 def test_copies_are_dropped_before_the_shuffle(hot_panel, capsys):
     plan = plan_of(latest_snapshots(hot_panel), capsys)
     assert re.search(r"Exchange hashpartitioning.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
