@@ -6,6 +6,7 @@ from shelfcast.config import PanelSettings
 from shelfcast.model import features
 from shelfcast.model.features import FeatureSet
 from shelfcast.model.validation import prepare_folds
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture
@@ -34,3 +35,16 @@ def test_folds_share_the_tasks_of_one_fit(train, monkeypatch, rows_for_two, most
     folds = prepare_folds(train, FeatureSet(("dailyboh",)), PanelSettings())
     staged = [fold.others.rows for fold in folds]
     assert [(tasks_of(rows), rows.count()) for rows in staged] == [(tasks, 800)] * 5
+
+
+@pytest.mark.parametrize(
+    ("rows_for_two", "most_rows", "tasks"),
+    [(25, 1000, 8), (3, 1000, 12), (3, 70, 24)],
+    ids=["below_a_dozen", "rounded_down", "rounded_up_for_memory"],
+)
+def test_a_large_fit_takes_whole_dozens(train, monkeypatch, rows_for_two, most_rows, tasks):
+    monkeypatch.setattr(features, "_ROWS_FOR_TWO_TASKS", rows_for_two)
+    monkeypatch.setattr(features, "_MAX_ROWS_PER_TASK", most_rows)
+    staged = features.stage_for_training(train)
+    assert tasks_of(staged) == tasks
+    assert_same_rows(staged, train)
